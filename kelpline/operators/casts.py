@@ -382,3 +382,11 @@ def station_positions(cast_line: DataFrame) -> DataFrame:
         F.avg(lon).alias("lon"),
         F.count(F.when(lat.isNotNull() & lon.isNotNull(), 1)).alias("n_positions"),
     )
+
+
+def staged_schema() -> str:
+    """DDL of the staged table."""
+    return (
+        "source_path string, source_filename string, cast_type string, layout string, row_no int, "
+        "station string, col_pos int, col_name string, units string, ctd_status string, result_value string"
+    )

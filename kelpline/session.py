@@ -8,6 +8,7 @@ operator names the shared folders (``spark.checkpoint.dir`` and, optionally,
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -80,3 +81,13 @@ def run_id() -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def stream_name(table: str, source_dir: str, pattern: str) -> str:
+    """Name of a stream's output and checkpoint, tied to its input.
+
+    Offsets and state in a checkpoint belong to one source; a job reading another folder
+    gets its own checkpoint and table instead of mixing the two.
+    """
+    digest = hashlib.sha1(f"{source_dir.rstrip('/')}|{pattern}".encode()).hexdigest()[:12]
+    return f"{table}-{digest}"
