@@ -59,8 +59,9 @@ PIGMENT_SENTINEL = 999.99  # missing value of chlorophyll and fluorescence chann
 PIGMENT_PATTERN = "(?i)chlorophyll|fluorescence"
 
 
-def by_layout(values: dict, layout: Column = F.col("layout")) -> Column:
+def by_layout(values: dict, layout: Column | None = None) -> Column:
     """A column that takes ``values[layout]`` for each row's layout."""
+    layout = F.col("layout") if layout is None else layout
     expr = None
     for key, val in values.items():
         lit = F.array(*[F.lit(v) for v in val]) if isinstance(val, list) else F.lit(val)
@@ -390,3 +391,44 @@ def staged_schema() -> str:
         "source_path string, source_filename string, cast_type string, layout string, row_no int, "
         "station string, col_pos int, col_name string, units string, ctd_status string, result_value string"
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# file queries above return; the tests compare the Spark results with it.
+CAST_FILE_PROVENANCE_SQL = """
+SELECT source_path,
+       regexp_extract(source_path, '([^/]*)$', 1) AS source_filename,
+       CASE WHEN lower(regexp_extract(source_path, '([^/]*)$', 1)) LIKE '%downcast%' THEN 'downcast'
+            WHEN lower(regexp_extract(source_path, '([^/]*)$', 1)) LIKE '%upcast%' THEN 'upcast'
+            ELSE 'N/A' END AS cast_type,
+       count(*) AS lines
+FROM cast_line
+GROUP BY source_path
+"""
+
+FIND_CAST_FILES_SQL = """
+WITH f AS (
+    SELECT source_path, row_no,
+           regexp_extract(source_path, '([^/]*)/[^/]*$', 1) AS folder,
+           regexp_extract(source_path, '([^/]*)$', 1) AS source_filename
+    FROM cast_line
+), s AS (
+    SELECT *,
+           TRY_CAST(regexp_extract(folder, '^[^-]*-([^_]*)_', 1) AS INTEGER) AS year,
+           CASE WHEN lower(source_filename) LIKE '%downcast%' THEN 'downcast'
+                WHEN lower(source_filename) LIKE '%upcast%' THEN 'upcast' ELSE 'N/A' END AS cast_type
+    FROM f
+    WHERE suffix(folder, 'Data') AND (suffix(source_filename, 'downcast.csv') OR suffix(source_filename, 'upcast.csv'))
+), l AS (
+    SELECT *,
+           CASE WHEN year <= 2015 THEN 'to2015'
+                WHEN year IS NOT NULL AND cast_type = 'downcast' THEN 'down2016'
+                WHEN year IS NOT NULL AND cast_type = 'upcast' THEN 'up2016' END AS layout
+    FROM s
+)
+SELECT source_path, folder, source_filename, year, cast_type, layout,
+       CAST(CASE layout WHEN 'to2015' THEN 3 WHEN 'down2016' THEN 2 WHEN 'up2016' THEN 1 END AS INTEGER) AS header_lines,
+       count(*) FILTER (WHERE row_no > CASE layout WHEN 'to2015' THEN 3 WHEN 'down2016' THEN 2 WHEN 'up2016' THEN 1 END) AS data_lines
+FROM l
+GROUP BY ALL
+"""

@@ -73,3 +73,39 @@ def result_files(labresult: DataFrame, sampdoc: DataFrame) -> DataFrame:
     return resolve_file_names(rows, sampdoc).select(
         "lab", "labsample", "analyte", "doc_id", "doc_file", "original_filename"
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# queries above return; the tests compare the Spark results with it.
+SAMPLE_DOCUMENTS_SQL = """
+SELECT study_id, sample_id,
+       string_agg(title, '; ' ORDER BY title) AS sample_doc,
+       string_agg(authors, '; ' ORDER BY authors) AS authors
+FROM sampdoc
+GROUP BY study_id, sample_id
+"""
+
+DOCUMENT_LINEAGE_SQL = """
+WITH links AS (
+    SELECT study_id, sample_id, doc_id, max(title) AS document_title
+    FROM sampdoc GROUP BY study_id, sample_id, doc_id
+), files AS (
+    SELECT doc_id, string_agg(DISTINCT f.original_filename, '; ' ORDER BY f.original_filename) AS document_files
+    FROM (SELECT doc_id, unnest(files) AS f FROM sampdoc)
+    GROUP BY doc_id
+)
+SELECT l.study_id, l.sample_id, l.doc_id, l.document_title, f.document_files
+FROM links l LEFT JOIN files f ON f.doc_id = l.doc_id
+"""
+
+RESULT_FILES_SQL = """
+WITH names AS (
+    SELECT doc_id, f.filename AS filename, max(f.original_filename) AS original_filename
+    FROM (SELECT doc_id, unnest(files) AS f FROM sampdoc)
+    GROUP BY doc_id, f.filename
+)
+SELECT r.lab, r.labsample, r.analyte, r.doc_id, r.doc_file, n.original_filename
+FROM labresult r
+LEFT JOIN names n ON n.doc_id = r.doc_id AND n.filename = r.doc_file
+WHERE r.doc_id IS NOT NULL AND r.doc_file IS NOT NULL
+"""

@@ -159,3 +159,29 @@ def audit_required_values(
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _orphans_sql(link: Link) -> str:
+    k = link.keys
+    key2 = f"c.{k[1]}" if len(k) > 1 else "NULL"
+    match = " AND ".join(f"p.{c} = c.{c}" for c in k)
+    return (
+        f"SELECT '{link.child}' AS child, '{link.parent}' AS parent, CAST(c.{k[0]} AS VARCHAR) AS key1, "
+        f"CAST({key2} AS VARCHAR) AS key2, count(*) AS n_rows FROM {link.child} c "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {link.parent} p WHERE {match}) GROUP BY ALL"
+    )
+
+
+def _required_sql(table: str, column: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS n_missing, count(*) AS n_rows FROM {table}"
+    )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# checks above return; the tests compare the Spark results with it.
+FIND_ORPHANS_SQL = "\nUNION ALL\n".join(_orphans_sql(link) for link in FACT_LINKS)
+AUDIT_REQUIRED_VALUES_SQL = "\nUNION ALL\n".join(
+    _required_sql(table, column) for table, columns in REQUIRED_COLUMNS.items() for column in columns
+)

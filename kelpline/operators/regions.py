@@ -162,3 +162,18 @@ def regions_geojson(area: DataFrame) -> DataFrame:
         ).alias("geojson"),
         F.col("n_features").cast("bigint").alias("n_features"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# queries above return; the tests compare the Spark results with it.
+LOCATION_COORDINATES_SQL = """
+SELECT location_id,
+       loc_geom.srid AS srid,
+       CASE WHEN loc_geom.srid IN (4326, 4269) THEN loc_geom.x
+            WHEN loc_geom.srid = 3857 THEN degrees(loc_geom.x / 6378137.0) END AS lon,
+       CASE WHEN loc_geom.srid IN (4326, 4269) THEN loc_geom.y
+            WHEN loc_geom.srid = 3857 THEN degrees(2 * atan(exp(loc_geom.y / 6378137.0)) - pi() / 2) END AS lat,
+       coalesce(loc_geom.srid IN (4326, 4269, 3857), false) AS ok
+FROM location
+WHERE loc_geom IS NOT NULL
+"""

@@ -143,3 +143,33 @@ def location_year_counts(t: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("area_id", "location_id", F.year("sample_date").alias("year"))
         .agg(F.count(F.lit(1)).alias("n_measurements"))
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# queries above return; the tests compare the Spark results with it.
+STUDY_LIST_SQL = """
+SELECT study_id, full_name AS study_name, contact AS provider
+FROM study
+ORDER BY provider NULLS LAST, study_name NULLS LAST
+"""
+
+YEARS_SAMPLED_BY_STUDY_SQL = """
+SELECT study_id,
+       string_agg(DISTINCT lpad(CAST(year(sample_date) AS VARCHAR), 4, '0'), '; '
+                  ORDER BY lpad(CAST(year(sample_date) AS VARCHAR), 4, '0')) AS years_sampled,
+       count(*) AS n_samples
+FROM sample
+GROUP BY study_id
+"""
+
+RESULT_STATS_SQL = """
+SELECT samp_measurement,
+       count(*) AS n,
+       min(v) AS min,
+       max(v) AS max,
+       quantile_cont(v, 0.25) AS p25,
+       quantile_cont(v, 0.5) AS p50,
+       quantile_cont(v, 0.75) AS p75
+FROM (SELECT samp_measurement, meas_value.value AS v FROM sampmeas)
+GROUP BY samp_measurement
+"""

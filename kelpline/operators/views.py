@@ -212,3 +212,28 @@ def species_view(t: Mapping[str, DataFrame]) -> DataFrame:
 def with_ewkt_geometry(view: DataFrame) -> DataFrame:
     """Replace the point struct by its extended WKT text (the bottle dataset's form)."""
     return view.withColumn("loc_geom", ewkt_point(F.col("loc_geom")))
+
+
+def unpack_measurement(sampmeas: DataFrame) -> DataFrame:
+    """Each reading's result, detected text and qualifier letters, repeats kept."""
+    m = F.col("meas_value")
+    return sampmeas.select(
+        "study_id", "sample_id", "samp_measurement", "replicate",
+        M.result(m).alias("result"), M.detected(m).alias("detected"), M.qualifiers(m).alias("qualifiers"),
+    )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# ``unpack_measurement`` returns; the tests compare the Spark result with it.
+UNPACK_MEASUREMENT_SQL = """
+SELECT study_id, sample_id, samp_measurement, replicate,
+       meas_value.value AS result,
+       CASE WHEN meas_value.undetected THEN 'False' ELSE 'True' END AS detected,
+       CASE WHEN meas_value.undetected = false AND meas_value.estimated = false
+                 AND meas_value.rejected = false AND meas_value.greater_than = false THEN NULL
+            ELSE concat(CASE WHEN meas_value.undetected THEN 'U' ELSE '' END,
+                        CASE WHEN meas_value.estimated THEN 'J' ELSE '' END,
+                        CASE WHEN meas_value.rejected THEN 'R' ELSE '' END,
+                        CASE WHEN meas_value.greater_than THEN '>' ELSE '' END) END AS qualifiers
+FROM sampmeas
+"""

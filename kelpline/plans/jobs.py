@@ -70,13 +70,7 @@ def result_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpack_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
-    from kelpline.functions import measurement as M
-
-    m = F.col("meas_value")
-    return open_tables(spark, data_dir)["sampmeas"].select(
-        "study_id", "sample_id", "samp_measurement", "replicate",
-        M.result(m).alias("result"), M.detected(m).alias("detected"), M.qualifiers(m).alias("qualifiers"),
-    )
+    return V.unpack_measurement(open_tables(spark, data_dir)["sampmeas"])
 
 
 # --- summaries and statistics --------------------------------------------------------

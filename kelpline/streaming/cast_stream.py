@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.operators import casts as C
-from kelpline.session import stream_name, checkpoint_dir, configure, output_dir
+from kelpline.session import checkpoint_dir, configure, output_dir, stream_name
 
 LINE_SCHEMA = "source_path string, row_no int, cells array<string>"
 MANIFEST_SCHEMA = "batch_id long, landed string, staged string"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.plans import storage
-from kelpline.session import stream_name, checkpoint_dir, configure
+from kelpline.session import checkpoint_dir, configure, stream_name
 
 
 def monthly_counts_stream(readings: DataFrame, sample: DataFrame) -> DataFrame:
