@@ -86,19 +86,23 @@ def schema_of(ddl: str) -> StructType:
 @dataclass(frozen=True)
 class Dataset:
     name: str  # dataset (table) name under the publishing root
-    schema: StructType
+    ddl: str  # published columns, in order, as a DDL string
     partitioned: bool
     sort_within: tuple[str, ...] = ()
 
+    @property
+    def schema(self) -> StructType:
+        return schema_of(self.ddl)
+
 
 DATASETS = {
-    "ctd": Dataset("CTD", schema_of(_SENSOR_TYPES), True, ("location_id", "sample_date")),
-    "mooring": Dataset("Mooring", schema_of(_SENSOR_TYPES), True, ("location_id", "sample_date")),
-    "bottle": Dataset("Bottle", schema_of(_BOTTLE_TYPES), True, ("location_id", "sample_date")),
+    "ctd": Dataset("CTD", _SENSOR_TYPES, True, ("location_id", "sample_date")),
+    "mooring": Dataset("Mooring", _SENSOR_TYPES, True, ("location_id", "sample_date")),
+    "bottle": Dataset("Bottle", _BOTTLE_TYPES, True, ("location_id", "sample_date")),
     "species": Dataset(
-        "Species_Abundance_Biovolume_Community", schema_of(_SPECIES_TYPES), True, ("location_id", "sample_date")
+        "Species_Abundance_Biovolume_Community", _SPECIES_TYPES, True, ("location_id", "sample_date")
     ),
-    "summary": Dataset("Summary", schema_of(_SUMMARY_TYPES), False),
+    "summary": Dataset("Summary", _SUMMARY_TYPES, False),
 }
 
 
