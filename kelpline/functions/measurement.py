@@ -63,7 +63,16 @@ def parse_qualifiers(value: Column, lab_flags: Column) -> Column:
 
 
 def with_rejected(meas: Column, failed: Column) -> Column:
-    """``meas`` with ``rejected`` set true where ``failed`` is true; other flags unchanged."""
-    return meas.withField(
-        "rejected", F.when(failed, F.lit(True)).otherwise(meas.getField("rejected"))
+    """``meas`` with ``rejected`` set true where ``failed`` is true; other fields unchanged.
+
+    A failed reading without a measurement struct gets one holding only the flag.
+    """
+    only_flag = F.struct(
+        F.lit(None).cast("double").alias("value"),
+        *[
+            (F.lit(True) if name == "rejected" else F.lit(None).cast("boolean")).alias(name)
+            for name, _ in QUALIFIER_LETTERS
+        ],
     )
+    flagged = F.when(meas.isNull(), only_flag).otherwise(meas.withField("rejected", F.lit(True)))
+    return F.when(failed, flagged).otherwise(meas)
