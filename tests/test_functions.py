@@ -55,7 +55,7 @@ def test_signif_half_even(spark):
     rows = [(12345.0,), (1.125,), (0.0,), (None,), (-2.345,), (0.000123456,)]
     got = one(spark, numeric.signif(F.col("x"), 3), rows, "x double")
     assert got[:4] == [12300.0, 1.12, 0.0, None]
-    assert got[4] == pytest.approx(-2.35)  # -2.345 is stored slightly below -2.345
+    assert got[4] == pytest.approx(-2.35)  # the double nearest -2.345 lies just beyond it
     assert got[5] == pytest.approx(0.000123)
 
 
