@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, Unicode spaces included (Java regex, Unicode classes).
-_EDGE_SPACE = r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space stripped from cell edges: ASCII white space and separators, next line,
+# no-break space, Ogham space, the en quad to hair space range, line and paragraph
+# separators, narrow no-break space, medium mathematical space and ideographic space.
+WHITESPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space of any kind (tabs and Unicode spaces too)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def strip_to_null(c: Column) -> Column:

@@ -84,31 +84,28 @@ def _split_path(path: Column) -> tuple[Column, Column]:
     return folder, filename
 
 
-def cast_file_provenance(cast_line: DataFrame) -> DataFrame:
-    """Every raw file with its file name, cast type and line count."""
-    files = cast_line.groupBy("source_path").agg(F.count(F.lit(1)).alias("lines"))
-    _, filename = _split_path(F.col("source_path"))
-    return files.select(
-        "source_path",
-        filename.alias("source_filename"),
-        cast_type_of(filename).alias("cast_type"),
-        "lines",
-    )
-
+def file_table(cast_line: DataFrame) -> DataFrame:
+    """One row per raw file from a single aggregate over its lines.
 
-def find_cast_files(cast_line: DataFrame) -> DataFrame:
-    """Cast files among raw files: folder ends 'Data', name ends 'downcast.csv' or 'upcast.csv'.
-
-    Adds the survey year (between the first '-' and the next '_' of the folder name), cast
-    type, layout and the number of header and data lines.
+    Holds the path parts, line count, the first three lines (the only possible header
+    lines) and the survey year, cast type, layout and header and data line counts of the
+    file. Every file-level question is answered from this table, so the lines are grouped
+    by file only once and the aggregate combines map-side even for a very large file.
     """
-    folder, filename = _split_path(F.col("source_path"))
-    files = cast_line.select("source_path", "row_no").withColumn("folder", folder).withColumn(
-        "source_filename", filename
+    first = F.col("row_no")
+    files = cast_line.groupBy("source_path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(first <= 1, 1)).alias("_le1"),
+        F.count(F.when(first <= 2, 1)).alias("_le2"),
+        F.count(F.when(first <= 3, 1)).alias("_le3"),
+        F.max(F.when(first == 1, F.col("cells"))).alias("raw_names"),
+        F.max(F.when(first == 2, F.col("cells"))).alias("line2"),
+        F.max(F.when(first == 3, F.col("cells"))).alias("line3"),
     )
-    files = files.where(
-        F.col("folder").endswith("Data")
-        & (F.col("source_filename").endswith("downcast.csv") | F.col("source_filename").endswith("upcast.csv"))
+    folder, filename = _split_path(F.col("source_path"))
+    files = files.withColumn("folder", folder).withColumn("source_filename", filename)
+    selected = F.col("folder").endswith("Data") & (
+        F.col("source_filename").endswith("downcast.csv") | F.col("source_filename").endswith("upcast.csv")
     )
     year = F.regexp_extract(F.col("folder"), r"^[^-]*-([^_]*)_", 1).try_cast("int")
     ctype = cast_type_of(F.col("source_filename"))
@@ -117,11 +114,34 @@ def find_cast_files(cast_line: DataFrame) -> DataFrame:
         .when(year.isNotNull() & (ctype == "downcast"), F.lit(DOWN2016))
         .when(year.isNotNull() & (ctype == "upcast"), F.lit(UP2016))
     )
-    files = files.withColumn("year", year).withColumn("cast_type", ctype).withColumn("layout", layout)
-    header = by_layout(HEADER_LINES).cast("int")
-    files = files.withColumn("header_lines", header)
-    return files.groupBy("source_path", "folder", "source_filename", "year", "cast_type", "layout", "header_lines").agg(
-        F.count(F.when(F.col("row_no") > F.col("header_lines"), 1)).alias("data_lines")
+    files = (
+        files.withColumn("selected", selected)
+        .withColumn("year", year)
+        .withColumn("cast_type", ctype)
+        .withColumn("layout", layout)
+        .withColumn("header_lines", by_layout(HEADER_LINES).cast("int"))
+    )
+    in_header = F.when(F.col("header_lines") == 1, F.col("_le1")).when(F.col("header_lines") == 2, F.col("_le2")).when(
+        F.col("header_lines") == 3, F.col("_le3")
+    )
+    return files.withColumn("data_lines", F.col("lines") - F.coalesce(in_header, F.lit(0))).drop(
+        "_le1", "_le2", "_le3"
+    )
+
+
+def cast_file_provenance(cast_line: DataFrame) -> DataFrame:
+    """Every raw file with its file name, cast type and line count."""
+    return file_table(cast_line).select("source_path", "source_filename", "cast_type", "lines")
+
+
+def find_cast_files(cast_line: DataFrame) -> DataFrame:
+    """Cast files among raw files: folder ends 'Data', name ends 'downcast.csv' or 'upcast.csv'.
+
+    Adds the survey year (between the first '-' and the next '_' of the folder name), cast
+    type, layout and the number of header and data lines.
+    """
+    return file_table(cast_line).where("selected").select(
+        "source_path", "folder", "source_filename", "year", "cast_type", "layout", "header_lines", "data_lines"
     )
 
 
@@ -129,21 +149,12 @@ def header_table(cast_line: DataFrame, files: DataFrame | None = None) -> DataFr
     """One row per selected file: its layout and its header lines as arrays of stripped cells.
 
     ``names`` are first-line cells stripped; ``units`` and ``status`` come from lines 2 and
-    3 where the layout has them (empty cells become null).
+    3 where the layout has them (empty cells become null). ``files`` is a ``file_table``.
     """
-    files = files if files is not None else find_cast_files(cast_line)
-    info = files.select("source_path", "source_filename", "cast_type", "layout", "header_lines").where(
-        F.col("layout").isNotNull()
-    )
-    lines = cast_line.join(info.select("source_path", "header_lines"), on="source_path").where(
-        F.col("row_no") <= F.col("header_lines")
-    )
-    heads = lines.groupBy("source_path").agg(
-        F.max(F.when(F.col("row_no") == 1, F.col("cells"))).alias("raw_names"),
-        F.max(F.when(F.col("row_no") == 2, F.col("cells"))).alias("line2"),
-        F.max(F.when(F.col("row_no") == 3, F.col("cells"))).alias("line3"),
-    )
-    out = info.join(heads, on="source_path", how="inner").where(F.col("raw_names").isNotNull())
+    files = files if files is not None else file_table(cast_line)
+    out = files.where(F.col("selected") & F.col("layout").isNotNull() & F.col("raw_names").isNotNull())
+    out = out.select("source_path", "source_filename", "cast_type", "layout", "header_lines", "raw_names",
+                     "line2", "line3")
     out = out.withColumn("names", F.transform("raw_names", strip))
     out = out.withColumn(
         "units",
@@ -161,13 +172,13 @@ def _first_position(names: Column, candidates: Column) -> Column:
     return F.when(F.size(hits) > 0, F.array_min(hits)).cast("int")
 
 
-def normalize_cast_headers(cast_line: DataFrame) -> DataFrame:
+def normalize_cast_headers(cast_line: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Per cast file and header position: raw name, cleaned name, units and status.
 
     Cleaned names are stripped; from 2016 'Cast' becomes 'cast_no'. A raw name repeated in
     one file gets '_duplicated_0', '_duplicated_1', ... on its later occurrences.
     """
-    heads = header_table(cast_line)
+    heads = heads if heads is not None else header_table(cast_line)
     cols = heads.select(
         "source_path",
         "layout",
@@ -277,7 +288,9 @@ def stage_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def stage_cast_files(cast_line: DataFrame) -> DataFrame:
     """Whole cast ingest: per-file headers, cleaned lines, unpivoted into one long table."""
     heads = header_table(cast_line)
-    return stage_lines(clean_lines(cast_line, heads), normalize_cast_headers(cast_line)).select(*STAGED_COLUMNS)
+    return stage_lines(clean_lines(cast_line, heads), normalize_cast_headers(cast_line, heads)).select(
+        *STAGED_COLUMNS
+    )
 
 
 def audit_cast_layouts(cast_line: DataFrame) -> DataFrame:

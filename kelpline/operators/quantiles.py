@@ -1,37 +1,31 @@
 """Exact and approximate quantiles per group that stay distributed on skewed groups.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one task's memory,
-which fails when one group (a high-frequency mooring, say) holds a large share of all
-rows. ``exact_quantiles`` instead:
-
-1. counts rows per (group, value), which combines map-side;
-2. range-partitions those counts by (group, value), so a hot group is spread over many
-   tasks of bounded size, and checkpoints the result so partition ids stay stable if
-   executors are lost;
-3. takes running counts within each range partition, plus an offset per (partition,
-   group) from a small table of partition totals;
-4. picks the order statistics around each target rank with one more partial aggregate.
-
-Every step is a bounded task; no group is gathered in one place. Quantile q of m sorted
-values is the linear interpolation at 1-based position 1 + q (m - 1).
+Spark's exact ``percentile`` keeps every distinct value of a group in one task's memory.
+That is fine for ordinary groups but fails when one group (a high-frequency mooring, say)
+holds a large share of all rows. ``exact_quantiles`` therefore:
+
+1. counts rows per (group, value), which combines map-side, and sizes each group;
+2. for groups of at most ``small_group`` rows, applies ``percentile`` to the value counts
+   (bounded memory per group);
+3. for larger groups, cuts the group's distinct values into about ``bins`` bins with a
+   mergeable sketch (``percentile_approx``) as edges, totals each bin into running
+   offsets, and takes running counts inside each (group, bin) only, so a window partition
+   holds a ``1 / bins`` share of one group's distinct values, never a whole group; the
+   order statistics around each target rank are then picked with a partial aggregate.
+
+Bin edges only decide where the work is split; ranks are exact whatever the edges are.
+Quantile q of m sorted values is the linear interpolation at 1-based position 1 + q (m - 1).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kelpline.session import checkpoint_dir, shuffle_partitions
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else (cond & c)
-    return cond
+from kelpline.functions.text import join_sorted
+from kelpline.session import checkpoint_dir
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -48,40 +42,94 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, on=cond, how=how).drop(*[f"_r_{k}" for k in keys])
 
 
+def value_counts(
+    df: DataFrame, keys: Sequence[str], value: str, **sets: F.Column
+) -> DataFrame:
+    """One pass over ``df``: rows per (group, value), plus sets of other columns.
+
+    Returns ``keys``, ``_v`` (the value, null kept as its own row), ``_c`` (rows) and one
+    array column per entry of ``sets`` (distinct non-null values of that expression).
+    The result is checkpointed to the session's shared folder, so the plans derived from
+    it stay small and the rows behind it are computed once.
+    """
+    checkpoint_dir(df.sparkSession)
+    out = df.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"), *[F.collect_set(c).alias(name) for name, c in sets.items()]
+    )
+    return out.checkpoint(eager=True)
+
+
+def union_sets(per_value: DataFrame, keys: Sequence[str], column: str, sep: str) -> DataFrame:
+    """Per group, the union of the set column ``column`` as sorted text (null if empty)."""
+    items = per_value.select(*keys, F.explode(column).alias("_item"))
+    return items.groupBy(*keys).agg(join_sorted(F.collect_set("_item"), sep).alias(column))
+
+
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Mapping[str, float],
+    bins: int = 128,
+    accuracy: int = 10_000,
+    small_group: int = 100_000,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group with at least one non-null value: ``keys`` plus one double
     column per entry of ``probs`` (output name to probability). Null keys form groups.
     """
+    counts = value_counts(df, keys, value)
+    return quantiles_from_counts(counts, keys, probs, bins, accuracy, small_group)
+
+
+def quantiles_from_counts(
+    counts: DataFrame,
+    keys: Sequence[str],
+    probs: Mapping[str, float],
+    bins: int = 128,
+    accuracy: int = 10_000,
+    small_group: int = 100_000,
+) -> DataFrame:
+    """Exact quantiles from (keys, _v, _c) value counts, as ``exact_quantiles``."""
     keys = list(keys)
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).cast("double").alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.where(F.col("_v").isNotNull()).select(*keys, "_v", "_c")
+    sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_m"))
+    sized = join_null_safe(counts, sizes, keys, how="inner")
+
+    names = list(probs)
+    small = (
+        sized.where(F.col("_m") <= small_group)
+        .groupBy(*keys)
+        .agg(F.percentile("_v", [float(probs[n]) for n in names], F.col("_c")).alias("_q"))
+        .select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     )
-    ranged = counts.repartitionByRange(shuffle_partitions(spark), *[F.col(k) for k in keys], F.col("_v"))
-    ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    large = _binned_quantiles(sized.where(F.col("_m") > small_group), keys, probs, bins, accuracy)
+    return small.unionByName(large)
+
 
-    part = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_pc"))
-    by_group = Window.partitionBy(*keys)
-    offsets = part.select(
-        "_pid",
+def _binned_quantiles(
+    sized: DataFrame, keys: list[str], probs: Mapping[str, float], bins: int, accuracy: int
+) -> DataFrame:
+    """Exact quantiles of large groups from (keys, _v, _c, _m) rows, split into value bins."""
+    splits = [i / bins for i in range(1, bins)]
+    edges = sized.groupBy(*keys).agg(F.percentile_approx("_v", splits, accuracy).alias("_edges"))
+    binned = join_null_safe(sized, edges, keys, how="inner").select(
+        *keys, "_v", "_c", "_m", F.size(F.filter("_edges", lambda e: e < F.col("_v"))).alias("_b")
+    )
+    totals = binned.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    offsets = totals.select(
         *keys,
-        (F.sum("_pc").over(by_group.orderBy("_pid")) - F.col("_pc")).alias("_off"),
-        F.sum("_pc").over(by_group).alias("_m"),
+        "_b",
+        (F.sum("_bc").over(Window.partitionBy(*keys).orderBy("_b")) - F.col("_bc")).alias("_off"),
     )
-    running = ranged.withColumn(
+    running = binned.withColumn(
         "_cum_in",
         F.sum("_c").over(
-            Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+            Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
         ),
     )
-    ranked = join_null_safe(running, offsets, ["_pid", *keys], how="inner")
+    ranked = join_null_safe(running, offsets, [*keys, "_b"], how="inner")
     ranked = ranked.withColumn("_cum", F.col("_cum_in") + F.col("_off"))
 
     aggs = []

@@ -18,7 +18,7 @@ from kelpline.functions import spatial
 from kelpline.functions.numeric import signif
 from kelpline.functions.text import join_sorted
 from kelpline.operators import views as V
-from kelpline.operators.quantiles import exact_quantiles, join_null_safe
+from kelpline.operators.quantiles import join_null_safe, quantiles_from_counts, union_sets, value_counts
 from kelpline.operators.regions import GLOBAL_PAGE, region_catalog
 
 
@@ -187,11 +187,10 @@ def monthly_median(scoped: DataFrame) -> DataFrame:
         "result", "units",
     )
     keys = ["region", "grouping", "year", "month"]
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_measurements"),
-        join_sorted(F.collect_set("units"), ", ").alias("units"),
-    )
-    med = exact_quantiles(rows, keys, "result", {"_median": 0.5})
+    per_value = value_counts(rows, keys, "result", units=F.col("units"))
+    stats = per_value.groupBy(*keys).agg(F.sum("_c").alias("n_measurements"))
+    stats = join_null_safe(stats, union_sets(per_value, keys, "units", ", "), keys, how="left")
+    med = quantiles_from_counts(per_value, keys, {"_median": 0.5})
     out = join_null_safe(stats, med, keys, how="left")
     return out.select(
         "region",

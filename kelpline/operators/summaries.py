@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from kelpline.functions.text import distinct_list
 from kelpline.operators import views as V
 from kelpline.operators.documents import document_lineage
-from kelpline.operators.quantiles import approx_quantiles, exact_quantiles, join_null_safe
+from kelpline.operators.quantiles import (
+    approx_quantiles,
+    join_null_safe,
+    quantiles_from_counts,
+    union_sets,
+    value_counts,
+)
 
 # Data type labels of the stacked views.
 BOTTLE = "Bottle"
@@ -77,22 +83,22 @@ def summary_expanded(t: Mapping[str, DataFrame]) -> DataFrame:
 
     Each stacked row is repeated once per distinct document of its sample (or kept once
     with a null document). Rejected and undetected values count at face value; units are
-    listed, not converted.
+    listed, not converted. The rows are aggregated once per (group, result value); every
+    statistic is derived from that table.
     """
     lineage = document_lineage(t["sampdoc"]).select("study_id", "sample_id", "document_title", "document_files")
     rows = stacked_views(t).join(lineage, on=["study_id", "sample_id"], how="left")
     keys = SUMMARY_EXPANDED_KEYS
-    stats = rows.groupBy(*keys).agg(
-        distinct_list(_year_text(F.col("sample_date"))).alias("years_sampled"),
-        distinct_list(F.col("coll_scheme")).alias("coll_scheme"),
-        distinct_list(F.col("units")).alias("units"),
-        F.count(F.lit(1)).alias("n_measurements"),
-        F.min("result").alias("min"),
-        F.max("result").alias("max"),
+    per_value = value_counts(
+        rows, keys, "result",
+        years_sampled=_year_text(F.col("sample_date")), coll_scheme=F.col("coll_scheme"), units=F.col("units"),
     )
-    q = exact_quantiles(
-        rows, keys, "result", {"25th_percentile": 0.25, "median": 0.5, "75th_percentile": 0.75}
+    stats = per_value.groupBy(*keys).agg(
+        F.sum("_c").alias("n_measurements"), F.min("_v").alias("min"), F.max("_v").alias("max")
     )
+    for column in ("years_sampled", "coll_scheme", "units"):
+        stats = join_null_safe(stats, union_sets(per_value, keys, column, "; "), keys, how="left")
+    q = quantiles_from_counts(per_value, keys, {"25th_percentile": 0.25, "median": 0.5, "75th_percentile": 0.75})
     out = join_null_safe(stats, q, keys, how="left")
     return out.select(
         "provider", "data_type", "document_title", "document_files", "years_sampled", "coll_scheme",
@@ -104,10 +110,11 @@ def summary_expanded(t: Mapping[str, DataFrame]) -> DataFrame:
 def result_stats(sampmeas: DataFrame) -> DataFrame:
     """Count, range and exact quartiles of sensor values per parameter code (all rows)."""
     rows = sampmeas.select("samp_measurement", F.col("meas_value.value").alias("value"))
-    stats = rows.groupBy("samp_measurement").agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("min"), F.max("value").alias("max")
+    per_value = value_counts(rows, ["samp_measurement"], "value")
+    stats = per_value.groupBy("samp_measurement").agg(
+        F.sum("_c").alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max")
     )
-    q = exact_quantiles(rows, ["samp_measurement"], "value", QUARTILES)
+    q = quantiles_from_counts(per_value, ["samp_measurement"], QUARTILES)
     return join_null_safe(stats, q, ["samp_measurement"], how="left").select(
         "samp_measurement", "n", "min", "max", "p25", "p50", "p75"
     )

@@ -83,12 +83,22 @@ def has_unit(vocab: DataFrame, code: str = GUARD_UNIT) -> bool:
     return bool(vocab.where((F.col("vocab") == "unit") & (F.col("code") == code)).limit(1).count())
 
 
+def _shared(t: Mapping[str, DataFrame], name: str, build):
+    shared = getattr(t, "shared", None)
+    return shared(name, build) if shared is not None else build()
+
+
 def sample_context(t: Mapping[str, DataFrame]) -> DataFrame:
     """Sample-level columns of every view: place, region, study, sample and documents.
 
     One row per sample with a study location, per Region of its station. Also carries the
-    raw location type code as ``_loc_type_code`` for the CTD and mooring split.
+    raw location type code as ``_loc_type_code`` for the CTD and mooring split. Built once
+    per table set and shared by the views.
     """
+    return _shared(t, "sample_context", lambda: _build_context(t))
+
+
+def _build_context(t: Mapping[str, DataFrame]) -> DataFrame:
     vocab = t["vocab"]
     located = locate(
         t["location"].select("location_id", "description", "loc_type", "loc_geom", "coord_sys"),
@@ -122,8 +132,9 @@ def sample_context(t: Mapping[str, DataFrame]) -> DataFrame:
     return ctx.drop("_loc_method", "_coll_scheme")
 
 
-def _guard(df: DataFrame, vocab: DataFrame) -> DataFrame:
-    return df if has_unit(vocab) else df.where(F.lit(False))
+def _guard(df: DataFrame, t: Mapping[str, DataFrame]) -> DataFrame:
+    ok = _shared(t, "has_metre_unit", lambda: has_unit(t["vocab"]))
+    return df if ok else df.where(F.lit(False))
 
 
 def sensor_readings(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -143,7 +154,7 @@ def sensor_readings(t: Mapping[str, DataFrame]) -> DataFrame:
         "validator_flags", "qa_level", "data_quality",
     )
     joined = facts.join(sample_context(t), on=SAMPLE_KEY, how="inner")
-    return _guard(joined, vocab)
+    return _guard(joined, t)
 
 
 def _is_mooring() -> F.Column:
@@ -188,7 +199,7 @@ def bottle_view(t: Mapping[str, DataFrame]) -> DataFrame:
     facts = facts.join(labsample, on=["lab", "labsample"], how="inner")
     joined = facts.join(sample_context(t), on=SAMPLE_KEY, how="inner")
     joined = joined.withColumn("lab", F.col("_lab_name"))
-    return _guard(joined, vocab).select(*BOTTLE_COLUMNS)
+    return _guard(joined, t).select(*BOTTLE_COLUMNS)
 
 
 def species_view(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -206,7 +217,7 @@ def species_view(t: Mapping[str, DataFrame]) -> DataFrame:
         F.col("abundance_flag").alias("qualifiers"), "comments",
     )
     joined = facts.join(sample_context(t), on=SAMPLE_KEY, how="inner")
-    return _guard(joined, vocab).select(*SPECIES_COLUMNS)
+    return _guard(joined, t).select(*SPECIES_COLUMNS)
 
 
 def with_ewkt_geometry(view: DataFrame) -> DataFrame:

@@ -46,6 +46,7 @@ class Tables(Mapping):
         self.data_dir = data_dir
         self._names = tuple(names)
         self._cache: dict[str, DataFrame] = {}
+        self._shared: dict[str, object] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._names:
@@ -54,6 +55,16 @@ class Tables(Mapping):
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
+    def shared(self, name: str, build):
+        """A value derived from these tables, built once and reused by every caller.
+
+        Views built from one table set share the same derived DataFrames, so a query that
+        combines several views plans their common parts once and Spark reuses the shuffles.
+        """
+        if name not in self._shared:
+            self._shared[name] = build()
+        return self._shared[name]
+
     def __iter__(self):
         return iter(self._names)
 

@@ -26,12 +26,14 @@ def test_hot_group_and_null_keys_match_numpy(spark):
     rows += [("one", 3.5), ("empty", None)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(8)
     probs = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-    got = {r["k"]: r for r in exact_quantiles(df, ["k"], "v", probs).collect()}
-    assert "empty" not in got
-    for key in ("hot", "small", None, "one"):
-        values = np.array([v for k, v in rows if k == key and v is not None])
-        for name, q in probs.items():
-            assert got[key][name] == pytest.approx(float(np.quantile(values, q)), rel=1e-12, abs=1e-12)
+    # Once with every group on the in-task path, once with large groups split into bins.
+    for small_group, bins in ((100_000, 128), (50, 16)):
+        got = {r["k"]: r for r in exact_quantiles(df, ["k"], "v", probs, bins=bins, small_group=small_group).collect()}
+        assert "empty" not in got
+        for key in ("hot", "small", None, "one"):
+            values = np.array([v for k, v in rows if k == key and v is not None])
+            for name, q in probs.items():
+                assert got[key][name] == pytest.approx(float(np.quantile(values, q)), rel=1e-12, abs=1e-12)
 
 
 def test_approx_rank_error(spark):
@@ -50,5 +52,5 @@ def test_approx_rank_error(spark):
 def test_quantiles_independent_of_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("k"), ((F.col("id") * 37) % 1001).cast("double").alias("v"))
     a = sorted(exact_quantiles(df.repartition(1), ["k"], "v", {"m": 0.5}).collect())
-    b = sorted(exact_quantiles(df.repartition(13), ["k"], "v", {"m": 0.5}).collect())
+    b = sorted(exact_quantiles(df.repartition(13), ["k"], "v", {"m": 0.5}, small_group=10).collect())
     assert a == b
