@@ -59,10 +59,25 @@ def value_counts(
     return out.checkpoint(eager=True)
 
 
-def union_sets(per_value: DataFrame, keys: Sequence[str], column: str, sep: str) -> DataFrame:
-    """Per group, the union of the set column ``column`` as sorted text (null if empty)."""
-    items = per_value.select(*keys, F.explode(column).alias("_item"))
-    return items.groupBy(*keys).agg(join_sorted(F.collect_set("_item"), sep).alias(column))
+def union_sets(per_value: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Per group, the union of each set column as sorted text (null if empty).
+
+    ``columns`` maps set column names to their separators. All set items are exploded once
+    and gathered by one aggregate, which removes repeats map-side.
+    """
+    names = list(columns)
+
+    def tag(i: int):
+        return lambda v: F.struct(F.lit(i).alias("k"), v.alias("v"))
+
+    tagged = F.concat(*[F.transform(name, tag(i)) for i, name in enumerate(names)])
+    items = per_value.select(*keys, F.explode(tagged).alias("_item"))
+    return items.groupBy(*keys).agg(
+        *[
+            join_sorted(F.collect_set(F.when(F.col("_item.k") == i, F.col("_item.v"))), columns[name]).alias(name)
+            for i, name in enumerate(names)
+        ]
+    )
 
 
 def exact_quantiles(
@@ -104,6 +119,9 @@ def quantiles_from_counts(
         .agg(F.percentile("_v", [float(probs[n]) for n in names], F.col("_c")).alias("_q"))
         .select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     )
+    # Large groups are rare; the split plan is only added when the (small) size table has one.
+    if sizes.where(F.col("_m") > small_group).limit(1).count() == 0:
+        return small
     large = _binned_quantiles(sized.where(F.col("_m") > small_group), keys, probs, bins, accuracy)
     return small.unionByName(large)
 

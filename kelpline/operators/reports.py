@@ -189,7 +189,7 @@ def monthly_median(scoped: DataFrame) -> DataFrame:
     keys = ["region", "grouping", "year", "month"]
     per_value = value_counts(rows, keys, "result", units=F.col("units"))
     stats = per_value.groupBy(*keys).agg(F.sum("_c").alias("n_measurements"))
-    stats = join_null_safe(stats, union_sets(per_value, keys, "units", ", "), keys, how="left")
+    stats = join_null_safe(stats, union_sets(per_value, keys, {"units": ", "}), keys, how="left")
     med = quantiles_from_counts(per_value, keys, {"_median": 0.5})
     out = join_null_safe(stats, med, keys, how="left")
     return out.select(

@@ -96,8 +96,8 @@ def summary_expanded(t: Mapping[str, DataFrame]) -> DataFrame:
     stats = per_value.groupBy(*keys).agg(
         F.sum("_c").alias("n_measurements"), F.min("_v").alias("min"), F.max("_v").alias("max")
     )
-    for column in ("years_sampled", "coll_scheme", "units"):
-        stats = join_null_safe(stats, union_sets(per_value, keys, column, "; "), keys, how="left")
+    lists = union_sets(per_value, keys, {"years_sampled": "; ", "coll_scheme": "; ", "units": "; "})
+    stats = join_null_safe(stats, lists, keys, how="left")
     q = quantiles_from_counts(per_value, keys, {"25th_percentile": 0.25, "median": 0.5, "75th_percentile": 0.75})
     out = join_null_safe(stats, q, keys, how="left")
     return out.select(
