@@ -5,8 +5,8 @@ That is fine for ordinary groups but fails when one group (a high-frequency moor
 holds a large share of all rows. ``exact_quantiles`` therefore:
 
 1. counts rows per (group, value), which combines map-side, and sizes each group;
-2. for groups of at most ``small_group`` rows, applies ``percentile`` to the value counts
-   (bounded memory per group);
+2. for groups of at most ``small_group`` rows, takes running counts over the group's
+   distinct values in one window partition (bounded by the group size);
 3. for larger groups, cuts the group's distinct values into about ``bins`` bins with a
    mergeable sketch (``percentile_approx``) as edges, totals each bin into running
    offsets, and takes running counts inside each (group, bin) only, so a window partition
@@ -112,12 +112,11 @@ def quantiles_from_counts(
     sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_m"))
     sized = join_null_safe(counts, sizes, keys, how="inner")
 
-    names = list(probs)
-    small = (
-        sized.where(F.col("_m") <= small_group)
-        .groupBy(*keys)
-        .agg(F.percentile("_v", [float(probs[n]) for n in names], F.col("_c")).alias("_q"))
-        .select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    # Ordinary groups: running counts over the group's distinct values, at most
+    # ``small_group`` of them, in one window partition.
+    running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    small = _pick(
+        sized.where(F.col("_m") <= small_group).withColumn("_cum", F.sum("_c").over(running)), keys, probs
     )
     # Large groups are rare; the split plan is only added when the (small) size table has one.
     if sizes.where(F.col("_m") > small_group).limit(1).count() == 0:
@@ -148,8 +147,14 @@ def _binned_quantiles(
         ),
     )
     ranked = join_null_safe(running, offsets, [*keys, "_b"], how="inner")
-    ranked = ranked.withColumn("_cum", F.col("_cum_in") + F.col("_off"))
+    return _pick(ranked.withColumn("_cum", F.col("_cum_in") + F.col("_off")), keys, probs)
+
 
+def _pick(ranked: DataFrame, keys: Sequence[str], probs: Mapping[str, float]) -> DataFrame:
+    """Interpolated quantiles from rows (keys, _v, _c, _m, _cum) of running value counts.
+
+    The value at 1-based rank k is the one whose running count first reaches k.
+    """
     aggs = []
     for name, q in probs.items():
         pos = F.lit(1.0) + F.lit(float(q)) * (F.col("_m") - F.lit(1))
