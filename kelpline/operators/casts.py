@@ -69,6 +69,14 @@ def by_layout(values: dict, layout: Column | None = None) -> Column:
     return expr
 
 
+def default_cast_type(measurement_class: Column) -> Column:
+    """Cast type of readings whose file does not say: field readings are downcasts and
+    discrete (lab and species) samples upcasts."""
+    return F.when(measurement_class == "field", F.lit("downcast")).when(
+        measurement_class.isin("lab", "species"), F.lit("upcast")
+    )
+
+
 def cast_type_of(filename: Column) -> Column:
     low = F.lower(filename)
     return (

@@ -312,3 +312,17 @@ SELECT lab, labsample, analyte, lab_flags,
        ) AS meas_value
 FROM labresult
 """
+
+
+def location_key(name: Column, prefix: str | None = None, upper: bool = False, from_file: bool = False) -> Column:
+    """A provider's location key.
+
+    ``from_file`` takes the part of a file name before the first '_' (a station name that
+    leads the file name); otherwise the name is used, optionally upper-cased, and joined to
+    ``prefix`` with '_'. Examples: 'MARINA_10.22.21 to 3.12.24_for PB.csv' from a file gives
+    'MARINA'; 'pdbpfmet' with prefix 'PadillaBay' and upper case gives 'PadillaBay_PDBPFMET'.
+    """
+    key = F.substring_index(name, "_", 1) if from_file else name
+    if upper:
+        key = F.upper(key)
+    return F.concat(F.lit(prefix + "_"), key) if prefix else key

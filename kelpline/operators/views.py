@@ -248,3 +248,28 @@ SELECT study_id, sample_id, samp_measurement, replicate,
                         CASE WHEN meas_value.greater_than THEN '>' ELSE '' END) END AS qualifiers
 FROM sampmeas
 """
+
+
+# Canonical row order of each view and summary (ascending, nulls last).
+CANONICAL_ORDER = {
+    "bottle": (
+        "location_id", "sample_date", "sample_material", "upper_depth", "lower_depth", "sample_id",
+        "sample_no", "lab", "labsample", "method_code", "chem_class", "analyte", "meas_basis", "fraction",
+    ),
+    "ctd": ("location_id", "sample_date", "study_id", "sample_id", "parameter", "meas_method", "replicate"),
+    "mooring": ("location_id", "sample_date", "study_id", "sample_id", "parameter", "meas_method", "replicate"),
+    "species": ("location_id", "sample_date", "study_id", "sample_id", "parameter", "replicate"),
+    "summary": ("provider", "data_type", "parameter"),
+    "summary_expanded": ("provider", "data_type", "document_title", "parameter"),
+}
+
+
+def canonical_order(dataset: str, columns: list[str] | None = None) -> list[F.Column]:
+    """Sort expressions of a dataset's canonical order, restricted to ``columns`` if given."""
+    keys = [k for k in CANONICAL_ORDER[dataset] if columns is None or k in columns]
+    return [F.col(k).asc_nulls_last() for k in keys]
+
+
+def in_canonical_order(df: DataFrame, dataset: str) -> DataFrame:
+    """``df`` globally sorted in the dataset's canonical order (a range shuffle)."""
+    return df.orderBy(*canonical_order(dataset, df.columns))

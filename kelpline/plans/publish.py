@@ -96,13 +96,16 @@ class Dataset:
 
 
 DATASETS = {
-    "ctd": Dataset("CTD", _SENSOR_TYPES, True, ("location_id", "sample_date")),
-    "mooring": Dataset("Mooring", _SENSOR_TYPES, True, ("location_id", "sample_date")),
-    "bottle": Dataset("Bottle", _BOTTLE_TYPES, True, ("location_id", "sample_date")),
+    "ctd": Dataset("CTD", _SENSOR_TYPES, True, V.CANONICAL_ORDER["ctd"]),
+    "mooring": Dataset("Mooring", _SENSOR_TYPES, True, V.CANONICAL_ORDER["mooring"]),
+    "bottle": Dataset("Bottle", _BOTTLE_TYPES, True, V.CANONICAL_ORDER["bottle"]),
     "species": Dataset(
-        "Species_Abundance_Biovolume_Community", _SPECIES_TYPES, True, ("location_id", "sample_date")
+        "Species_Abundance_Biovolume_Community",
+        _SPECIES_TYPES,
+        True,
+        tuple(k for k in V.CANONICAL_ORDER["species"] if k != "study_id"),
     ),
-    "summary": Dataset("Summary", _SUMMARY_TYPES, False),
+    "summary": Dataset("Summary", _SUMMARY_TYPES, False, V.CANONICAL_ORDER["summary_expanded"]),
 }
 
 
@@ -237,4 +240,4 @@ def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)
 
 
-CTD_ORDER = ("location_id", "sample_date", "study_id", "sample_id", "parameter", "meas_method", "replicate")
+CTD_ORDER = V.CANONICAL_ORDER["ctd"]

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from kelpline.session import output_dir, run_id
 
 MANIFEST = "_versions"
+MAX_RECORDS_PER_FILE = 5_000_000  # keeps data files at a few hundred megabytes
 TAGS = "_tags"
 
 
@@ -53,11 +54,13 @@ def write_version(
         )
     out = df
     if partition_by:
-        # One writer per partition value keeps file counts proportional to the data.
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        # Group rows of a partition value into few writer tasks; adaptive execution splits
+        # a skewed value (a provider holding a large share of rows) across several tasks.
+        out = out.hint("rebalance", *partition_by)
     if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("append")
+        # Files sorted in the dataset's order (within each writer task; no global sort).
+        out = out.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in sort_within])
+    writer = out.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "parquet":

@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.plans import storage
+from kelpline.sources.files import open_input
 
 
 def _row_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
     for batch in batches:
         counts = []
         for path in batch["path"]:
-            fs, inner = pafs.FileSystem.from_uri(path)
-            with fs.open_input_file(inner) as f:
+            # Only the footer is read.
+            with open_input(path) as f:
                 counts.append(pq.ParquetFile(f).metadata.num_row_groups)
         yield pd.DataFrame({"path": batch["path"], "row_groups": pd.Series(counts, dtype="int64")})
 

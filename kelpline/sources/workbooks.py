@@ -18,6 +18,8 @@ from xml.etree import ElementTree
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from kelpline.sources.files import read_bytes
+
 NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -78,18 +80,10 @@ def sheet_rows(content: bytes) -> list[tuple[int, list[str]]]:
     return rows
 
 
-def _read_file(path: str) -> bytes:
-    import pyarrow.fs as pafs
-
-    fs, inner = pafs.FileSystem.from_uri(path)
-    with fs.open_input_file(inner) as f:
-        return f.read()
-
-
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path in batch["path"]:
-            rows = sheet_rows(_read_file(path))
+            rows = sheet_rows(read_bytes(path))
             yield pd.DataFrame(
                 {
                     "source_path": [path] * len(rows),

@@ -144,3 +144,46 @@ def test_translate_codes_conflicts(spark):
     assert (got[8]["parameter_code"], got[8]["unit_code"], got[8]["conflict"]) == ("TEMP", "degC", False)
     assert (got[9]["parameter_code"], got[9]["conflict"]) == (None, True)
     assert (got[10]["parameter_code"], got[10]["conflict"]) == (None, False)
+
+
+def test_read_cast_lines_round_trip(spark, scratch_dir):
+    import csv
+    import urllib.parse
+
+    from kelpline.sources.cast_files import read_cast_lines
+
+    rows = made_up_lines(spark).collect()
+    files = {}
+    for r in rows:
+        files.setdefault(r["source_path"], []).append((r["row_no"], list(r["cells"])))
+    names = {}
+    for i, (path, lines) in enumerate(files.items()):
+        local = f"{scratch_dir}/file {i}.csv"
+        names[f"file {i}.csv"] = path
+        with open(local, "w", newline="") as f:
+            w = csv.writer(f)
+            for _, cells in sorted(lines):
+                w.writerow(cells)
+    got = read_cast_lines(spark, scratch_dir).collect()
+    back = {}
+    for r in got:
+        name = urllib.parse.unquote(r["source_path"].rsplit("/", 1)[1])
+        back.setdefault(names[name], []).append((r["row_no"], list(r["cells"])))
+    assert {k: sorted(v) for k, v in back.items()} == {k: sorted(v) for k, v in files.items()}
+
+
+def test_default_cast_type_and_location_keys(spark):
+    df = spark.createDataFrame(
+        [("field", "MARINA_10.22.21 to 3.12.24_for PB.csv", "pdbpfmet"), ("lab", "PSP1_x.csv", "PSP1"), ("x", "a", None)],
+        "cls string, file string, name string",
+    )
+    got = df.select(
+        C.default_cast_type(F.col("cls")).alias("t"),
+        H.location_key(F.col("file"), from_file=True).alias("f"),
+        H.location_key(F.col("name"), prefix="PadillaBay", upper=True).alias("p"),
+    ).collect()
+    assert [tuple(r) for r in got] == [
+        ("downcast", "MARINA", "PadillaBay_PDBPFMET"),
+        ("upcast", "PSP1", "PadillaBay_PSP1"),
+        (None, "a", None),
+    ]
