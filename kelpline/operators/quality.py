@@ -185,3 +185,34 @@ FIND_ORPHANS_SQL = "\nUNION ALL\n".join(_orphans_sql(link) for link in FACT_LINK
 AUDIT_REQUIRED_VALUES_SQL = "\nUNION ALL\n".join(
     _required_sql(table, column) for table, columns in REQUIRED_COLUMNS.items() for column in columns
 )
+
+
+def _audit_join_sql(link: Link) -> str:
+    k = link.keys
+    any_null = " OR ".join(f"c.{c} IS NULL" for c in k)
+    match = " AND ".join(f"p.{c} = c.{c}" for c in k)
+    parent_not_null = " AND ".join(f"{c} IS NOT NULL" for c in k)
+    cols = ", ".join(k)
+    return (
+        f"SELECT '{link.child}' AS child, '{link.parent}' AS parent, "
+        f"(SELECT count(*) FROM {link.child}) AS child_rows, "
+        f"(SELECT count(*) FROM {link.child} c WHERE {any_null}) AS null_key_rows, "
+        f"(SELECT count(*) FROM {link.child} c WHERE NOT EXISTS (SELECT 1 FROM {link.parent} p WHERE {match})) "
+        f"AS unmatched_rows, "
+        f"(SELECT count(*) FROM (SELECT {cols} FROM {link.parent} WHERE {parent_not_null} "
+        f"GROUP BY {cols} HAVING count(*) > 1)) AS dup_parent_keys, "
+        f"(SELECT count(*) FROM {link.child} c LEFT JOIN {link.parent} p ON {match}) AS joined_rows"
+    )
+
+
+def _audit_keys_sql(table: str, keys: Sequence[str]) -> str:
+    key = " || '|' || ".join(f"coalesce(CAST(t.{k} AS VARCHAR), '∅')" for k in keys)
+    group = ", ".join(f"t.{k}" for k in keys)
+    return (
+        f"SELECT '{table}' AS table_name, {key} AS key, count(*) AS n_rows, count(DISTINCT t) AS n_distinct "
+        f"FROM {table} t GROUP BY {group} HAVING count(*) > 1"
+    )
+
+
+AUDIT_JOIN_SQL = "\nUNION ALL\n".join(_audit_join_sql(link) for link in (*FACT_LINKS, PLACE_LINK))
+AUDIT_KEYS_SQL = "\nUNION ALL\n".join(_audit_keys_sql(table, keys) for table, keys in NATURAL_KEYS.items())

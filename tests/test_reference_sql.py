@@ -39,6 +39,8 @@ CASES = {
     ),
     "find_orphans": (lambda t: quality.find_orphans(t), quality.FIND_ORPHANS_SQL),
     "audit_required_values": (lambda t: quality.audit_required_values(t), quality.AUDIT_REQUIRED_VALUES_SQL),
+    "audit_join": (lambda t: quality.audit_join(t), quality.AUDIT_JOIN_SQL),
+    "audit_keys": (lambda t: quality.audit_keys(t), quality.AUDIT_KEYS_SQL),
 }
 
 
