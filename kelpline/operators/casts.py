@@ -414,7 +414,7 @@ def staged_schema() -> str:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating what the
 # file queries above return; the tests compare the Spark results with it.
 CAST_FILE_PROVENANCE_SQL = """
 SELECT source_path,

@@ -75,7 +75,7 @@ def result_files(labresult: DataFrame, sampdoc: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating what the
 # queries above return; the tests compare the Spark results with it.
 SAMPLE_DOCUMENTS_SQL = """
 SELECT study_id, sample_id,

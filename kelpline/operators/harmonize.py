@@ -272,7 +272,7 @@ def translate_or_keep(df: DataFrame, column: str, mapping: DataFrame) -> DataFra
 
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating what the
 # queries above return for provider 'nso'; the tests compare the Spark results with it.
 TRANSLATION_REPORT_SQL = """
 SELECT c.source, c.vocab, c.source_code, c.code, v.description, v.chem_class, v.cas_rn,

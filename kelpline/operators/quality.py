@@ -179,7 +179,7 @@ def _required_sql(table: str, column: str) -> str:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating what the
 # checks above return; the tests compare the Spark results with it.
 FIND_ORPHANS_SQL = "\nUNION ALL\n".join(_orphans_sql(link) for link in FACT_LINKS)
 AUDIT_REQUIRED_VALUES_SQL = "\nUNION ALL\n".join(

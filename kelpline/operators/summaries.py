@@ -152,7 +152,7 @@ def location_year_counts(t: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating what the
 # queries above return; the tests compare the Spark results with it.
 STUDY_LIST_SQL = """
 SELECT study_id, full_name AS study_name, contact AS provider

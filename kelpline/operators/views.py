@@ -234,7 +234,7 @@ def unpack_measurement(sampmeas: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating what
 # ``unpack_measurement`` returns; the tests compare the Spark result with it.
 UNPACK_MEASUREMENT_SQL = """
 SELECT study_id, sample_id, samp_measurement, replicate,

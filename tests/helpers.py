@@ -1,4 +1,4 @@
-"""Comparison helpers for tests: DuckDB reference results and order-free row matching."""
+"""Comparison helpers for tests: DuckDB expected results and order-free row matching."""
 
 from __future__ import annotations
 

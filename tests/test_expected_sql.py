@@ -46,7 +46,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_expected_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue("sf001") if folder == "sf001" else request.getfixturevalue("odd_dir")
     build, sql = CASES[name]
     df = build(open_tables(spark, data_dir))

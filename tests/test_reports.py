@@ -73,7 +73,7 @@ def data_dir(request):
 
 
 @pytest.mark.parametrize("name", sorted(REPORT_SQL))
-def test_report_matches_reference(spark, data_dir, name):
+def test_report_matches_expected_sql(spark, data_dir, name):
     t = open_tables(spark, data_dir)
     scoped = reports.scoped_rows(t)
     fn = getattr(reports, name)
@@ -89,7 +89,7 @@ def _signif3(x: float) -> float:
     return round(x * 10**k) / 10**k
 
 
-def test_monthly_median_matches_reference(spark, data_dir):
+def test_monthly_median_matches_expected_sql(spark, data_dir):
     t = open_tables(spark, data_dir)
     got = {
         (r["region"], r["grouping"], r["year"], r["month"]): r

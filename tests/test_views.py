@@ -222,7 +222,7 @@ VIEW_CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(VIEW_CASES))
-def test_view_matches_reference(spark, data_dir, name):
+def test_view_matches_expected_sql(spark, data_dir, name):
     build, sql = VIEW_CASES[name]
     df = build(open_tables(spark, data_dir))
     cols = [c for c in df.columns if c != "loc_geom"]
@@ -258,7 +258,7 @@ WITH stacked AS (
 """
 
 
-def test_summary_matches_reference(spark, data_dir):
+def test_summary_matches_expected_sql(spark, data_dir):
     df = summaries.summary(open_tables(spark, data_dir))
     sql = SUMMARY_SQL + """
     SELECT provider, data_type, parameter,
@@ -271,7 +271,7 @@ def test_summary_matches_reference(spark, data_dir):
     assert_same_rows(rows_of_spark(df, cols), rows_of_duck(_duck_with_regions(data_dir), sql, cols))
 
 
-def test_summary_expanded_matches_reference(spark, data_dir):
+def test_summary_expanded_matches_expected_sql(spark, data_dir):
     df = summaries.summary_expanded(open_tables(spark, data_dir))
     sql = SUMMARY_SQL + """
     , links AS (SELECT DISTINCT study_id, sample_id, doc_id FROM sampdoc),
