@@ -312,9 +312,14 @@ def audit_cast_layouts(cast_line: DataFrame) -> DataFrame:
     return out.where(~F.coalesce(ok, F.lit(False)))
 
 
-def drop_missing_values(staged: DataFrame) -> DataFrame:
+def drop_missing_values(staged: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """Drop staged values that are missing: null, '', 'NA', 'NULL', -99, -99999.9, and
-    999.99 on chlorophyll and fluorescence channels. Other text is kept."""
+    999.99 on chlorophyll and fluorescence channels. Other text is kept.
+
+    ``rules`` adds provider or parameter sentinels: rows ``(pattern, sentinel)`` drop a
+    value equal to ``sentinel`` when its column name matches the regular expression
+    ``pattern``. The rule table is small and joined by broadcast.
+    """
     v = F.col("result_value")
     num = to_number(v)
     missing = (
@@ -323,7 +328,25 @@ def drop_missing_values(staged: DataFrame) -> DataFrame:
         | F.coalesce(num.isin(*MISSING_NUMBERS), F.lit(False))
         | F.coalesce((num == F.lit(PIGMENT_SENTINEL)) & F.col("col_name").rlike(PIGMENT_PATTERN), F.lit(False))
     )
-    return staged.where(~missing)
+    kept = staged.where(~missing)
+    if rules is None:
+        return kept
+    extra = rules.select(F.col("pattern").alias("_pattern"), F.col("sentinel").cast("double").alias("_sentinel"))
+    hit = F.regexp_like(F.col("col_name"), F.col("_pattern")) & (to_number(v) == F.col("_sentinel"))
+    dropped = kept.join(F.broadcast(extra), on=hit, how="left_semi")
+    return kept.join(dropped.select(*STAGED_KEY), on=STAGED_KEY, how="left_anti")
+
+
+STAGED_KEY = ["source_path", "row_no", "col_pos"]
+
+
+def exclude_categories(staged: DataFrame, dictionary: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Drop staged values whose column the dictionary files under one of ``categories``
+    (for example all meteorological channels of a provider)."""
+    names = dictionary.where(F.col("category").isin(*list(categories))).select(
+        F.col("col_name").alias("_name")
+    )
+    return staged.join(names, on=F.col("col_name") == F.col("_name"), how="left_anti")
 
 
 def exclude_parameters(staged: DataFrame, names: Sequence[str] = HOUSEKEEPING) -> DataFrame:

@@ -187,3 +187,18 @@ def test_default_cast_type_and_location_keys(spark):
         ("upcast", "PSP1", "PadillaBay_PSP1"),
         (None, "a", None),
     ]
+
+
+def test_missing_value_rules_and_categories(spark):
+    staged = C.stage_cast_files(made_up_lines(spark))
+    # A made-up rule: 9.5 is a missing value on depth channels of this provider.
+    rules = spark.createDataFrame([("^DEPTH", "9.5")], "pattern string, sentinel string")
+    kept = C.drop_missing_values(staged, rules)
+    keys = {(r["source_path"], r["row_no"], r["col_pos"]) for r in kept.collect()}
+    default = {(r["source_path"], r["row_no"], r["col_pos"]) for r in C.drop_missing_values(staged).collect()}
+    assert keys == default - {(UP, 2, 15)}
+    dictionary = spark.createDataFrame([("Temperature", "field"), ("Chlorophyll", "meteorological")],
+                                       "col_name string, category string")
+    out = C.exclude_categories(staged, dictionary, ["meteorological"])
+    assert out.where(F.col("col_name") == "Chlorophyll").count() == 0
+    assert out.count() == staged.count() - staged.where(F.col("col_name") == "Chlorophyll").count()
