@@ -59,24 +59,35 @@ def value_counts(
     return out.checkpoint(eager=True)
 
 
-def union_sets(per_value: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    """Per group, the union of each set column as sorted text (null if empty).
+def group_summary(
+    per_value: DataFrame, keys: Sequence[str], sets: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Per group, from ``value_counts`` output, in one aggregate:
 
-    ``columns`` maps set column names to their separators. All set items are exploded once
-    and gathered by one aggregate, which removes repeats map-side.
+    ``_n`` rows (null values included), ``_m`` rows with a value, ``_min`` and ``_max`` of
+    the values, and for each set column in ``sets`` (name to separator) the union of its
+    items as sorted text (null if empty). Set items are exploded next to one carrier row per
+    value, so repeats are removed map-side and no group is gathered whole.
     """
-    names = list(columns)
+    sets = dict(sets or {})
+    names = list(sets)
+    carrier = F.array(F.struct(F.lit(-1).alias("k"), F.lit(None).cast("string").alias("item")))
 
     def tag(i: int):
-        return lambda v: F.struct(F.lit(i).alias("k"), v.alias("v"))
+        return lambda v: F.struct(F.lit(i).alias("k"), v.cast("string").alias("item"))
 
-    tagged = F.concat(*[F.transform(name, tag(i)) for i, name in enumerate(names)])
-    items = per_value.select(*keys, F.explode(tagged).alias("_item"))
+    tagged = F.concat(carrier, *[F.transform(name, tag(i)) for i, name in enumerate(names)])
+    items = per_value.select(*keys, "_v", "_c", F.explode(tagged).alias("_t"))
+    is_value = F.col("_t.k") == -1
     return items.groupBy(*keys).agg(
+        F.sum(F.when(is_value, F.col("_c"))).alias("_n"),
+        F.coalesce(F.sum(F.when(is_value & F.col("_v").isNotNull(), F.col("_c"))), F.lit(0)).alias("_m"),
+        F.min(F.when(is_value, F.col("_v"))).alias("_min"),
+        F.max(F.when(is_value, F.col("_v"))).alias("_max"),
         *[
-            join_sorted(F.collect_set(F.when(F.col("_item.k") == i, F.col("_item.v"))), columns[name]).alias(name)
+            join_sorted(F.collect_set(F.when(F.col("_t.k") == i, F.col("_t.item"))), sets[name]).alias(name)
             for i, name in enumerate(names)
-        ]
+        ],
     )
 
 
@@ -105,11 +116,17 @@ def quantiles_from_counts(
     bins: int = 128,
     accuracy: int = 10_000,
     small_group: int = 100_000,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Exact quantiles from (keys, _v, _c) value counts, as ``exact_quantiles``."""
+    """Exact quantiles from (keys, _v, _c) value counts, as ``exact_quantiles``.
+
+    ``sizes`` may give (keys, _m) non-null row counts per group (``group_summary``).
+    """
     keys = list(keys)
     counts = counts.where(F.col("_v").isNotNull()).select(*keys, "_v", "_c")
-    sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_m"))
+    if sizes is None:
+        sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_m"))
+    sizes = sizes.select(*keys, "_m").where(F.col("_m") > 0)
     sized = join_null_safe(counts, sizes, keys, how="inner")
 
     # Ordinary groups: running counts over the group's distinct values, at most

@@ -18,7 +18,7 @@ from kelpline.functions import spatial
 from kelpline.functions.numeric import signif
 from kelpline.functions.text import join_sorted
 from kelpline.operators import views as V
-from kelpline.operators.quantiles import join_null_safe, quantiles_from_counts, union_sets, value_counts
+from kelpline.operators.quantiles import group_summary, join_null_safe, quantiles_from_counts, value_counts
 from kelpline.operators.regions import GLOBAL_PAGE, region_catalog
 
 
@@ -188,10 +188,9 @@ def monthly_median(scoped: DataFrame) -> DataFrame:
     )
     keys = ["region", "grouping", "year", "month"]
     per_value = value_counts(rows, keys, "result", units=F.col("units"))
-    stats = per_value.groupBy(*keys).agg(F.sum("_c").alias("n_measurements"))
-    stats = join_null_safe(stats, union_sets(per_value, keys, {"units": ", "}), keys, how="left")
-    med = quantiles_from_counts(per_value, keys, {"_median": 0.5})
-    out = join_null_safe(stats, med, keys, how="left")
+    stats = group_summary(per_value, keys, {"units": ", "})
+    med = quantiles_from_counts(per_value, keys, {"_median": 0.5}, sizes=stats)
+    out = join_null_safe(stats, med, keys, how="left").withColumnRenamed("_n", "n_measurements")
     return out.select(
         "region",
         "grouping",

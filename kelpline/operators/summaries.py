@@ -18,8 +18,8 @@ from kelpline.operators.documents import document_lineage
 from kelpline.operators.quantiles import (
     approx_quantiles,
     join_null_safe,
+    group_summary,
     quantiles_from_counts,
-    union_sets,
     value_counts,
 )
 
@@ -93,13 +93,14 @@ def summary_expanded(t: Mapping[str, DataFrame]) -> DataFrame:
         rows, keys, "result",
         years_sampled=_year_text(F.col("sample_date")), coll_scheme=F.col("coll_scheme"), units=F.col("units"),
     )
-    stats = per_value.groupBy(*keys).agg(
-        F.sum("_c").alias("n_measurements"), F.min("_v").alias("min"), F.max("_v").alias("max")
+    stats = group_summary(per_value, keys, {"years_sampled": "; ", "coll_scheme": "; ", "units": "; "})
+    q = quantiles_from_counts(
+        per_value, keys, {"25th_percentile": 0.25, "median": 0.5, "75th_percentile": 0.75}, sizes=stats
+    )
+    out = join_null_safe(stats, q, keys, how="left").select(
+        *keys, "years_sampled", "coll_scheme", "units", F.col("_n").alias("n_measurements"),
+        F.col("_min").alias("min"), F.col("_max").alias("max"), "25th_percentile", "median", "75th_percentile",
     )
-    lists = union_sets(per_value, keys, {"years_sampled": "; ", "coll_scheme": "; ", "units": "; "})
-    stats = join_null_safe(stats, lists, keys, how="left")
-    q = quantiles_from_counts(per_value, keys, {"25th_percentile": 0.25, "median": 0.5, "75th_percentile": 0.75})
-    out = join_null_safe(stats, q, keys, how="left")
     return out.select(
         "provider", "data_type", "document_title", "document_files", "years_sampled", "coll_scheme",
         "parameter", "units", "n_measurements", "min", "max", "25th_percentile", "median",
@@ -111,12 +112,11 @@ def result_stats(sampmeas: DataFrame) -> DataFrame:
     """Count, range and exact quartiles of sensor values per parameter code (all rows)."""
     rows = sampmeas.select("samp_measurement", F.col("meas_value.value").alias("value"))
     per_value = value_counts(rows, ["samp_measurement"], "value")
-    stats = per_value.groupBy("samp_measurement").agg(
-        F.sum("_c").alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max")
-    )
-    q = quantiles_from_counts(per_value, ["samp_measurement"], QUARTILES)
+    stats = group_summary(per_value, ["samp_measurement"])
+    q = quantiles_from_counts(per_value, ["samp_measurement"], QUARTILES, sizes=stats)
     return join_null_safe(stats, q, ["samp_measurement"], how="left").select(
-        "samp_measurement", "n", "min", "max", "p25", "p50", "p75"
+        "samp_measurement", F.col("_n").alias("n"), F.col("_min").alias("min"), F.col("_max").alias("max"),
+        "p25", "p50", "p75",
     )
 
 
