@@ -31,6 +31,7 @@ TO2015, DOWN2016, UP2016 = "to2015", "down2016", "up2016"
 HEADER_LINES = {TO2015: 3, DOWN2016: 2, UP2016: 1}
 STATION_NAME = {TO2015: "Station", DOWN2016: "Station", UP2016: "STATION_NO"}
 CRUISE_NAME = {TO2015: "Cruise", DOWN2016: "Cruise", UP2016: "EXPOCODE"}
+CAST_NAME = {TO2015: "Cast", DOWN2016: "Cast", UP2016: "CAST_NO"}
 DATE_NAME = {TO2015: "Date", DOWN2016: "Date", UP2016: "DATE"}
 TIME_NAME = {TO2015: "Time", DOWN2016: "Time", UP2016: "TIME"}
 # Java date-time patterns of the date and time cells, joined by one space.
@@ -224,6 +225,7 @@ def _file_columns(heads: DataFrame) -> DataFrame:
         "header_lines",
         _first_position(names, F.array(by_layout(STATION_NAME))).alias("station_pos"),
         _first_position(names, F.array(by_layout(CRUISE_NAME))).alias("cruise_pos"),
+        _first_position(names, F.array(by_layout(CAST_NAME))).alias("cast_pos"),
         _first_position(names, F.array(by_layout(DATE_NAME))).alias("date_pos"),
         _first_position(names, F.array(by_layout(TIME_NAME))).alias("time_pos"),
         _first_position(names, F.array(*[F.lit(n) for n in LATITUDE_NAMES])).alias("lat_pos"),

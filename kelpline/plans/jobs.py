@@ -276,7 +276,7 @@ def provider_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = {
         "station": F.col("station"),
         "cruise": F.try_element_at("cells", F.col("cruise_pos")),
-        "cast": F.try_element_at("cells", F.lit(3)),
+        "cast": F.try_element_at("cells", F.col("cast_pos")),
         "sample_no": F.col("row_no").cast("string"),
         "depth": depth,
     }
@@ -293,7 +293,11 @@ def provider_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_cast_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw cast lines to loaded sensor readings: stage, drop missing values and housekeeping
-    channels, translate codes, classify, key and store the field readings."""
+    channels, translate codes, classify, key and store the field readings.
+
+    Cast files do not name a study, method or replicate: the study is the cruise code that
+    leads the file name, the method 'CTD' and the replicate '1'.
+    """
     t = open_tables(spark, data_dir)
     lines = t["cast_line"]
     heads = C.header_table(lines)
