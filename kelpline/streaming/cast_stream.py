@@ -6,10 +6,12 @@ lines are all present, plus earlier lines of files whose header completed now. E
 line is therefore staged once, in the batch where it and its full header first coexist,
 and the union of all batches equals the batch ingest of the whole table.
 
-Batches are committed through a manifest: a batch's landed and staged rows are written to
-folders of their own, and one manifest row is appended after both have committed. A batch
-replayed after a failure finds its manifest row and is skipped, or, if it never
-committed, is written again under a new folder; uncommitted folders are never read.
+Batches are committed through a manifest: a batch's landed and staged rows are appended
+under a partition of their own (its attempt id), and one manifest row is appended after
+both have committed. A batch replayed after a failure finds its manifest row and is
+skipped, or, if it never committed, is written again as a new attempt; readers only take
+the attempts named in the manifest. Landed lines are also partitioned by a hash bucket of
+their file, so a batch reads back only the buckets of the files it touches.
 """
 
 from __future__ import annotations
@@ -23,7 +25,9 @@ from kelpline.operators import casts as C
 from kelpline.session import checkpoint_dir, configure, output_dir, stream_name
 
 LINE_SCHEMA = "source_path string, row_no int, cells array<string>"
-MANIFEST_SCHEMA = "batch_id long, landed string, staged string"
+LANDED_SCHEMA = LINE_SCHEMA + ", bucket int"
+BUCKETS = 64  # landed lines are partitioned by a hash of their file, so a batch reads only its files' buckets
+MANIFEST_SCHEMA = "batch_id long, landed string, staged string"  # attempt ids of the batch's writes
 
 
 def _manifest(spark: SparkSession, base: str) -> DataFrame | None:
@@ -34,17 +38,23 @@ def _manifest(spark: SparkSession, base: str) -> DataFrame | None:
 
 
 def _committed(spark: SparkSession, base: str, column: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the committed attempts in table ``column`` ('landed' or 'staged')."""
     manifest = _manifest(spark, base)
     if manifest is None:
         return None
     if before is not None:
         manifest = manifest.where(F.col("batch_id") < before)
-    paths = [r[column] for r in manifest.select(column).distinct().collect()]
-    if not paths:
+    # One attempt id per committed batch: a small list, used to prune partitions.
+    attempts = [r[0] for r in manifest.select(column).distinct().collect()]
+    if not attempts:
         return None
-    schema = LINE_SCHEMA if column == "landed" else None
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*paths)
+    schema = (LANDED_SCHEMA if column == "landed" else C.staged_schema()) + ", attempt string"
+    table = spark.read.schema(schema).parquet(f"{base}/{column}")
+    return table.where(F.col("attempt").isin(attempts)).drop("attempt")
+
+
+def _bucket(path: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(path), F.lit(BUCKETS)).cast("int")
 
 
 def _complete_headers(lines: DataFrame) -> DataFrame:
@@ -63,7 +73,11 @@ def stage_batch(new_lines: DataFrame, landed_before: DataFrame | None) -> DataFr
     if landed_before is None:
         before = new_lines.limit(0)
     else:
-        before = landed_before.join(touched, "source_path", "left_semi")
+        # Only the buckets of this batch's files are read (partition pruning); the few
+        # bucket numbers come from the batch itself.
+        buckets = [r[0] for r in new_lines.select(_bucket(F.col("source_path"))).distinct().collect()]
+        candidates = landed_before.where(F.col("bucket").isin(buckets)).select("source_path", "row_no", "cells")
+        before = candidates.join(touched, "source_path", "left_semi")
     present = before.unionByName(new_lines)
     complete_now = _complete_headers(present)
     complete_before = _complete_headers(before).withColumn("_was_complete", F.lit(True))
@@ -104,14 +118,17 @@ def run_cast_stream(
         manifest = _manifest(spark, base)
         if manifest is not None and manifest.where(F.col("batch_id") == batch_id).limit(1).count():
             return  # committed before a restart
-        attempt = uuid.uuid4().hex[:12]
-        landed_path = f"{base}/landed/batch={batch_id}-{attempt}"
-        staged_path = f"{base}/staged/batch={batch_id}-{attempt}"
-        batch.select("source_path", "row_no", "cells").write.mode("errorifexists").parquet(landed_path)
-        new_lines = spark.read.schema(LINE_SCHEMA).parquet(landed_path)
+        attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        lines = batch.select("source_path", "row_no", "cells").withColumn("bucket", _bucket(F.col("source_path")))
+        lines.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("bucket", "attempt").parquet(
+            f"{base}/landed"
+        )
+        landed = spark.read.schema(LANDED_SCHEMA + ", attempt string").parquet(f"{base}/landed")
+        new_lines = landed.where(F.col("attempt") == attempt).select("source_path", "row_no", "cells")
         before = _committed(spark, base, "landed", before=batch_id)
-        stage_batch(new_lines, before).write.mode("errorifexists").parquet(staged_path)
-        spark.createDataFrame([(batch_id, landed_path, staged_path)], MANIFEST_SCHEMA).coalesce(1).write.mode(
+        staged = stage_batch(new_lines, before).withColumn("attempt", F.lit(attempt))
+        staged.write.mode("append").partitionBy("attempt").parquet(f"{base}/staged")
+        spark.createDataFrame([(batch_id, attempt, attempt)], MANIFEST_SCHEMA).coalesce(1).write.mode(
             "append"
         ).json(f"{base}/_batches")
 
