@@ -120,7 +120,10 @@ def run_cast_stream(
             return  # committed before a restart
         attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
         lines = batch.select("source_path", "row_no", "cells").withColumn("bucket", _bucket(F.col("source_path")))
-        lines.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("bucket", "attempt").parquet(
+        # One file per touched bucket and batch.
+        lines.repartition("bucket").withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(
+            "bucket", "attempt"
+        ).parquet(
             f"{base}/landed"
         )
         landed = spark.read.schema(LANDED_SCHEMA + ", attempt string").parquet(f"{base}/landed")
