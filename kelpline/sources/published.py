@@ -66,3 +66,15 @@ def describe_dataset(spark: SparkSession, name: str, root: str) -> DataFrame:
         F.col("n_row_groups").cast("bigint"),
         "tags",
     )
+
+
+def read_dataset(
+    spark: SparkSession, name: str, root: str, columns: list[str] | None = None
+) -> DataFrame:
+    """The newest published version of dataset ``name`` under ``root``, whole or by column.
+
+    Reads use the stored schema, so an empty dataset still has its columns; filters on
+    ``provider_key`` and ``year`` prune partition folders.
+    """
+    df = storage.read_latest(spark, name, root)
+    return df.select(*columns) if columns else df
