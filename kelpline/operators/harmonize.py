@@ -263,57 +263,6 @@ def sample_key(template: str, parts: dict[str, Column], time: Column) -> Column:
     return F.when(complete, F.concat_ws("_", *cols))
 
 
-def translate_or_keep(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """Replace ``column`` values found in ``mapping(source_code, code)``; keep others."""
-    m = mapping.select(F.col("source_code").alias("_sc"), F.col("code").alias("_code")).dropDuplicates(["_sc"])
-    return df.join(m, on=F.col(column) == F.col("_sc"), how="left").withColumn(
-        column, F.coalesce(F.col("_code"), F.col(column))
-    ).drop("_sc", "_code")
-
-
-
-# Expected-result SQL (DuckDB, tables registered as views under their names) stating what the
-# queries above return for provider 'nso'; the tests compare the Spark results with it.
-TRANSLATION_REPORT_SQL = """
-SELECT c.source, c.vocab, c.source_code, c.code, v.description, v.chem_class, v.cas_rn,
-       v.common_name, v.dimension, v.addend1, v.factor, v.addend2
-FROM code_map c
-JOIN vocab v ON v.vocab = c.vocab AND v.code = c.code
-WHERE c.source = 'nso'
-ORDER BY c.vocab, c.source_code, c.code
-"""
-
-TO_BASE_UNITS_SQL = """
-WITH units AS (
-    SELECT code, dimension, addend1, factor, addend2 FROM vocab WHERE vocab = 'unit'
-), bases AS (
-    SELECT dimension, CASE WHEN count(*) = 1 THEN max(code) END AS base_unit
-    FROM units WHERE factor = 1 AND addend1 = 0 AND addend2 = 0
-    GROUP BY dimension
-), conv AS (
-    SELECT u.*, b.base_unit FROM units u LEFT JOIN bases b ON b.dimension = u.dimension
-)
-SELECT r.lab, r.labsample, r.analyte, r.meas_value.value AS value, r.units,
-       CASE WHEN c.base_unit IS NOT NULL AND r.meas_value.value IS NOT NULL
-            THEN (r.meas_value.value + c.addend1) * c.factor + c.addend2 END AS base_value,
-       CASE WHEN c.base_unit IS NOT NULL AND r.meas_value.value IS NOT NULL THEN c.base_unit END AS base_unit
-FROM labresult r
-LEFT JOIN conv c ON c.code = r.units
-"""
-
-PARSE_LAB_QUALIFIERS_SQL = """
-SELECT lab, labsample, analyte, lab_flags,
-       struct_pack(
-           value := meas_value.value,
-           undetected := coalesce(contains(lab_flags, '<MDL'), false),
-           estimated := coalesce(contains(lab_flags, 'J'), false),
-           rejected := coalesce(regexp_matches(lab_flags, 'R([^D]|D[^L]|D$|$)'), false),
-           greater_than := coalesce(contains(lab_flags, 'E'), false)
-       ) AS meas_value
-FROM labresult
-"""
-
-
 def location_key(name: Column, prefix: str | None = None, upper: bool = False, from_file: bool = False) -> Column:
     """A provider's location key.
 
