@@ -184,8 +184,7 @@ def publish(
     """Export one dataset under ``root`` and return it read back."""
     spec = DATASETS[dataset]
     df = dataset_frame(t, dataset, filtered)
-    spark = df.sparkSession
-    storage.write_version(
+    return storage.materialize(
         df,
         spec.name,
         root=root,
@@ -194,7 +193,6 @@ def publish(
         summary_metadata=True,
         sort_within=spec.sort_within,
     )
-    return storage.read_latest(spark, spec.name, root)
 
 
 def publish_all(

@@ -109,8 +109,9 @@ def read_latest(spark: SparkSession, name: str, root: str | None = None) -> Data
 
 def materialize(df: DataFrame, name: str, *, root: str | None = None, **kwargs) -> DataFrame:
     """Store ``df`` as the new whole version of table ``name`` and return it read back."""
-    write_version(df, name, root=root, **kwargs)
-    return read_latest(df.sparkSession, name, root)
+    path = write_version(df, name, root=root, **kwargs)
+    entry = {"path": path, "format": kwargs.get("fmt", "parquet"), "schema_json": df.schema.json()}
+    return read_version(df.sparkSession, entry)
 
 
 def read_tags(spark: SparkSession, path: str) -> dict[str, str]:
