@@ -216,3 +216,37 @@ def _audit_keys_sql(table: str, keys: Sequence[str]) -> str:
 
 AUDIT_JOIN_SQL = "\nUNION ALL\n".join(_audit_join_sql(link) for link in (*FACT_LINKS, PLACE_LINK))
 AUDIT_KEYS_SQL = "\nUNION ALL\n".join(_audit_keys_sql(table, keys) for table, keys in NATURAL_KEYS.items())
+
+
+LATE_DAYS = 365  # a reading loaded more than a year after its sample was taken counts as late
+
+
+def late_loaded_readings(sampmeas: DataFrame, sample: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """Per study and load year: readings, and readings loaded more than ``late_days`` after
+    their sample date (these change past reports when they arrive).
+
+    Readings whose sample is unknown or undated are counted in ``undated``.
+    """
+    samples = sample.select("study_id", "sample_id", "sample_date")
+    rows = sampmeas.select("study_id", "sample_id", "rev_time").join(samples, ["study_id", "sample_id"], "left")
+    lag = F.datediff(F.col("rev_time").cast("date"), F.col("sample_date").cast("date"))
+    return rows.groupBy("study_id", F.year("rev_time").alias("load_year")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count(F.when(lag > late_days, 1)).alias("n_late"),
+        F.count(F.when(lag.isNull(), 1)).alias("undated"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
+# Expected-result SQL (DuckDB) for ``late_loaded_readings`` with the default threshold.
+LATE_LOADED_READINGS_SQL = f"""
+SELECT m.study_id, CAST(year(m.rev_time) AS INTEGER) AS load_year, count(*) AS n_readings,
+       count(*) FILTER (WHERE date_diff('day', CAST(s.sample_date AS DATE), CAST(m.rev_time AS DATE)) > {LATE_DAYS})
+           AS n_late,
+       count(*) FILTER (WHERE s.sample_date IS NULL) AS undated,
+       max(date_diff('day', CAST(s.sample_date AS DATE), CAST(m.rev_time AS DATE))) AS max_lag_days
+FROM sampmeas m
+LEFT JOIN (SELECT DISTINCT study_id, sample_id, sample_date FROM sample) s
+       ON s.study_id = m.study_id AND s.sample_id = m.sample_id
+GROUP BY ALL
+"""

@@ -371,6 +371,11 @@ def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.audit_keys(open_tables(spark, data_dir))
 
 
+def late_loaded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return Q.late_loaded_readings(t["sampmeas"], t["sample"])
+
+
 def audit_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.audit_required_values(open_tables(spark, data_dir))
 

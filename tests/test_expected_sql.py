@@ -41,6 +41,10 @@ CASES = {
     "audit_required_values": (lambda t: quality.audit_required_values(t), quality.AUDIT_REQUIRED_VALUES_SQL),
     "audit_join": (lambda t: quality.audit_join(t), quality.AUDIT_JOIN_SQL),
     "audit_keys": (lambda t: quality.audit_keys(t), quality.AUDIT_KEYS_SQL),
+    "late_loaded_readings": (
+        lambda t: quality.late_loaded_readings(t["sampmeas"], t["sample"]),
+        quality.LATE_LOADED_READINGS_SQL,
+    ),
 }
 
 
