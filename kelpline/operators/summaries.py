@@ -180,3 +180,32 @@ SELECT samp_measurement,
 FROM (SELECT samp_measurement, meas_value.value AS v FROM sampmeas)
 GROUP BY samp_measurement
 """
+
+
+def location_inventory(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Per location, region and data type: rows, distinct samples and the sampled period.
+
+    Counts come from the stacked views, so a location on a shared region edge is listed once
+    per region, as in the views.
+    """
+    rows = stacked_views_with_place(t)
+    return rows.groupBy("location_id", "area_id", "data_type").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("study_id", "sample_id").alias("n_samples"),
+        F.min("sample_date").alias("first_sample"),
+        F.max("sample_date").alias("last_sample"),
+    )
+
+
+def stacked_views_with_place(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Stacked view rows with their location and region (for per-place inventories)."""
+    cols = ["location_id", "area_id", "study_id", "sample_id", "sample_date"]
+    bottle = V.bottle_view(t).select(F.lit(BOTTLE).alias("data_type"), *cols)
+    species = V.species_view(t).select(F.lit(SPECIES).alias("data_type"), *cols)
+    sensor = V.sensor_readings(t).select(
+        F.when(F.coalesce(F.col("_loc_type_code") == F.lit(V.MOORING), F.lit(False)), F.lit(MOORING))
+        .otherwise(F.lit(CTD))
+        .alias("data_type"),
+        *cols,
+    )
+    return bottle.unionByName(species).unionByName(sensor)

@@ -100,6 +100,10 @@ def study_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.study_list(open_tables(spark, data_dir)["study"])
 
 
+def location_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.location_inventory(open_tables(spark, data_dir))
+
+
 def location_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.location_year_counts(open_tables(spark, data_dir))
 

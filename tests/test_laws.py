@@ -51,3 +51,12 @@ def test_upsert_is_idempotent_and_keeps_latest(tables):
     assert stale.count() == 0
     # No exact repeated rows survive.
     assert once.count() == once.distinct().count()
+
+
+def test_location_inventory_totals_match_views(tables):
+    inv = summaries.location_inventory(tables)
+    per_type = {r["data_type"]: r["n"] for r in inv.groupBy("data_type").agg(F.sum("n_rows").alias("n")).collect()}
+    assert per_type.get(summaries.CTD, 0) == views.ctd_view(tables).count()
+    assert per_type.get(summaries.BOTTLE, 0) == views.bottle_view(tables).count()
+    assert inv.where(F.col("n_samples") > F.col("n_rows")).count() == 0
+    assert inv.where(F.col("first_sample") > F.col("last_sample")).count() == 0
