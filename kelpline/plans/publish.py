@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
 from kelpline.operators import summaries as S
 from kelpline.operators import views as V
@@ -203,7 +204,13 @@ def publish_all(
     for name in names:
         if name not in DATASETS:
             raise ValueError(f"unknown dataset {name!r}")
-    return {name: publish(t, name, root, filtered=filtered) for name in names}
+    # Every dataset joins the same sample context; keep it for the run instead of rebuilding
+    # it per export (spilling to disk when memory is short; lost blocks are recomputed).
+    context = V.sample_context(t).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {name: publish(t, name, root, filtered=filtered) for name in names}
+    finally:
+        context.unpersist()
 
 
 def published_path(spark: SparkSession, dataset: str, root: str) -> str:
