@@ -126,19 +126,25 @@ def quantiles_from_counts(
     counts = counts.where(F.col("_v").isNotNull()).select(*keys, "_v", "_c")
     if sizes is None:
         sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_m"))
-    sizes = sizes.select(*keys, "_m").where(F.col("_m") > 0)
-    sized = join_null_safe(counts, sizes, keys, how="inner")
+    large_keys = sizes.where(F.col("_m") > small_group).select(*keys)
+    # Large groups are rare; the split plan is only added when the (small) size table has one.
+    has_large = large_keys.limit(1).count() > 0
+    ordinary = join_null_safe(counts, large_keys, keys, how="left_anti") if has_large else counts
 
-    # Ordinary groups: running counts over the group's distinct values, at most
-    # ``small_group`` of them, in one window partition.
-    running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    # Ordinary groups: group size and running counts over the group's distinct values (at
+    # most ``small_group`` of them) from one window partition per group.
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     small = _pick(
-        sized.where(F.col("_m") <= small_group).withColumn("_cum", F.sum("_c").over(running)), keys, probs
+        ordinary.withColumn("_m", F.sum("_c").over(group)).withColumn("_cum", F.sum("_c").over(running)),
+        keys,
+        probs,
     )
-    # Large groups are rare; the split plan is only added when the (small) size table has one.
-    if sizes.where(F.col("_m") > small_group).limit(1).count() == 0:
+    if not has_large:
         return small
-    large = _binned_quantiles(sized.where(F.col("_m") > small_group), keys, probs, bins, accuracy)
+    large_sizes = sizes.where(F.col("_m") > small_group).select(*keys, "_m")
+    sized = join_null_safe(counts, large_sizes, keys, how="inner")
+    large = _binned_quantiles(sized, keys, probs, bins, accuracy)
     return small.unionByName(large)
 
 
