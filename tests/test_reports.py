@@ -109,3 +109,31 @@ def test_monthly_median_matches_expected_sql(spark, data_dir):
             assert r["median"] is None
         else:
             assert r["median"] == pytest.approx(_signif3(med), rel=1e-2 / 3)
+
+
+def test_depth_bins_on_made_up_rows(spark):
+    # Made-up scoped rows: bin edges, out-of-range depths and rows without units.
+    rows = [(d, "m") for d in (-1.0, 0.0, 5.0, 349.9, 350.0)] + [(7.0, None), (7.5, "ft")]
+    scoped = spark.createDataFrame(
+        [("CTD_Chlorophyll", "Chlorophyll", "R1", d, u) for d, u in rows],
+        "grouping string, parameter string, area_id string, upper_depth double, depth_units string",
+    )
+    got = sorted(
+        (r["region"], r["bin"], r["n"], r["bin_low"], r["bin_high"], r["units_seen"])
+        for r in reports.depth_histogram(scoped).collect()
+    )
+    assert got == [
+        ("Global", 1, 1, 0.0, 5.0, "ft, m"), ("Global", 2, 2, 5.0, 10.0, "ft, m"), ("Global", 70, 1, 345.0, 350.0, "ft, m"),
+        ("R1", 1, 1, 0.0, 5.0, "ft, m"), ("R1", 2, 2, 5.0, 10.0, "ft, m"), ("R1", 70, 1, 345.0, 350.0, "ft, m"),
+    ]
+
+
+def test_region_totals_zero_for_empty_grouping(spark):
+    area = spark.createDataFrame([("R1", "Region"), ("R2", "Basin")], "area_id string, area_type string")
+    scoped = spark.createDataFrame(
+        [("CTD_Chlorophyll", "R1"), ("CTD_Chlorophyll", None)], "grouping string, area_id string"
+    )
+    got = {(r["region"], r["grouping"]): r["n_measurements"] for r in reports.region_totals(scoped, area).collect()}
+    assert got[("R1", "CTD_Chlorophyll")] == 1 and got[("Global", "CTD_Chlorophyll")] == 2
+    assert got[("R2", "CTD_Chlorophyll")] == 0 and got[("R1", "Mooring_Chlorophyll")] == 0
+    assert len(got) == 3 * 4
