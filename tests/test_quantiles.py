@@ -54,3 +54,31 @@ def test_quantiles_independent_of_partitioning(spark):
     a = sorted(exact_quantiles(df.repartition(1), ["k"], "v", {"m": 0.5}).collect())
     b = sorted(exact_quantiles(df.repartition(13), ["k"], "v", {"m": 0.5}, small_group=10).collect())
     assert a == b
+
+
+def test_approx_result_quantiles_rank_bounds_on_readings(spark, sf001):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from kelpline.operators.summaries import approx_result_quantiles
+    from kelpline.sources.tables import open_tables
+
+    table = pq.read_table(os.path.join(sf001, "sampmeas.parquet"), columns=["samp_measurement", "meas_value"]).to_pylist()
+    values = {}
+    for r in table:
+        v = (r["meas_value"] or {}).get("value")
+        if v is not None:
+            values.setdefault(r["samp_measurement"], []).append(v)
+    got = approx_result_quantiles(open_tables(spark, sf001)["sampmeas"]).collect()
+    for row in got:
+        vals = np.array(values.get(row["samp_measurement"], []))
+        assert row["n"] == len(vals)
+        for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+            if len(vals) == 0:
+                assert row[name] is None
+                continue
+            v = row[name]
+            assert v in set(vals.tolist())
+            assert np.sum(vals <= v) >= (q - 0.01) * len(vals)
+            assert np.sum(vals < v) <= (q + 0.01) * len(vals)
