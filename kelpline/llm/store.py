@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kelpline.session import checkpoint_dir
+from kelpline.session import checkpoint_dir, shuffle_partitions
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -47,3 +47,16 @@ def batches(df: DataFrame, function, schema: str, megabytes: int = 4) -> DataFra
             yield from function(pa.Table.from_batches(held)).to_batches()
 
     return df.mapInArrow(run, schema)
+
+
+def grouped(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` in buckets of ``key`` and return it read back.
+
+    Grouping or joining the result by ``key`` moves only the other side.
+    """
+    spark = df.sparkSession
+    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
+    buckets = shuffle_partitions(spark)
+    (df.repartition(buckets, key).write.option("path", new_folder(spark, name)).option("compression", "uncompressed")
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(table))
+    return spark.table(table)
