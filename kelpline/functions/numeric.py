@@ -12,8 +12,8 @@ def signif(x: Column, digits: int = 3) -> Column:
     Examples for 3 digits: 12345 gives 12300, 1.125 gives 1.12.
     """
     scale = F.lit(digits - 1) - F.floor(F.log10(F.abs(x)))
-    factor = F.pow(F.lit(10.0), scale)
-    return F.when(x == 0, F.lit(0.0)).otherwise(F.bround(x * factor, 0) / factor)
+    up, down = F.pow(F.lit(10.0), scale), F.pow(F.lit(10.0), -scale)  # whole when 1 or more
+    return F.when(x == 0, F.lit(0.0)).when(scale < 0, F.bround(x / down, 0) * down).otherwise(F.bround(x * up, 0) / up)
 
 
 def to_number(text: Column) -> Column:

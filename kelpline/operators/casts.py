@@ -94,12 +94,12 @@ def _split_path(path: Column) -> tuple[Column, Column]:
 
 
 def file_table(cast_line: DataFrame) -> DataFrame:
-    """One row per raw file from a single aggregate over its lines.
+    """One row per raw file, from counts over its lines and from its header lines.
 
     Holds the path parts, line count, the first three lines (the only possible header
     lines) and the survey year, cast type, layout and header and data line counts of the
-    file. Every file-level question is answered from this table, so the lines are grouped
-    by file only once and the aggregate combines map-side even for a very large file.
+    file. Every file-level question is answered from this table. Lines are counted by hash;
+    only the first three lines of each file are read for their cells.
     """
     first = F.col("row_no")
     files = cast_line.groupBy("source_path").agg(
@@ -107,10 +107,13 @@ def file_table(cast_line: DataFrame) -> DataFrame:
         F.count(F.when(first <= 1, 1)).alias("_le1"),
         F.count(F.when(first <= 2, 1)).alias("_le2"),
         F.count(F.when(first <= 3, 1)).alias("_le3"),
+    )
+    heads = cast_line.where(first <= 3).groupBy("source_path").agg(
         F.max(F.when(first == 1, F.col("cells"))).alias("raw_names"),
         F.max(F.when(first == 2, F.col("cells"))).alias("line2"),
         F.max(F.when(first == 3, F.col("cells"))).alias("line3"),
     )
+    files = files.join(heads, "source_path", "left")
     folder, filename = _split_path(F.col("source_path"))
     files = files.withColumn("folder", folder).withColumn("source_filename", filename)
     selected = F.col("folder").endswith("Data") & (

@@ -177,28 +177,6 @@ def apply_column_dictionary(staged: DataFrame, dictionary: DataFrame, keep_unlis
     )
 
 
-def column_dictionary(code_map: DataFrame, vocab: DataFrame, source: str) -> DataFrame:
-    """A provider's column dictionary from its translations.
-
-    A column is loadable when it translates to a sensor parameter that exists in the
-    vocabulary; its category is the measurement class of its translation.
-    """
-    classes = measurement_classes(code_map).where(F.col("source") == F.lit(source))
-    params = code_map.where((F.col("source") == F.lit(source)) & (F.col("vocab") == "sampmeascode")).select(
-        "source_code", "code"
-    )
-    known = vocab.where(F.col("vocab") == "sampmeascode").select(F.col("code"), F.lit(True).alias("_known"))
-    loadable = params.join(known, on="code", how="left").groupBy("source_code").agg(
-        F.max(F.coalesce(F.col("_known"), F.lit(False))).alias("load")
-    )
-    return classes.join(loadable, on="source_code", how="left").select(
-        F.col("source_code").alias("col_name"),
-        F.col("class").alias("category"),
-        F.coalesce(F.col("load"), F.lit(False)).alias("load"),
-        F.lit(None).cast("string").alias("units"),
-    )
-
-
 def correct_identifiers(staged: DataFrame, fixes: DataFrame) -> DataFrame:
     """Apply logged identifier fixes: ``fixes`` has ``column, wrong, right``.
 

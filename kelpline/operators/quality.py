@@ -117,9 +117,12 @@ def audit_keys(t: Mapping[str, DataFrame], keys_by_table: Mapping[str, Sequence[
     out = None
     for table, keys in keys_by_table.items():
         df = t[table]
-        # Distinct full rows first, so a hot key is combined map-side before counting.
+        # Only rows whose key repeats are compared whole; equal ones are combined before the
+        # exchange, so a hot key stays small.
+        repeated = df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).count().where("count > 1").drop("count")
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
         full = F.struct(*[F.col(c) for c in df.columns])
-        per_row = df.groupBy(*keys, full.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+        per_row = df.join(repeated, same, "left_semi").groupBy(*keys, full.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
         per_key = per_row.groupBy(*keys).agg(
             F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
         ).where(F.col("n_rows") > 1)

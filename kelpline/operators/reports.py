@@ -104,6 +104,13 @@ def region_totals(scoped: DataFrame, area: DataFrame, groupings: Sequence[Groupi
     return out.select("region", "grouping", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_measurements"))
 
 
+def region_totals_wide(scoped: DataFrame, area: DataFrame, groupings: Sequence[Grouping] = GROUPINGS) -> DataFrame:
+    """``region_totals`` for display: a column per grouping, thousands set off by commas."""
+    names = _grouping_names(groupings)
+    wide = region_totals(scoped, area, groupings).groupBy("region").pivot("grouping", names).agg(F.first("n_measurements"))
+    return wide.select("region", *[F.format_number(F.col(n), 0).alias(n.lower()) for n in names])
+
+
 def provider_year_counts(scoped: DataFrame) -> DataFrame:
     """Rows per page, grouping, provider and sampling year; ordered by year then provider."""
     rows = on_pages(scoped)

@@ -33,7 +33,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 STACK_COLUMNS = [
     "provider", "data_type", "parameter", "study_id", "sample_id", "sample_date", "coll_scheme",
-    "result", "units",
+    "result", "units", "area_id",
 ]
 
 

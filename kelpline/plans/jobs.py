@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.operators import casts as C
+from kelpline.operators import coverage as CV
 from kelpline.operators import documents as D
 from kelpline.operators import harmonize as H
 from kelpline.operators import merge as MG
+from kelpline.operators import profiles as PF
 from kelpline.operators import quality as Q
 from kelpline.operators import regions as R
 from kelpline.operators import reports as RP
@@ -24,7 +26,7 @@ from kelpline.plans import publish as P
 from kelpline.plans import storage
 from kelpline.session import output_dir
 from kelpline.sources import published as PB
-from kelpline.sources.tables import open_tables
+from kelpline.sources.tables import open_tables, table_path
 from kelpline.streaming.cast_stream import run_cast_stream
 from kelpline.streaming.monthly_readings import run_monthly_readings
 
@@ -129,6 +131,32 @@ def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.region_totals(RP.scoped_rows(t), t["area"])
 
 
+def region_totals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return RP.region_totals_wide(RP.scoped_rows(t), t["area"])
+
+
+def sampling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CV.sampling_gaps(S.stacked_views(open_tables(spark, data_dir)))
+
+
+def community_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CV.community_metrics(open_tables(spark, data_dir)["spabund"])
+
+
+def flatten_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of the decoded profile files with their profile, station and attributes."""
+    files = open_tables(spark, data_dir)["profile_file"]
+    profiles = files.select("filename", F.posexplode("profiles").alias("profile_index", "p"))
+    stations = files.select("filename", F.posexplode("stations").alias("station_number", "s"))
+    return PF.flatten_profiles(
+        files.select("filename", F.inline("observations")),
+        profiles.select("filename", "profile_index", "p.*"),
+        stations.select("filename", "station_number", "s.*"),
+        files.select("filename", F.inline("attributes")),
+    )
+
+
 def provider_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.provider_year_counts(RP.scoped_rows(open_tables(spark, data_dir)))
 
@@ -248,12 +276,12 @@ def translate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_cast_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_cast_stream(spark, data_dir, file_pattern="cast_line.parquet")
+    return run_cast_stream(spark, table_path(data_dir, "cast_line"))
 
 
 def stream_monthly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
-    return run_monthly_readings(spark, data_dir, t["sample"], file_pattern="sampmeas.parquet")
+    return run_monthly_readings(spark, table_path(data_dir, "sampmeas"), t["sample"])
 
 
 def classify_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,10 +294,11 @@ def classify_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_column_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged cast values kept by the provider's column dictionary (from its translations)."""
+    """Staged cast values kept by the provider's column dictionary, with missing units filled in."""
     t = open_tables(spark, data_dir)
     staged = C.stage_cast_files(t["cast_line"])
-    dictionary = H.column_dictionary(t["code_map"], t["vocab"], source="nso")
+    listed = t["provider_rule"].where("rule = 'column' and source = 'nso'")
+    dictionary = listed.select(F.col("name").alias("col_name"), "category", "load", "units")
     return H.apply_column_dictionary(staged, dictionary)
 
 
@@ -297,9 +326,10 @@ def provider_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_cast_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw cast lines to loaded sensor readings: stage, drop missing values and housekeeping
-    channels, translate codes, classify, key and store the field readings.
+    channels, translate codes, classify, key and store field, lab and species readings.
 
-    Cast files do not name a study, method or replicate: the study is the cruise code that
+    Readings without a sample id or without one parameter code are stored apart, in
+    ``unloaded_cast_readings``, with the reason. Cast files do not name a study, method or replicate: the study is the cruise code that
     leads the file name, the method 'CTD' and the replicate '1'.
     """
     t = open_tables(spark, data_dir)
@@ -313,7 +343,11 @@ def load_cast_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = H.translate_codes(staged, t["code_map"], source="nso")
     staged = staged.join(codes, ["source_path", "row_no", "col_pos"], "inner")
     staged = H.classify_measurements(staged, H.measurement_classes(t["code_map"]), source="nso")
-    readings = staged.where((F.col("measurement_class") == "field") & F.col("sample_id").isNotNull()).select(
+    reason = F.when(F.col("sample_id").isNull(), "no sample id").when(F.col("parameter_code").isNull(), "no single parameter code")
+    staged = staged.withColumn("reason", reason)
+    apart = staged.where("reason is not null").select("source_path", "row_no", "col_pos", "measurement_class", "reason")
+    storage.write_version(apart, "unloaded_cast_readings")
+    readings = staged.where("reason is null").select(
         F.regexp_extract("source_filename", r"^([^_]*)", 1).alias("study_id"),
         "sample_id",
         F.col("parameter_code").alias("samp_measurement"),
@@ -329,6 +363,7 @@ def load_cast_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("unit_code").alias("units"),
         F.col("ctd_status").alias("validator_flags"),
         F.col("cast_type").alias("comments"),
+        "measurement_class",
     )
     return storage.materialize(readings, "loaded_cast_readings")
 
@@ -437,10 +472,10 @@ def describe_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short summary written as CSV with a header and read back as text."""
     df = S.summary(open_tables(spark, data_dir))
-    storage.write_version(df.coalesce(1), "summary_csv", fmt="csv")
+    storage.write_version(df, "summary_csv", fmt="csv")
     entry = storage.latest_version(spark, "summary_csv")
     return (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        spark.read.options(**storage.CSV_OPTIONS).option("multiLine", True)
         .schema("provider string, data_type string, years_sampled string, parameter string, n_measurements string")
         .csv(entry["path"])
     )

@@ -21,6 +21,12 @@ from kelpline.session import output_dir, run_id
 MANIFEST = "_versions"
 MAX_RECORDS_PER_FILE = 5_000_000  # keeps data files at a few hundred megabytes
 TAGS = "_tags"
+# Text reads back as written: white space at its ends stays, and empty text is not null,
+# which is written as \\N.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 
 
 def table_root(spark: SparkSession, name: str, root: str | None = None) -> str:
@@ -59,7 +65,10 @@ def write_version(
         out = out.hint("rebalance", *partition_by)
     if sort_within:
         # Files sorted in the dataset's order (within each writer task; no global sort).
-        out = out.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in sort_within])
+        out = out.sortWithinPartitions(
+            *[F.col(c).asc() for c in partition_by],  # as the writer asks; else it sorts again
+            *[F.col(c).asc_nulls_last() for c in sort_within],
+        )
     writer = out.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -69,7 +78,7 @@ def write_version(
             writer = writer.option("parquet.summary.metadata.level", "ALL")
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).option("escape", '"').option("nullValue", "").csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
     manifest = spark.createDataFrame(
@@ -93,7 +102,7 @@ def read_version(spark: SparkSession, entry: Mapping) -> DataFrame:
     schema = StructType.fromJson(json.loads(entry["schema_json"]))
     fmt = entry["format"]
     if fmt == "csv":
-        return spark.read.option("header", True).option("escape", '"').csv(entry["path"])
+        return spark.read.options(**CSV_OPTIONS).option("multiLine", True).csv(entry["path"])
     # The stored schema makes an empty version readable and keeps partition column types.
     reader = spark.read.schema(schema)
     if fmt == "parquet":

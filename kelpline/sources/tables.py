@@ -26,6 +26,10 @@ DOMAIN_TABLES = (
     "spabund",
     "sampdoc",
     "cast_line",
+    "provider_reading",
+    "provider_rule",
+    "profile_file",
+    "cast_workbook",
 )
 
 

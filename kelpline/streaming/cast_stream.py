@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.operators import casts as C
-from kelpline.session import checkpoint_dir, configure, output_dir, stream_name
+from kelpline.session import configure, output_dir, stream_name
 
 LINE_SCHEMA = "source_path string, row_no int, cells array<string>"
 LANDED_SCHEMA = LINE_SCHEMA + ", bucket int"
@@ -33,8 +34,10 @@ MANIFEST_SCHEMA = "batch_id long, landed string, staged string"  # attempt ids o
 def _manifest(spark: SparkSession, base: str) -> DataFrame | None:
     try:
         return spark.read.schema(MANIFEST_SCHEMA).json(f"{base}/_batches")
-    except Exception:  # no batch committed yet
-        return None
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no batch committed yet
 
 
 def _committed(spark: SparkSession, base: str, column: str, before: int | None = None) -> DataFrame | None:
@@ -44,13 +47,12 @@ def _committed(spark: SparkSession, base: str, column: str, before: int | None =
         return None
     if before is not None:
         manifest = manifest.where(F.col("batch_id") < before)
-    # One attempt id per committed batch: a small list, used to prune partitions.
-    attempts = [r[0] for r in manifest.select(column).distinct().collect()]
-    if not attempts:
+    attempts = manifest.select(F.col(column).alias("attempt")).distinct()
+    if attempts.isEmpty():
         return None
     schema = (LANDED_SCHEMA if column == "landed" else C.staged_schema()) + ", attempt string"
     table = spark.read.schema(schema).parquet(f"{base}/{column}")
-    return table.where(F.col("attempt").isin(attempts)).drop("attempt")
+    return table.join(attempts, "attempt", "left_semi").drop("attempt")
 
 
 def _bucket(path: F.Column) -> F.Column:
@@ -98,11 +100,12 @@ def run_cast_stream(
     file_pattern: str = "*.parquet",
     root: str | None = None,
     checkpoint: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Stage every line file available now; return all staged rows committed so far.
 
-    Lines are the Parquet files in ``lines_dir`` whose names match ``file_pattern``.
+    Lines are the Parquet files in ``lines_dir`` whose names match ``file_pattern``. By default
+    the stream's checkpoint lies beside the table it fills, so that a new application resumes.
     """
     configure(spark)
     table = stream_name(table, lines_dir, file_pattern)
@@ -135,7 +138,7 @@ def run_cast_stream(
             "append"
         ).json(f"{base}/_batches")
 
-    location = checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/streams/{table}"
+    location = checkpoint or f"{base}/_checkpoint"
     query = (
         stream.writeStream.option("checkpointLocation", location)
         .foreachBatch(process)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.plans import storage
-from kelpline.session import checkpoint_dir, configure, stream_name
+from kelpline.session import configure, stream_name
 
 
 def monthly_counts_stream(readings: DataFrame, sample: DataFrame) -> DataFrame:
@@ -37,14 +37,14 @@ def run_monthly_readings(
     table: str = "monthly_readings",
     root: str | None = None,
     checkpoint: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Process every reading file available now, then return the current counts table.
 
     Readings are the Parquet files in ``readings_dir`` whose names match ``file_pattern``.
 
     The same ``checkpoint`` folder must be given on every run of one job; by default it is
-    derived from the session's shared checkpoint folder and the table name.
+    beside the counts table, so that a new application resumes.
     """
     configure(spark)
     table = stream_name(table, readings_dir, file_pattern)
@@ -56,7 +56,7 @@ def run_monthly_readings(
         .parquet(readings_dir)
     )
     counts = monthly_counts_stream(stream, sample)
-    location = checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/streams/{table}"
+    location = checkpoint or f"{storage.table_root(spark, table, root)}/_checkpoint"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         storage.write_version(batch, table, root=root)
