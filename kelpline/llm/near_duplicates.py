@@ -1,7 +1,7 @@
 """Near-duplicate documents by HyperMinHash signatures, confirmed on full shingle sets.
 
 A signature has 256 buckets. Each keeps the least shingle hash that falls into it as 16 bits:
-the number of leading zeros and the ten bits after the first one. Bands of six buckets bring
+the number of leading zeros and the ten bits after the first one. Bands of eight buckets bring
 candidates together. Documents with equal sets are one candidate, whatever their number.
 
 In a group of candidates not all pairs are looked at. First every member is checked against the
@@ -24,11 +24,11 @@ from kelpline.llm.texts import Words, distinct_by_text, mix
 from kelpline.sources.tables import read_table
 
 BUCKETS = 256
-BAND = 6
+BAND = 8
 MANTISSA = 10
 # Chance that different least hashes give one register: the same zeros and the same mantissa.
 COLLISION = 2.0**-MANTISSA / 3
-MARGIN = 0.08  # over three standard deviations of an estimate near the threshold
+MARGIN = 0.065  # over three standard deviations of an estimate near the threshold
 PART = 256  # members compared with each other at once
 
 _SETS = "doc_id long, block long, place int, n_shingles long, h1 long, h2 long, registers binary"
@@ -51,12 +51,10 @@ def registers(codes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
 
 
 def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Jaccard similarity of all pairs of signatures of two lists, corrected for collisions."""
-    out = np.empty((len(a), len(b)))
-    for i, one in enumerate(a):
-        used = ((one > 0) | (b > 0)).sum(1)
-        out[i] = ((one == b) & (b > 0)).sum(1) / np.maximum(used, 1)
-    return (out - COLLISION) / (1 - COLLISION)
+    """Jaccard similarity of each row's two signatures, corrected for collisions."""
+    used = ((a | b) > 0).sum(1)
+    equal = ((a == b) & (b > 0)).sum(1) / np.maximum(used, 1)
+    return (equal - COLLISION) / (1 - COLLISION)
 
 
 def _bands(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -154,21 +152,33 @@ def _remaining_pairs(groups: DataFrame, labels: DataFrame, centres: DataFrame, s
     inner = members.select("key", every("out").alias("i"), own("size").alias("j"), "id", "component", "registers", F.lit(False).alias("outer"))
 
     def compare(table: pa.Table) -> pa.Table:
-        key = np.int64(table["key"][0].as_py()).view(np.uint64)
+        table = table.sort_by([("key", "ascending"), ("i", "ascending"), ("j", "ascending"), ("outer", "descending")])
+        key, i, j, ids, label, outer = (table[c].to_numpy() for c in ("key", "i", "j", "id", "component", "outer"))
         values = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, BUCKETS)
-        ids, label, side = (table[c].to_numpy() for c in ("id", "component", "outer"))
-        a, b = np.flatnonzero(side), np.flatnonzero(~side)
-        near = (estimate(values[a], values[b]) >= percent / 100 - MARGIN) & (label[a][:, None] != label[b][None])
-        x, y = np.nonzero(near)
-        x, y = a[x], b[y]
-        if len(x):  # a pair with several bands in common counts in the first of them
-            hashes, filled = _band_hashes(values)
-            same = (hashes[x] == hashes[y]) & filled[x] & filled[y]
-            mine = hashes[x, same.argmax(1)] == key
-            x, y = x[mine], y[mine]
+        hashes, filled = _band_hashes(values)
+        begin = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
+        end = np.append(begin[1:], len(key))
+        middle = begin + np.add.reduceat(outer.astype(np.int64), begin)  # the outer members come first
+        found = []
+        for a, m, z in zip(begin.tolist(), middle.tolist(), end.tolist()):
+            if a == m or m == z:
+                continue
+            x, y = np.nonzero(label[a:m, None] != label[None, m:z])
+            found.append((x + a, y + m))
+        if not found:
+            return pa.table({"a": ids[:0], "b": ids[:0]})
+        x, y = (np.concatenate(side) for side in zip(*found))
+        near = np.concatenate([estimate(values[x[k : k + 20_000]], values[y[k : k + 20_000]]) for k in range(0, len(x), 20_000)]) >= percent / 100 - MARGIN if len(x) else np.zeros(0, bool)
+        x, y = x[near], y[near]
+        # A pair with several bands in common counts in the first of them.
+        same = (hashes[x] == hashes[y]) & filled[x] & filled[y]
+        first = hashes[x, same.argmax(1)].view(np.int64) == key[x]
+        x, y = x[first], y[first]
         return pa.table({"a": np.minimum(ids[x], ids[y]), "b": np.maximum(ids[x], ids[y])})
 
-    return outer.unionByName(inner).groupBy("key", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    bins = max(1, groups.count() // 5_000)  # about as many rows each; parts stay whole
+    rows = outer.unionByName(inner).withColumn("bin", F.pmod(F.xxhash64("key", "i", "j"), F.lit(bins)))
+    return rows.groupBy("bin").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
