@@ -475,7 +475,7 @@ def export_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.write_version(df, "summary_csv", fmt="csv")
     entry = storage.latest_version(spark, "summary_csv")
     return (
-        spark.read.options(**storage.CSV_OPTIONS).option("multiLine", True)
+        spark.read.options(**storage.CSV_READ_OPTIONS)
         .schema("provider string, data_type string, years_sampled string, parameter string, n_measurements string")
         .csv(entry["path"])
     )

@@ -21,12 +21,14 @@ from kelpline.session import output_dir, run_id
 MANIFEST = "_versions"
 MAX_RECORDS_PER_FILE = 5_000_000  # keeps data files at a few hundred megabytes
 TAGS = "_tags"
-# Text reads back as written: white space at its ends stays, and empty text is not null,
-# which is written as \\N.
+# Text reads back as written: white space at its ends stays, and empty text differs from null,
+# which is an empty field.
 CSV_OPTIONS = {
-    "header": True, "escape": '"', "nullValue": "\\N",
+    "header": True, "escape": '"',
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 }
+# Empty fields are read as this mark, which stands for null; quoted empty text isn't.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": True, "nullValue": "\0"}
 
 
 def table_root(spark: SparkSession, name: str, root: str | None = None) -> str:
@@ -78,7 +80,7 @@ def write_version(
             writer = writer.option("parquet.summary.metadata.level", "ALL")
         writer.parquet(path)
     elif fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        writer.options(**CSV_OPTIONS).option("nullValue", "").csv(path)
     else:
         writer.format(fmt).save(path)
     manifest = spark.createDataFrame(
@@ -102,7 +104,7 @@ def read_version(spark: SparkSession, entry: Mapping) -> DataFrame:
     schema = StructType.fromJson(json.loads(entry["schema_json"]))
     fmt = entry["format"]
     if fmt == "csv":
-        return spark.read.options(**CSV_OPTIONS).option("multiLine", True).csv(entry["path"])
+        return spark.read.options(**CSV_READ_OPTIONS).csv(entry["path"])
     # The stored schema makes an empty version readable and keeps partition column types.
     reader = spark.read.schema(schema)
     if fmt == "parquet":
