@@ -25,7 +25,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def batches(df: DataFrame, function, schema: str, megabytes: int = 4) -> DataFrame:
+def batches(df: DataFrame, function, schema: str, megabytes: int = 2) -> DataFrame:
     """``df.mapInArrow`` with batches of about ``megabytes`` MB, however long single rows are."""
     import pyarrow as pa
 
