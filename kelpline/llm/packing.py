@@ -20,7 +20,7 @@ from kelpline.llm.store import batches, stored
 from kelpline.llm.tokens import encoder, tokenizer_file
 from kelpline.sources.tables import read_table
 
-PIECES_PER_TASK = 100_000
+PIECES_PER_TASK = 20_000
 
 
 class OpenSequences:
