@@ -323,7 +323,8 @@ def drop_missing_values(staged: DataFrame, rules: DataFrame | None = None) -> Da
 
     ``rules`` adds provider or parameter sentinels: rows ``(pattern, sentinel)`` drop a
     value equal to ``sentinel`` when its column name matches the regular expression
-    ``pattern``. The rule table is small and joined by broadcast.
+    ``pattern``. Patterns are matched against the distinct column names, so that values
+    meet the sentinels by an equi-join.
     """
     v = F.col("result_value")
     num = to_number(v)
@@ -337,12 +338,9 @@ def drop_missing_values(staged: DataFrame, rules: DataFrame | None = None) -> Da
     if rules is None:
         return kept
     extra = rules.select(F.col("pattern").alias("_pattern"), F.col("sentinel").cast("double").alias("_sentinel"))
-    hit = F.regexp_like(F.col("col_name"), F.col("_pattern")) & (to_number(v) == F.col("_sentinel"))
-    dropped = kept.join(F.broadcast(extra), on=hit, how="left_semi")
-    return kept.join(dropped.select(*STAGED_KEY), on=STAGED_KEY, how="left_anti")
-
-
-STAGED_KEY = ["source_path", "row_no", "col_pos"]
+    names = staged.select(F.col("col_name").alias("_name")).distinct()
+    sentinels = names.join(extra, on=F.regexp_like("_name", "_pattern")).select("_name", "_sentinel")
+    return kept.join(sentinels, on=(F.col("col_name") == F.col("_name")) & (num == F.col("_sentinel")), how="left_anti")
 
 
 def exclude_categories(staged: DataFrame, dictionary: DataFrame, categories: Sequence[str]) -> DataFrame:

@@ -201,6 +201,7 @@ KEY_TEMPLATES = {
     "dfo": (["cruise", "station", "sample_no", "cast", "time"], "yyyyMMddHHmm"),
     "king_county_ctd": (["station", "time", "depth", "updown"], "yyyyMMddHHmmss"),
     "king_county_mooring": (["station", "time"], "yyyyMMddHHmmss"),
+    "king_county_bottle": (["station", "time", "depth_opt", "'Up'"], "yyyyMMddHHmmss"),
     "king_county_species": (["station", "time"], "yyyyMMdd"),
     "orca": (["station", "depth1", "time"], "yyyyMMddHHmmss"),
     "padilla_bay": (["station", "depth_opt", "time"], "yyyyMMddHHmm"),
@@ -246,8 +247,8 @@ def location_key(name: Column, prefix: str | None = None, upper: bool = False, f
 
     ``from_file`` takes the part of a file name before the first '_' (a station name that
     leads the file name); otherwise the name is used, optionally upper-cased, and joined to
-    ``prefix`` with '_'. Examples: 'MARINA_10.22.21 to 3.12.24_for PB.csv' from a file gives
-    'MARINA'; 'pdbpfmet' with prefix 'PadillaBay' and upper case gives 'PadillaBay_PDBPFMET'.
+    ``prefix`` with '_'. Examples: 'PIER7_spring to autumn.csv' from a file gives
+    'PIER7'; 'pdbpfmet' with prefix 'PadillaBay' and upper case gives 'PadillaBay_PDBPFMET'.
     """
     key = F.substring_index(name, "_", 1) if from_file else name
     if upper:

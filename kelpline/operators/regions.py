@@ -4,7 +4,7 @@ Region assignment runs on the location table, never on fact rows. Regions are fe
 area table is a fixed list of shapes), so each region's bounding box is cut into a bounded
 number of grid cells; a location meets only the regions of its own cell through an
 equi-join, and the exact even-odd and on-edge tests run as native expressions. There is
-no nested-loop join and no shuffle of locations.
+no nested-loop join, and the planner broadcasts cells and shapes only while they are small.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from kelpline.functions.text import slug
 
 REGION_TYPE = "Region"  # area_type of the shapes stations are assigned to (exact text)
 CELLS_PER_SIDE = 16  # grid cells across the largest region; bounds cells per region to 17 x 17
-MAX_REGIONS = 50_000  # above this the region grid is not broadcast
 
 
 def region_shapes(area: DataFrame) -> DataFrame:
@@ -27,34 +26,26 @@ def region_shapes(area: DataFrame) -> DataFrame:
     )
 
 
-def _grid_size(regions: DataFrame) -> tuple[float, int]:
-    """Cell size from the largest region extent, and the number of regions (one small action)."""
+def _grid_size(regions: DataFrame) -> float:
+    """Cell size from the largest region extent (one small action)."""
     b = regions.select(spatial.shape_bounds(F.col("area_geom")).alias("b"))
-    row = b.agg(
-        F.max(F.greatest(F.col("b.max_x") - F.col("b.min_x"), F.col("b.max_y") - F.col("b.min_y"))).alias("extent"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    extent = row["extent"] if row is not None else None
-    n = row["n"] if row is not None else 0
+    extent = b.agg(
+        F.max(F.greatest(F.col("b.max_x") - F.col("b.min_x"), F.col("b.max_y") - F.col("b.min_y")))
+    ).first()[0]
     if extent is None or not extent > 0:
         extent = 1.0
-    return float(extent) / CELLS_PER_SIDE, int(n)
+    return float(extent) / CELLS_PER_SIDE
 
 
 def region_grid(regions: DataFrame, cell: float) -> DataFrame:
-    """One row per grid cell touched by a region's bounding box, with its candidate regions."""
+    """Ids of the regions whose bounding box touches a grid cell, one row per cell and id."""
     b = spatial.shape_bounds(F.col("area_geom"))
-    cells = regions.select("area_id", "area_desc", "area_geom", b.alias("b")).where(F.col("b.min_x").isNotNull())
-    cells = cells.select(
+    cells = regions.select("area_id", b.alias("b")).where(F.col("b.min_x").isNotNull())
+    return cells.select(
         "area_id",
-        "area_desc",
-        "area_geom",
         F.explode(F.sequence(F.floor(F.col("b.min_x") / cell), F.floor(F.col("b.max_x") / cell))).alias("_cx"),
         F.sequence(F.floor(F.col("b.min_y") / cell), F.floor(F.col("b.max_y") / cell)).alias("_cys"),
-    ).select("area_id", "area_desc", "area_geom", "_cx", F.explode("_cys").alias("_cy"))
-    return cells.groupBy("_cx", "_cy").agg(
-        F.array_sort(F.collect_list(F.struct("area_id", "area_desc", "area_geom"))).alias("_cands")
-    )
+    ).select("area_id", "_cx", F.explode("_cys").alias("_cy")).distinct()
 
 
 def locate(location: DataFrame, area: DataFrame) -> DataFrame:
@@ -63,20 +54,15 @@ def locate(location: DataFrame, area: DataFrame) -> DataFrame:
     Adds ``area_id`` and ``area_desc``; a location with no geometry or no matching region
     keeps one row with both null. Points are compared as stored, whatever their SRID.
     """
-    regions = region_shapes(area)
-    cell, n_regions = _grid_size(regions)
-    grid = region_grid(regions, cell)
-    if n_regions <= MAX_REGIONS:
-        # Bounded: at most (CELLS_PER_SIDE + 1)^2 cells per region, regions counted above.
-        grid = F.broadcast(grid)
+    regions = region_shapes(area).where(F.col("area_id").isNotNull())
+    cell = _grid_size(regions)
     loc = location.withColumn("_px", F.col("loc_geom.x")).withColumn("_py", F.col("loc_geom.y"))
-    loc = loc.withColumn("_cx", F.floor(F.col("_px") / cell)).withColumn("_cy", F.floor(F.col("_py") / cell))
-    joined = loc.join(grid, on=["_cx", "_cy"], how="left")
-    inside = spatial.point_in_shape_sql("r.area_geom", "_px", "_py")
-    matched = joined.withColumn("_hits", F.expr(f"filter(_cands, r -> {inside})"))
-    out = matched.withColumn("_hit", F.explode_outer("_hits"))
-    out = out.withColumn("area_id", F.col("_hit.area_id")).withColumn("area_desc", F.col("_hit.area_desc"))
-    return out.drop("_px", "_py", "_cx", "_cy", "_cands", "_hits", "_hit")
+    points = loc.select("_px", "_py").where("_px is not null and _py is not null").distinct()
+    points = points.withColumn("_cx", F.floor(F.col("_px") / cell)).withColumn("_cy", F.floor(F.col("_py") / cell))
+    # Cells carry ids alone; each shape is held once and joined by its id.
+    near = points.join(region_grid(regions, cell), on=["_cx", "_cy"]).join(regions, on="area_id")
+    inside = near.where(F.expr(spatial.point_in_shape_sql("area_geom", "_px", "_py")))
+    return loc.join(inside.select("_px", "_py", "area_id", "area_desc"), on=["_px", "_py"], how="left").drop("_px", "_py")
 
 
 def assign_regions(location: DataFrame, area: DataFrame) -> DataFrame:

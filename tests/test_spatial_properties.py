@@ -67,3 +67,21 @@ def test_assignment_matches_winding_numbers(spark, shapes, pts):
     for j, (x, y) in enumerate(coords):
         want = {f"R{i}" for i, ring in enumerate(rings) if on_ring(x, y, ring) or winding(x, y, ring) != 0}
         assert got[f"L{j}"] == (want or {None}), (x, y)
+
+
+def test_region_with_many_vertices_is_held_once(spark):
+    # A made-up circle of 20,000 vertices: cells name it, its shape stays in one row.
+    ring = [{"x": 10 * math.cos(2 * math.pi * i / 20_000), "y": 10 * math.sin(2 * math.pi * i / 20_000)} for i in range(20_000)]
+    area = spark.createDataFrame(
+        [("R", "Region", "circle", [[ring + ring[:1]]])],
+        "area_id string, area_type string, description string, "
+        "area_geom array<array<array<struct<x:double,y:double>>>>",
+    )
+    coords = [(0.0, 0.0), (9.9, 0.0), (9.0, 9.0), (0.0, 0.0)]
+    location = spark.createDataFrame(
+        [(f"L{j}", {"x": x, "y": y, "srid": 4326}) for j, (x, y) in enumerate(coords)] + [("L4", None)],
+        "location_id string, loc_geom struct<x:double,y:double,srid:int>",
+    )
+    got = sorted((r["location_id"], r["area_id"]) for r in regions.assign_regions(location, area).collect())
+    assert got == [("L0", "R"), ("L1", "R"), ("L2", None), ("L3", "R"), ("L4", None)]
+    assert regions.region_grid(regions.region_shapes(area), 1.0).columns == ["area_id", "_cx", "_cy"]
