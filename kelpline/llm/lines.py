@@ -33,7 +33,8 @@ def shared_lines(documents: DataFrame, least_documents: int = 10) -> DataFrame:
     # A key counts once a document: at its first line there.
     first = hashed.groupBy("h1", "h2", "row").agg(F.min("position").alias("position"))
     ordered = first.repartitionByRange("h1", "h2", "row", "position").sortWithinPartitions("h1", "h2", "row", "position")
-    common = ordered.groupBy("h1", "h2").count().where(F.col("count") >= least_documents).select("h1", "h2")
+    # Stored, so that the join below meets plain rows on both sides and can split a hot key.
+    common = stored(ordered.groupBy("h1", "h2").count().where(F.col("count") >= least_documents).select("h1", "h2"), "common-lines")
     word = F.floor(F.col("position") / _BITS).cast("int")
     return hashed.join(common, ["h1", "h2"]).groupBy("row", word.alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, position % {_BITS})")).alias("bits"))
