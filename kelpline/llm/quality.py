@@ -1,50 +1,37 @@
 """Quality rules for documents: repetition and length limits, and a perplexity band.
 
-The language model is a modified Kneser-Ney trigram model over character classes, one per
-language, counted over all texts. Characters fold into 64 classes, so a trigram is an 18-bit
-code: a model is an array sorted by code with at most 2**18 entries, however large the corpus.
-Texts whose perplexity lies outside their language's band are rejected: above it they are not
-prose of that language, below it they repeat themselves.
+The language model is a modified Kneser-Ney model of word pairs, counted over all texts. Texts
+are scored by the distribution that it backs off to: a word is as likely as the number of
+different words that it follows. Copies of a text add no such pairs, so they don't make it look
+more predictable, as plain counts would. Texts whose perplexity lies outside their language's
+band are rejected: above it they are not prose of that language, below it they repeat themselves.
+
+The model grows with the corpus and is never in one place. It is kept as arrays sorted by word
+hash, one per range of hashes; each block of texts gets the entries of its own words.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpline.llm.store import batches, stored
-from kelpline.llm.texts import Words, byte_prefix
+from kelpline.llm.repeats import Answers, Block, ask, blocks, from_planes, no_answers, planes, ranges, visit
+from kelpline.llm.store import stored
+from kelpline.llm.texts import Words, byte_prefix, mix
 from kelpline.sources.tables import read_table
 
-CLASS_BITS = 6
-_CLASSES = 1 << CLASS_BITS
-_SIZE = _CLASSES**3
-START = 0  # class of the places before a text
-
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 
-
-_LINE_END = 29
-
-
-def _class_table() -> np.ndarray:
-    """Class of each UTF-16 unit: white space, digits, letters without case, line ends, marks, others."""
-    unit = np.arange(65536)
-    table = 41 + unit % 23
-    table[:128] = 30 + unit[:128] % 11
-    table[[9, 11, 12, 13, 32]] = 1
-    table[10] = _LINE_END
-    table[48:58] = 2
-    table[97:123] = table[65:91] = np.arange(3, 29)
-    return table.astype(np.int32)
-
-
-_CLASS = _class_table()
+# Leading bits of hashes that tell words and pairs apart; chance collisions hardly move a count.
+_WORD = ~np.uint64((1 << 16) - 1)
+_PAIR = ~np.uint64((1 << 24) - 1)
+_FOLLOWS = "bucket int, block long, keys binary, follows binary"
+_TALLY = ("n1", "n2", "n3", "n4", "words", "pairs")
+_COUNTS = "block long, bucket int, follows binary, " + ", ".join(f"{c} long" for c in _TALLY)
 
 
 def language(column: Column) -> Column:
@@ -52,65 +39,52 @@ def language(column: Column) -> Column:
     return F.when(column.rlike("^[a-z]{2}$"), column).otherwise(F.lit(""))
 
 
-def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Trigram code at each character of the texts in a row, and the offsets between texts."""
-    coded = [x.encode("utf-16-le", "surrogatepass") for x in texts]
-    size = np.fromiter(map(len, coded), np.int64, len(coded)) // 2
-    stop = np.cumsum(size)
-    kind = _CLASS[np.frombuffer(b"".join(coded), np.uint16)]
-    before, two = np.empty_like(kind), np.empty_like(kind)
-    before[1:], two[2:] = kind[:-1], kind[:-2]
-    first = (stop - size)[size > 0]
-    before[first] = two[first] = START
-    second = (stop - size)[size > 1] + 1
-    two[second] = START
-    return (two * _CLASSES + before) * _CLASSES + kind, np.append(0, stop)
-
-
-def count_trigrams(documents: DataFrame) -> DataFrame:
-    """``lang, code, n``: trigrams of all texts, added up within tasks before any exchange."""
-    def run(parts):
-        held: dict[str, np.ndarray] = {}
-        for part in parts:
-            for lang in pc.unique(part.column("lang")).to_pylist():
-                own = part.filter(pc.equal(part.column("lang"), lang)).column("text")
-                for at in range(0, len(own), 500):
-                    codes, _ = _trigrams(own[at : at + 500].to_pylist())
-                    held.setdefault(lang, np.zeros(_SIZE, np.int64))
-                    held[lang] += np.bincount(codes, minlength=_SIZE)
-        for lang, n in held.items():
-            code = np.flatnonzero(n)
-            yield pa.record_batch({"lang": pa.array([lang] * len(code), pa.string()), "code": pa.array(code, pa.int32()), "n": n[code]})
-
-    return documents.mapInArrow(run, "lang string, code int, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-
-
-def _smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Interpolate counts (contexts by next class) with the shorter contexts' probabilities."""
-    n1, n2, n3, n4 = ((counts == k).sum() for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2) if n1 else 0.5
-    steps = [a - (a + 1) * y * more / less if less else a / 2 for a, more, less in ((1, n2, n1), (2, n3, n2), (3, n4, n3))]
-    discount = np.array([0.0, *(min(max(d, 0.05), k - 0.05) for k, d in enumerate(steps, 1))])[np.minimum(counts, 3)]
-    total = counts.sum(-1, keepdims=True)
-    held_back = np.where(total > 0, discount.sum(-1, keepdims=True) / np.maximum(total, 1), 1.0)
-    return np.maximum(counts - discount, 0) / np.maximum(total, 1) + held_back * lower
-
-
-def kneser_ney(code: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Bits needed for each trigram's last class, by code; ``code`` is sorted and distinct."""
-    counts = np.zeros(_SIZE, np.int64)
-    counts[code] = n
-    counts = counts.reshape(_CLASSES, _CLASSES, _CLASSES)
-    pairs = (counts > 0).sum(0)  # how many classes come before each pair
-    singles = (pairs > 0).sum(0)
-    one = _smoothed(singles, np.full(_CLASSES, 1 / _CLASSES))
-    return -np.log2(_smoothed(counts, _smoothed(pairs, one)[None])).reshape(-1).astype(np.float32)
-
-
-def train(documents: DataFrame) -> dict[str, np.ndarray]:
-    """A model per language of ``documents`` (``lang, text``)."""
-    rows = count_trigrams(documents).toPandas().sort_values("code")
-    return {lang: kneser_ney(own.code.to_numpy(), own.n.to_numpy()) for lang, own in rows.groupby("lang")}
+def word_pairs(block: Block, words: Words | None = None) -> Answers:
+    """The block's pairs of a word and the one before it; a text's first word follows its start."""
+    words = words or Words(block.texts)
+    before = np.zeros_like(words.code)
+    before[1:] = words.code[:-1]
+    before[words.first[:-1][np.diff(words.first) > 0]] = 0
+    block.docs = np.full(len(block.docs), block.number)  # which block has a pair first, not which text
+    return block.ask(0, mix(before * np.uint64(0x9E3779B97F4A7C15) + words.code) & _PAIR, words.text_of_word())
+
+
+def new_pairs(block: Block, bits: int) -> pa.Table:
+    """For each distinct word of a block, how many of its pairs no earlier block has."""
+    words = Words(block.texts)
+    answer = word_pairs(block, words)
+    keys, which = np.unique(words.code & _WORD, return_inverse=True)
+    once = np.unique(answer.which, return_index=True)[1]
+    follows = np.bincount(which[once[~answer.earlier[once]]], minlength=len(keys))
+    bucket = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    cut = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(keys) else np.zeros(0, int)
+    parts = [slice(a, b) for a, b in zip(cut.tolist(), [*cut[1:].tolist(), len(keys)])]
+    return pa.table({"bucket": pa.array(bucket[cut], pa.int32()), "block": pa.array([block.number] * len(cut), pa.int64()),
+                     "keys": pa.array([planes(keys[p]) for p in parts], pa.binary()), "follows": pa.array([planes(follows[p]) for p in parts], pa.binary())})
+
+
+def add_up(table: pa.Table) -> pa.Table:
+    """Add the blocks' numbers for one range of words; the first row also tells how they spread."""
+    keys = [from_planes(x, np.uint64) for x in table["keys"].to_pylist()]
+    stop = np.cumsum([len(k) for k in keys])
+    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    follows = np.zeros(len(distinct), np.int64)
+    np.add.at(follows, which, np.concatenate([from_planes(x, np.int64) for x in table["follows"].to_pylist()]))
+    tally = [*((follows == k).sum() for k in (1, 2, 3, 4)), len(follows), follows.sum()]
+    rest = [0] * (len(keys) - 1)
+    return pa.table({"block": table["block"], "bucket": table["bucket"],
+                     "follows": pa.array([planes(x) for x in np.split(follows[which], stop[:-1])], pa.binary()),
+                     **{c: pa.array([int(n), *rest], pa.int64()) for c, n in zip(_TALLY, tally)}})
+
+
+def kneser_ney(follows: np.ndarray, tally: dict[str, int]) -> np.ndarray:
+    """Probability of words by how many different words they follow, with three discounts."""
+    n = [tally[f"n{k}"] for k in (1, 2, 3, 4)]
+    y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+    steps = [k - (k + 1) * y * more / less if less else k / 2 for k, less, more in zip((1, 2, 3), n, n[1:])]
+    discount = np.array([0.0, *(min(max(d, 0.05), k - 0.05) for k, d in enumerate(steps, 1))])
+    held_back = discount[1] * n[0] + discount[2] * n[1] + discount[3] * (tally["words"] - n[0] - n[1])
+    return (np.maximum(follows - discount[np.minimum(follows, 3)], 0) + held_back / tally["words"]) / tally["pairs"]
 
 
 def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -172,45 +146,49 @@ def measure(texts: pa.Array | pa.ChunkedArray) -> dict[str, np.ndarray]:
     }
 
 
-def score(documents: DataFrame, models: dict[str, np.ndarray]) -> DataFrame:
-    """Add the rule figures and ``bits``, the mean bits a character.
-
-    Each line counts by the model that expects it most, as a text may quote other languages.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(models)
-
-    def run(table: pa.Table) -> pa.Table:
-        texts = table["text"].to_pylist()
-        codes, offsets = _trigrams(texts)
-        cut = np.zeros(len(codes) + 1, bool)
-        cut[offsets] = True
-        cut[1:] |= (codes & (_CLASSES - 1)) == _LINE_END
-        line = np.flatnonzero(cut[:-1])
-        total = np.zeros(len(texts))
-        if len(line):
-            least = np.min([np.add.reduceat(bits[codes], line, dtype=np.float64) for bits in shared.value.values()], axis=0)
-            np.add.at(total, np.searchsorted(offsets, line, "right") - 1, least)
-        columns = {c: table[c] for c in table.column_names if c != "text"}
-        return pa.table(columns | measure(table["text"]) | {"bits": total / np.maximum(np.diff(offsets), 1)})
-
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text")
-    return batches(documents, run, f"{kept}, {', '.join(f'{m} long' for m in METRICS)}, bits double")
-
-
-def judge_quality(documents: DataFrame, spread: float = 2.5, passage: int = 2000) -> DataFrame:
-    """``row``, the rule figures, ``base_failed`` and ``kept`` for rows of ``row, lang, text``.
-
+def judged(block: Block, tally: dict[str, int]) -> pa.Table:
+    """The rule figures and ``bits``, the mean bits a word, of a block's texts."""
+    words = Words(block.texts)
+    bits = np.zeros(len(block.texts))
+    if len(words.code):
+        rows = sorted(block.rows, key=lambda r: r["bucket"])
+        each = -np.log2(kneser_ney(np.concatenate([from_planes(r["follows"], np.int64) for r in rows]), tally))
+        which = np.unique(words.code & _WORD, return_inverse=True)[1]
+        bits = np.bincount(words.text_of_word(), each[which], len(bits)) / np.maximum(np.diff(words.first), 1)
+    columns = {c: block.table[c] for c in block.table.column_names if c != "text"}
+    return pa.table(columns | measure(block.texts) | {"bits": bits})
+
+
+def score(documents: DataFrame) -> DataFrame:
+    """Replace ``text`` by the rule figures and ``bits``, by a model of all texts."""
+    also = [c for c in documents.columns if c not in ("doc_id", "text")]
+    held = blocks(documents, also)
+    bits = ranges(held)
+    pairs = ask(held, no_answers(documents.sparkSession), 0, word_pairs, bits)
+    counts = stored(visit(held, pairs, lambda block: new_pairs(block, bits), _FOLLOWS).groupBy("bucket").applyInArrow(add_up, _COUNTS), "word-counts")
+    tally = {c: n or 0 for c, n in counts.agg(*[F.sum(c).alias(c) for c in _TALLY]).first().asDict().items()}
+    kept = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in also)
+    return visit(held, counts.select("block", "bucket", "follows"), lambda block: judged(block, tally), f"doc_id long{kept}, {', '.join(f'{m} long' for m in METRICS)}, bits double")
+
+
+def judge_quality(documents: DataFrame, spread: float = 2.5, short: float = 5.0, least: float = 0.2) -> DataFrame:
+    """The columns of ``documents`` but ``text``, the rule figures, ``bits``, ``base_failed`` and ``kept``.
+
+    ``documents`` has ``doc_id, lang, text`` and any others; those named like a result are dropped.
     Rejected by rule: fewer than 20 words, or over 30 % of the words in runs of eight that occur
-    twice. Of the rest, texts more than ``spread`` times the quartile distance from their
-    language's quartiles are rejected; the distance widens for texts that a quoted passage of
-    ``passage`` characters can dominate. A null text is an empty one and fails the rules.
+    twice. Of the rest, texts more than ``spread`` times the quartile distance (at least ``least``
+    bits) outside their language's quartiles are rejected. Means over few words vary more, so the
+    distance widens by ``short`` over the root of the number of words. A null text is an empty one
+    and fails the rules.
     """
-    documents = documents.withColumns({"lang": language(F.col("lang")), "text": F.coalesce(F.col("text").cast("string"), F.lit(""))})
-    scored = stored(score(documents, train(documents.select("lang", "text"))), "quality-scores")
+    results = {*METRICS, "bits", "base_failed", "kept", "q"}
+    documents = documents.select(*[c for c in documents.columns if c not in results]).withColumn("lang", language(F.col("lang")))
+    scored = stored(score(documents), "quality-scores")
     scored = scored.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-    quartiles = F.percentile_approx("bits", [0.25, 0.75], 10_000)
-    band = scored.where("not base_failed").groupBy("lang").agg(quartiles.alias("q"))
-    allowed = spread * (1 + passage / F.greatest("word_chars", F.lit(1))) * (F.col("q")[1] - F.col("q")[0])
+    # Copies count once, so that a large group of them doesn't narrow the band.
+    different = scored.where("not base_failed").select("lang", "n_words", "word_chars", "bits").distinct()
+    band = different.groupBy("lang").agg(F.percentile_approx("bits", [0.25, 0.75], 10_000).alias("q"))
+    allowed = spread * (1 + short / F.sqrt(F.greatest("n_words", F.lit(1)))) * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(least))
     inside = F.col("bits").between(F.col("q")[0] - allowed, F.col("q")[1] + allowed)
     # A language is one of at most 677, so the bands fit any task.
     return scored.join(F.broadcast(band), "lang", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).drop("q")

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.llm.store import batches, grouped, stored
@@ -25,12 +25,12 @@ _ANSWERS = "block long, bucket int, step int, n int, first binary, several binar
 _LAST = np.iinfo(np.int64).max
 
 
-def _planes(values: np.ndarray) -> bytes:
+def planes(values: np.ndarray) -> bytes:
     """Bytes by significance: sorted or similar numbers then compress well."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _from_planes(data: bytes, kind) -> np.ndarray:
+def from_planes(data: bytes, kind) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
@@ -60,8 +60,8 @@ class Answers:
         return pa.table({
             "bucket": pa.array(bucket[cut], pa.int32()), "block": pa.array([block] * len(cut), pa.int64()),
             "step": pa.array([step] * len(cut), pa.int32()), "n": pa.array(ends - cut if len(cut) else cut, pa.int32()),
-            "keys": pa.array([_planes(self.keys[p]) for p in parts], pa.binary()),
-            "docs": pa.array([_planes(self.least[p]) for p in parts], pa.binary()),
+            "keys": pa.array([planes(self.keys[p]) for p in parts], pa.binary()),
+            "docs": pa.array([planes(self.least[p]) for p in parts], pa.binary()),
             "several": pa.array([np.packbits(self.several[p]).tobytes() for p in parts], pa.binary())})
 
     def read(self, rows: list[dict]) -> None:
@@ -76,8 +76,8 @@ class Answers:
 def _meet(table: pa.Table) -> pa.Table:
     """Merge the blocks' sorted lists of one range of fingerprints."""
     size = table["n"].to_numpy()
-    keys = np.concatenate([_from_planes(x, np.uint64) for x in table["keys"].to_pylist()])
-    docs = np.concatenate([_from_planes(x, np.int64) for x in table["docs"].to_pylist()])
+    keys = np.concatenate([from_planes(x, np.uint64) for x in table["keys"].to_pylist()])
+    docs = np.concatenate([from_planes(x, np.int64) for x in table["docs"].to_pylist()])
     several = np.concatenate([np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(table["several"].to_pylist(), size)])
     order = np.argsort(keys, kind="stable")
     new = np.ones(len(keys), bool)
@@ -95,7 +95,8 @@ def _meet(table: pa.Table) -> pa.Table:
 class Block:
     """Texts of one block, with the answers of the steps before."""
 
-    def __init__(self, content: bytes, answers: list[dict]):
+    def __init__(self, content: bytes, answers: list[dict], number: int = 0):
+        self.number = number
         self.table = pa.ipc.open_stream(content).read_all()
         self.texts = self.table["text"]
         self.docs = self.table["doc_id"].fill_null(_LAST).to_numpy()
@@ -109,8 +110,8 @@ class Block:
         return out
 
 
-def blocks(documents: DataFrame) -> DataFrame:
-    """``block, content``: ``doc_id`` and ``text`` of documents, compressed by the block."""
+def blocks(documents: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """``block, content``: ``doc_id``, ``text`` and other columns of documents, compressed by the block."""
     from pyspark import TaskContext
 
     seq = [0]
@@ -123,29 +124,42 @@ def blocks(documents: DataFrame) -> DataFrame:
         seq[0] += 1
         return pa.table({"block": pa.array([(TaskContext.get().partitionId() << 32) + seq[0]], pa.int64()), "content": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *also)
     return grouped(batches(texts, pack, "block long, content binary", megabytes=2), "block", "text-blocks")
 
 
-def settle(documents: DataFrame, steps: Sequence[Callable[[Block], Answers]], finish: Callable[[Block], pa.Table], schema: str) -> DataFrame:
-    """Ask each step's fingerprints in turn, then ``finish`` every block with all answers."""
-    held = blocks(documents)
-    count = held.count()
-    bits = max(6, (count // 4).bit_length())
-    spark = documents.sparkSession
-    answers = spark.createDataFrame([], _ANSWERS)
+def ranges(held: DataFrame) -> int:
+    """Into how many ranges, as a power of two, to deal the fingerprints of ``blocks``."""
+    return max(6, (held.count() // 4).bit_length())
+
+
+def visit(held: DataFrame, answers: DataFrame, function: Callable[[Block], pa.Table], schema: str) -> DataFrame:
+    """Apply ``function`` to every block of ``held``, given the rows of ``answers`` for it."""
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        rows = right.to_pylist()
+        return pa.concat_tables([function(Block(content, rows, number)) for number, content in zip(left["block"].to_pylist(), left["content"].to_pylist())])
+
+    return held.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 
-    def with_answers(function, schema: str) -> DataFrame:
-        def run(left: pa.Table, right: pa.Table) -> pa.Table:
-            rows = right.to_pylist()
-            return pa.concat_tables([function(number, Block(content, rows)) for number, content in zip(left["block"].to_pylist(), left["content"].to_pylist())])
 
-        return held.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+def ask(held: DataFrame, answers: DataFrame, number: int, step: Callable[[Block], Answers], bits: int) -> DataFrame:
+    """Answers for one step's fingerprints in all blocks, stored."""
+    keys = visit(held, answers, lambda block: step(block).rows(block.number, number, bits), _KEYS)
+    return stored(keys.groupBy("bucket").applyInArrow(_meet, _ANSWERS), "answers")
 
+
+def no_answers(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], _ANSWERS)
+
+
+def settle(documents: DataFrame, steps: Sequence[Callable[[Block], Answers]], finish: Callable[[Block], pa.Table], schema: str) -> DataFrame:
+    """Ask each step's fingerprints in turn, then ``finish`` every block with all answers."""
+    held = blocks(documents)
+    bits = ranges(held)
+    answers = no_answers(documents.sparkSession)
     for number, step in enumerate(steps):
-        keys = with_answers(lambda block, texts, step=step, number=number: step(texts).rows(block, number, bits), _KEYS)
-        answers = answers.unionByName(stored(keys.groupBy("bucket").applyInArrow(_meet, _ANSWERS), "answers"))
-    return with_answers(lambda _, texts: finish(texts), schema)
+        answers = answers.unionByName(ask(held, answers, number, step, bits))
+    return visit(held, answers, finish, schema)
 
 
 def covered(start: np.ndarray, size: int | np.ndarray, length: int) -> np.ndarray:

@@ -247,10 +247,15 @@ def test_rule_figures(texts):
         assert tuple(int(got[m][i]) for m in quality.METRICS) == want, text
 
 
-def test_model_probabilities_sum_to_one():
-    code = np.sort(np.random.default_rng(2).choice(quality._SIZE, 3000, replace=False))
-    bits = quality.kneser_ney(code, np.random.default_rng(3).integers(1, 9, 3000))
-    assert np.allclose(np.exp2(-bits.reshape(-1, 64).astype(float)).sum(1), 1, atol=1e-4)
+def test_perplexity_matches_counted_pairs(documents, texts):
+    pairs = {p for t in texts.values() for w in [words(t)] for p in zip([None, *w], w)}
+    follows = collections.Counter(b for _, b in pairs)
+    spread = collections.Counter(follows.values())
+    tally = {f"n{k}": spread[k] for k in (1, 2, 3, 4)} | {"words": len(follows), "pairs": len(pairs)}
+    chance = dict(zip(follows, quality.kneser_ney(np.array(list(follows.values())), tally)))
+    assert sum(chance.values()) == pytest.approx(1)
+    got = {r.doc_id: r.bits for r in quality.score(documents).collect()}
+    assert got == pytest.approx({i: -np.log2([chance[x] for x in words(t)]).mean() if words(t) else 0 for i, t in texts.items()})
 
 
 def test_noise_is_rejected_and_prose_kept(spark):
