@@ -168,8 +168,11 @@ def _remaining_pairs(groups: DataFrame, labels: DataFrame, centres: DataFrame, s
         if not found:
             return pa.table({"a": ids[:0], "b": ids[:0]})
         x, y = (np.concatenate(side) for side in zip(*found))
-        near = np.concatenate([estimate(values[x[k : k + 20_000]], values[y[k : k + 20_000]]) for k in range(0, len(x), 20_000)]) >= percent / 100 - MARGIN if len(x) else np.zeros(0, bool)
-        x, y = x[near], y[near]
+        # A quarter of the buckets rules most pairs out, at four standard deviations.
+        for part, margin in ((BUCKETS // 4, 0.2), (BUCKETS, MARGIN)):
+            near = [estimate(values[x[k : k + 20_000], :part], values[y[k : k + 20_000], :part]) >= percent / 100 - margin for k in range(0, len(x), 20_000)]
+            near = np.concatenate(near) if near else np.zeros(0, bool)
+            x, y = x[near], y[near]
         # A pair with several bands in common counts in the first of them.
         same = (hashes[x] == hashes[y]) & filled[x] & filled[y]
         first = hashes[x, same.argmax(1)].view(np.int64) == key[x]
