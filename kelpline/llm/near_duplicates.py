@@ -29,6 +29,7 @@ MANTISSA = 10
 # Chance that different least hashes give one register: the same zeros and the same mantissa.
 COLLISION = 2.0**-MANTISSA / 3
 MARGIN = 0.065  # over three standard deviations of an estimate near the threshold
+MISSED = 1e-4  # chance, at most, that a look at some buckets overlooks a pair just at the threshold
 PART = 256  # members compared with each other at once
 
 _SETS = "doc_id long, block long, place int, n_shingles long, h1 long, h2 long, registers binary"
@@ -57,6 +58,25 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (equal - COLLISION) / (1 - COLLISION)
 
 
+def least_equal(percent: int, buckets: int) -> np.ndarray:
+    """How many buckets a pair of the wanted similarity has equal, by the number either one fills.
+
+    Each filled bucket is equal with the chance of the similarity. The fewer are filled, the less
+    they tell, so that short documents are ruled out by large differences only.
+    """
+    out = np.zeros(buckets + 1, np.int64)
+    chance, p = np.ones(1), percent / 100
+    for used in range(1, buckets + 1):
+        chance = np.append(chance, 0) * (1 - p) + np.append(0, chance) * p
+        out[used] = np.searchsorted(np.cumsum(chance), MISSED, side="right")
+    return out
+
+
+def _similar(a: np.ndarray, b: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Which rows' signatures have as many equal buckets as ``least`` asks for."""
+    return ((a == b) & (b > 0)).sum(1) >= least[((a | b) > 0).sum(1)]
+
+
 def _bands(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Band hashes of signatures and which of them hold any shingle."""
     values = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, BUCKETS).astype(np.uint64)
@@ -151,6 +171,8 @@ def _remaining_pairs(groups: DataFrame, labels: DataFrame, centres: DataFrame, s
     outer = members.where("component != main").select("key", own("out").alias("i"), every("size").alias("j"), "id", "component", "registers", F.lit(True).alias("outer"))
     inner = members.select("key", every("out").alias("i"), own("size").alias("j"), "id", "component", "registers", F.lit(False).alias("outer"))
 
+    least = least_equal(percent, BUCKETS // 4)
+
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("i", "ascending"), ("j", "ascending"), ("outer", "descending")])
         key, i, j, ids, label, outer = (table[c].to_numpy() for c in ("key", "i", "j", "id", "component", "outer"))
@@ -168,9 +190,9 @@ def _remaining_pairs(groups: DataFrame, labels: DataFrame, centres: DataFrame, s
         if not found:
             return pa.table({"a": ids[:0], "b": ids[:0]})
         x, y = (np.concatenate(side) for side in zip(*found))
-        # A quarter of the buckets rules most pairs out, at four standard deviations.
-        for part, margin in ((BUCKETS // 4, 0.2), (BUCKETS, MARGIN)):
-            near = [estimate(values[x[k : k + 20_000], :part], values[y[k : k + 20_000], :part]) >= percent / 100 - margin for k in range(0, len(x), 20_000)]
+        # A quarter of the buckets rules most pairs of long documents out.
+        for part, similar in ((BUCKETS // 4, lambda a, b: _similar(a, b, least)), (BUCKETS, lambda a, b: estimate(a, b) >= percent / 100 - MARGIN)):
+            near = [similar(values[x[k : k + 20_000], :part], values[y[k : k + 20_000], :part]) for k in range(0, len(x), 20_000)]
             near = np.concatenate(near) if near else np.zeros(0, bool)
             x, y = x[near], y[near]
         # A pair with several bands in common counts in the first of them.

@@ -113,6 +113,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), label[i], label[i] == i) for i in rows}
 
 
+def test_short_texts_edited_step_by_step_stay_together(spark):
+    rows, first = [], {}
+    for group in range(10):
+        for i in range(120):  # each text drops the first word of the one before and adds one
+            first[len(rows)] = group * 120
+            rows.append((len(rows), " ".join(f"g{group}w{k}" for k in range(i, i + 20))))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {x.doc_id: x.component_id for x in near_duplicates.near_duplicates(df, 3, 85).collect()} == first
+
+
 def test_components_of_a_long_path(spark):
     ids = list(range(40))
     random.Random(1).shuffle(ids)
