@@ -1,8 +1,9 @@
 """Near-duplicate documents by HyperMinHash signatures, confirmed on full shingle sets.
 
 A signature has 256 buckets. Each keeps the least shingle hash that falls into it as 16 bits:
-the number of leading zeros and the ten bits after the first one. Bands of eight buckets bring
-candidates together. Documents with equal sets are one candidate, whatever their number.
+the number of leading zeros and the ten bits after the first one. Bands of buckets, narrower for
+a lower similarity, bring candidates together. Documents with equal sets are one candidate,
+whatever their number.
 
 In a group of candidates not all pairs are looked at. First every member is checked against the
 group's centre, the one that shares most bands with others, which joins nearly all of a group
@@ -24,12 +25,8 @@ from kelpline.llm.texts import Words, distinct_by_text, mix
 from kelpline.sources.tables import read_table
 
 BUCKETS = 256
-BAND = 8
 MANTISSA = 10
-# Chance that different least hashes give one register: the same zeros and the same mantissa.
-COLLISION = 2.0**-MANTISSA / 3
-MARGIN = 0.065  # over three standard deviations of an estimate near the threshold
-MISSED = 1e-4  # chance, at most, that a look at some buckets overlooks a pair just at the threshold
+MISSED = 1e-4  # chance, at most, that the bands or a look at some buckets overlook a pair just at the threshold
 PART = 256  # members compared with each other at once
 
 _SETS = "doc_id long, block long, place int, n_shingles long, h1 long, h2 long, registers binary"
@@ -51,11 +48,13 @@ def registers(codes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     return out
 
 
-def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Jaccard similarity of each row's two signatures, corrected for collisions."""
-    used = ((a | b) > 0).sum(1)
-    equal = ((a == b) & (b > 0)).sum(1) / np.maximum(used, 1)
-    return (equal - COLLISION) / (1 - COLLISION)
+def band_width(percent: int) -> int:
+    """Buckets in a band: the most, up to eight, with which pairs of the wanted similarity still meet."""
+    def apart(width: int) -> float:
+        full, rest = divmod(BUCKETS, width)
+        return (1 - (percent / 100) ** width) ** full * (1 - (percent / 100) ** rest if rest else 1)
+
+    return max((width for width in range(1, 9) if apart(width) <= MISSED), default=1)
 
 
 def least_equal(percent: int, buckets: int) -> np.ndarray:
@@ -72,25 +71,25 @@ def least_equal(percent: int, buckets: int) -> np.ndarray:
     return out
 
 
-def _similar(a: np.ndarray, b: np.ndarray, least: np.ndarray) -> np.ndarray:
+def similar(a: np.ndarray, b: np.ndarray, least: np.ndarray) -> np.ndarray:
     """Which rows' signatures have as many equal buckets as ``least`` asks for."""
     return ((a == b) & (b > 0)).sum(1) >= least[((a | b) > 0).sum(1)]
 
 
-def _bands(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _bands(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Band hashes of signatures and which of them hold any shingle."""
     values = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, BUCKETS).astype(np.uint64)
-    return _band_hashes(values)
+    return band_hashes(values, width)
 
 
-def _band_hashes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def band_hashes(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, filled = [], []
-    for k, at in enumerate(range(0, BUCKETS, BAND)):
+    for k, at in enumerate(range(0, BUCKETS, width)):
         h = np.full(len(values), k + 1, np.uint64)
-        for column in range(at, min(at + BAND, BUCKETS)):
+        for column in range(at, min(at + width, BUCKETS)):
             h = mix(h * np.uint64(0x9E3779B97F4A7C15) + values[:, column].astype(np.uint64))
         hashes.append(h)
-        filled.append((values[:, at : at + BAND] > 0).any(1))
+        filled.append((values[:, at : at + width] > 0).any(1))
     return np.stack(hashes, 1), np.stack(filled, 1)
 
 
@@ -113,12 +112,12 @@ def shingle_sets(held: DataFrame, words: int) -> DataFrame:
     return held.mapInArrow(run, _SETS)
 
 
-def candidate_groups(sets: DataFrame) -> DataFrame:
+def candidate_groups(sets: DataFrame, width: int) -> DataFrame:
     """``key, id, size``: bands that several sets have in common."""
     def run(parts):
         for part in parts:
             table = pa.Table.from_batches([part])
-            hashes, filled = _bands(table)
+            hashes, filled = _bands(table, width)
             row = np.nonzero(filled)[0]
             yield pa.record_batch({"key": hashes[filled].view(np.int64), "id": table["id"].combine_chunks().take(pa.array(row))})
 
@@ -171,13 +170,13 @@ def _remaining_pairs(groups: DataFrame, labels: DataFrame, centres: DataFrame, s
     outer = members.where("component != main").select("key", own("out").alias("i"), every("size").alias("j"), "id", "component", "registers", F.lit(True).alias("outer"))
     inner = members.select("key", every("out").alias("i"), own("size").alias("j"), "id", "component", "registers", F.lit(False).alias("outer"))
 
-    least = least_equal(percent, BUCKETS // 4)
+    looks = [(part, least_equal(percent, part)) for part in (BUCKETS // 4, BUCKETS)]
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("i", "ascending"), ("j", "ascending"), ("outer", "descending")])
         key, i, j, ids, label, outer = (table[c].to_numpy() for c in ("key", "i", "j", "id", "component", "outer"))
         values = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, BUCKETS)
-        hashes, filled = _band_hashes(values)
+        hashes, filled = band_hashes(values, band_width(percent))
         begin = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
         end = np.append(begin[1:], len(key))
         middle = begin + np.add.reduceat(outer.astype(np.int64), begin)  # the outer members come first
@@ -191,8 +190,8 @@ def _remaining_pairs(groups: DataFrame, labels: DataFrame, centres: DataFrame, s
             return pa.table({"a": ids[:0], "b": ids[:0]})
         x, y = (np.concatenate(side) for side in zip(*found))
         # A quarter of the buckets rules most pairs of long documents out.
-        for part, similar in ((BUCKETS // 4, lambda a, b: _similar(a, b, least)), (BUCKETS, lambda a, b: estimate(a, b) >= percent / 100 - MARGIN)):
-            near = [similar(values[x[k : k + 20_000], :part], values[y[k : k + 20_000], :part]) for k in range(0, len(x), 20_000)]
+        for part, least in looks:
+            near = [similar(values[x[k : k + 20_000], :part], values[y[k : k + 20_000], :part], least) for k in range(0, len(x), 20_000)]
             near = np.concatenate(near) if near else np.zeros(0, bool)
             x, y = x[near], y[near]
         # A pair with several bands in common counts in the first of them.
@@ -221,7 +220,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     first = F.min_by(F.struct("block", "place", "registers"), F.struct("doc_id", "block", "place"))
     distinct = stored(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"), first.alias("at")).select("id", *same, "at.*"), "distinct-sets")
 
-    groups = stored(candidate_groups(distinct), "candidate-groups")
+    groups = stored(candidate_groups(distinct, band_width(percent)), "candidate-groups")
     weight = groups.groupBy("id").agg(F.sum("size").alias("weight"))
     centres = stored(groups.join(weight, "id").groupBy("key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("centre")), "centres")
     full = stored(_full_sets(held, distinct.join(groups.select("id").distinct(), "id", "left_semi").select("block", "place", "id"), words), "full-sets")

@@ -123,6 +123,18 @@ def test_short_texts_edited_step_by_step_stay_together(spark):
     assert {x.doc_id: x.component_id for x in near_duplicates.near_duplicates(df, 3, 85).collect()} == first
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_signatures_just_at_the_threshold_are_candidates(percent):
+    r, pairs, size = np.random.default_rng(2), 4000, 1000
+    codes = r.integers(0, 2**63, (pairs, size), np.uint64)
+    own = size * (100 - percent) // 200  # shingles that only one of the two has
+    a, b = (near_duplicates.registers(x.ravel(), np.repeat(np.arange(pairs), x.shape[1]), pairs) for x in (codes[:, own:], codes[:, : size - own]))
+    x, y = (near_duplicates.band_hashes(values, near_duplicates.band_width(percent))[0] for values in (a, b))
+    assert (x == y).any(1).sum() >= pairs - 2
+    least = near_duplicates.least_equal(percent, near_duplicates.BUCKETS)
+    assert near_duplicates.similar(a, b, least).sum() >= pairs - 2
+
+
 def test_components_of_a_long_path(spark):
     ids = list(range(40))
     random.Random(1).shuffle(ids)
