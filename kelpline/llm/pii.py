@@ -34,7 +34,7 @@ LOOSE = {
     "card": r"(?<![0-9])[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}(?![0-9])",
 }
 CONTEXT = 12  # characters looked at on either side
-SAMPLE = 20_000  # candidates the trees are trained on, at most
+SAMPLE = 20_000  # different candidates the trees are trained on, at most
 FEATURES = ("length", "digits", "letters", "groups", "longest", "points", "brackets", "digit_near", "letter_near", "quoted", "check_digit", "is_email", "is_phone")
 
 
@@ -92,20 +92,26 @@ def _features(candidates: DataFrame) -> DataFrame:
 def choose_candidates(candidates: DataFrame, sure: float = 0.9) -> DataFrame:
     """The candidates without ``certain`` that score as high as all but a tenth of the certain ones.
 
-    The trees learn from at most ``SAMPLE`` candidates, chosen by hash; a third of these, held
-    out, sets the threshold, which is 0.5 at least. Without both sorts nothing is chosen.
+    The trees learn from at most ``SAMPLE`` different candidates, half of each sort, chosen by
+    hash; a third of these is held out. All different certain candidates that the trees have not
+    seen set the threshold, which is 0.5 at least. Without both sorts nothing is chosen.
     """
     rows = _features(candidates)
-    order = F.xxhash64("text", "before", "after")
-    sample = stored(rows.select(*FEATURES, F.col("certain").cast("double").alias("label"), order.alias("order")).orderBy("order").limit(SAMPLE), "pii-sample")
+    order = F.xxhash64("kind", "text", "before", "after", "certain")
+    different = stored(rows.select(*FEATURES, F.col("certain").cast("double").alias("label"), order.alias("order")).dropDuplicates(["order"]), "pii-candidates")
     held_out = F.pmod("order", F.lit(3)) == 0
-    sorts = {(r.label, r.held) for r in sample.select("label", held_out.alias("held")).distinct().collect()}
-    if not {(0.0, False), (1.0, False), (1.0, True)} <= sorts:
+    half = lambda label: different.where(F.col("label") == label).orderBy("order").limit(SAMPLE // 2)
+    sample = stored(half(0).unionByName(half(1)).where(~held_out), "pii-sample")
+    last = {r.label: r.last for r in sample.groupBy("label").agg(F.max("order").alias("last")).collect()}
+    if len(last) < 2:
         return candidates.where("false")
     vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(vector.transform(sample.where(~held_out)))
+    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(vector.transform(sample))
     score = lambda df: trees.transform(vector.transform(df)).withColumn("score", vector_to_array("probability")[1])
-    level = score(sample.where(held_out & (F.col("label") == 1))).agg(F.percentile_approx("score", 1 - sure)).first()[0]
+    unseen = different.where((F.col("label") == 1) & (held_out | (F.col("order") > last[1])))
+    level = score(unseen).agg(F.percentile_approx("score", 1 - sure)).first()[0]
+    if level is None:
+        return candidates.where("false")
     return score(rows.where("not certain")).where(F.col("score") >= max(level, 0.5)).select(*candidates.columns)
 
 

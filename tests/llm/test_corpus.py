@@ -190,6 +190,17 @@ def test_certain_personal_data(spark):
         assert [(s.kind, s.start, s.end) for s in row.certain] == want
 
 
+def test_copies_of_a_candidate_do_not_fill_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(pii, "SAMPLE", 300)
+    # Made-up addresses and numbers.
+    rows = [("email", f"user{i}@site.example", i < 200) for i in range(220)] + [("phone", f"{100 + i} 555 0100", False) for i in range(180)]
+    df = spark.createDataFrame(rows, "kind string, text string, certain boolean").withColumns({"before": F.lit(" "), "after": F.lit(" ")})
+    least = df.where("certain").orderBy(F.xxhash64("text", "before", "after")).limit(1)
+    copies = least.crossJoin(spark.range(3000)).drop("id")
+    got = {x.text for x in pii.choose_candidates(df.unionByName(copies)).collect()}
+    assert got == {f"user{i}@site.example" for i in range(200, 220)}
+
+
 def test_encoding_equals_the_library():
     import pyarrow as pa
     from tokenizers import Tokenizer
