@@ -1,7 +1,8 @@
-"""Connected components of links, as Spark jobs."""
+"""Connected components of links: of a whole table as Spark jobs, and inside one task."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,19 @@ def components(links: DataFrame) -> DataFrame:
         edges = after
     stars = after.groupBy("u").agg(F.min("v").alias("component"))
     return stars.select(F.col("u").alias("id"), "component").union(stars.select(F.col("component").alias("id"), "component").distinct())
+
+
+def linked(size: int, pairs) -> np.ndarray:
+    """For each of ``size`` places the first place that ``pairs`` link it to."""
+    label = np.arange(size)
+    for a, b in pairs:
+        while True:
+            x, y = label[a], label[b]
+            apart = x != y
+            if not apart.any():
+                break
+            a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+            np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+            while (label[label] != label).any():
+                label = label[label]
+    return label

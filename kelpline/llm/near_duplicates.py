@@ -7,18 +7,23 @@ whatever their number.
 
 In a group of candidates not all pairs are looked at. First every member is checked against the
 group's centre, the one that shares most bands with others, which joins nearly all of a group
-of edited copies. Only then are members outside the centre's component compared with the rest,
-by signature and in bounded parts, and the pairs that may reach the threshold are checked.
+of edited copies. Groups with one centre then count as one. Members outside the centre's component
+are compared with the rest in bounded parts: by signature, to see whose full sets are needed at all,
+and then by these sets, the most similar pairs first, skipping those that are joined by then.
+No step makes a row for each pair of a group.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+from math import lgamma
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpline.llm.components import components
+from kelpline.llm.components import components, linked
 from kelpline.llm.repeats import Block, blocks
 from kelpline.llm.store import stored
 from kelpline.llm.texts import Words, distinct_by_text, mix
@@ -27,7 +32,8 @@ from kelpline.sources.tables import read_table
 BUCKETS = 256
 MANTISSA = 10
 MISSED = 1e-4  # chance, at most, that the bands or a look at some buckets overlook a pair just at the threshold
-PART = 256  # members compared with each other at once
+PART = 1024  # members of a group in one part; a task compares one part with another
+PART_SHINGLES = 1_000_000  # in all full sets of a part, about
 
 _SETS = "doc_id long, block long, place int, n_shingles long, h1 long, h2 long, registers binary"
 
@@ -57,23 +63,41 @@ def band_width(percent: int) -> int:
     return max((width for width in range(1, 9) if apart(width) <= MISSED), default=1)
 
 
-def least_equal(percent: int, buckets: int) -> np.ndarray:
-    """How many buckets a pair of the wanted similarity has equal, by the number either one fills.
+@lru_cache(maxsize=1 << 18)
+def least_equal(percent: int, used: int, union: int) -> int:
+    """How many of ``used`` filled buckets are equal, at least, in a pair of the wanted similarity.
 
-    Each filled bucket is equal with the chance of the similarity. The fewer are filled, the less
-    they tell, so that short documents are ruled out by large differences only.
+    Each filled bucket shows one shingle of the ``union`` of both sets, and no shingle twice. So the
+    fewer shingles share a bucket, the more surely the buckets tell the similarity: for short texts
+    they show nearly all of the sets.
     """
-    out = np.zeros(buckets + 1, np.int64)
-    chance, p = np.ones(1), percent / 100
-    for used in range(1, buckets + 1):
-        chance = np.append(chance, 0) * (1 - p) + np.append(0, chance) * p
-        out[used] = np.searchsorted(np.cumsum(chance), MISSED, side="right")
-    return out
+    union = max(union, used)
+    common = -(-percent * union // 100)
+    equal = np.arange(max(0, used - union + common), min(used, common) + 1)
+    ways = lambda n, k: lgamma(n + 1) - _log_factorial(k) - _log_factorial(n - k)
+    chance = np.exp(ways(common, equal) + ways(union - common, used - equal) - ways(union, np.array([used])))
+    return int(equal[min(np.searchsorted(np.cumsum(chance), MISSED, side="right"), len(equal) - 1)])
+
+
+def _log_factorial(n: np.ndarray) -> np.ndarray:
+    return np.array([lgamma(x + 1) for x in n.tolist()])
 
 
-def similar(a: np.ndarray, b: np.ndarray, least: np.ndarray) -> np.ndarray:
-    """Which rows' signatures have as many equal buckets as ``least`` asks for."""
-    return ((a == b) & (b > 0)).sum(1) >= least[((a | b) > 0).sum(1)]
+def similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows' signatures may belong to sets of the wanted similarity, and the estimates.
+
+    Equal registers of different shingles are expected once in 2 ** MANTISSA and taken off the estimate.
+    """
+    used = ((a | b) > 0).sum(1)
+    equal = ((a == b) & (b > 0)).sum(1)
+    # At the threshold, sets of these sizes have so many shingles together; rounded up in steps of about 6 %.
+    union = (size_a + size_b) * 100 / (100 + percent)
+    union = np.ceil(1.06 ** np.ceil(np.log(np.maximum(union, 1)) / np.log(1.06))).astype(np.int64)
+    pairs, which = np.unique(used << 32 | np.minimum(union, 64 * BUCKETS), return_inverse=True)
+    least = np.array([least_equal(percent, x >> 32, x & 0xFFFFFFFF) for x in pairs.tolist()], np.int64)[which]
+    possible = 100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b)
+    chance = 2.0**-MANTISSA
+    return (equal >= least) & possible, (equal / np.maximum(used, 1) - chance) / (1 - chance)
 
 
 def _bands(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,15 +150,17 @@ def candidate_groups(sets: DataFrame, width: int) -> DataFrame:
     return rows.join(common, "key")
 
 
+def reaches(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two full sets share enough of their union."""
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
 def confirm(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose full sets reach the similarity."""
     def run(parts):
         for part in parts:
-            keep = []
-            for x, y in zip(part.column("x").to_pylist(), part.column("y").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+            keep = [reaches(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(part.column("x").to_pylist(), part.column("y").to_pylist())]
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     joined = pairs.join(full.select(F.col("id").alias("a"), F.col("codes").alias("x")), "a").join(full.select(F.col("id").alias("b"), F.col("codes").alias("y")), "b")
@@ -156,53 +182,113 @@ def _full_sets(held: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return held.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(run, "id long, codes binary")
 
 
-def _remaining_pairs(groups: DataFrame, labels: DataFrame, centres: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components within a group that may reach the similarity."""
-    component = F.coalesce("component", "id").alias("component")
-    rows = groups.join(labels, "id", "left").select("key", "id", component)
-    main = centres.select("key", F.col("centre").alias("id")).join(labels, "id", "left").select("key", component.alias("main"))
-    outside = F.sum((F.col("component") != F.col("main")).cast("long"))
-    open_groups = rows.join(main, "key").groupBy("key", "main").agg(outside.alias("out"), F.count("*").alias("size")).where("out > 0")
-    members = rows.join(open_groups, "key").join(sets.select("id", "registers"), "id")
-    parts = lambda n: F.ceil(F.col(n) / PART).cast("int")
-    own = lambda n: F.pmod(F.xxhash64("id"), parts(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), parts(n) - 1))
-    outer = members.where("component != main").select("key", own("out").alias("i"), every("size").alias("j"), "id", "component", "registers", F.lit(True).alias("outer"))
-    inner = members.select("key", every("out").alias("i"), own("size").alias("j"), "id", "component", "registers", F.lit(False).alias("outer"))
-
-    looks = [(part, least_equal(percent, part)) for part in (BUCKETS // 4, BUCKETS)]
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("key", "ascending"), ("i", "ascending"), ("j", "ascending"), ("outer", "descending")])
-        key, i, j, ids, label, outer = (table[c].to_numpy() for c in ("key", "i", "j", "id", "component", "outer"))
-        values = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, BUCKETS)
-        hashes, filled = band_hashes(values, band_width(percent))
-        begin = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
-        end = np.append(begin[1:], len(key))
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose signatures leave the similarity possible."""
+    def run(parts):
+        for part in parts:
+            x, y = (np.frombuffer(b"".join(part[c].to_pylist()), np.uint16).reshape(-1, BUCKETS) for c in "xy")
+            near, _ = similar(x, y, part["m"].to_numpy(), part["n"].to_numpy(), percent)
+            yield part.select(["a", "b"]).filter(pa.array(near))
+
+    side = lambda end, registers, size: sets.select(F.col("id").alias(end), F.col("registers").alias(registers), F.col("n_shingles").alias(size))
+    return pairs.join(side("a", "x", "m"), "a").join(side("b", "y", "n"), "b").select("a", "b", "x", "y", "m", "n").mapInArrow(run, "a long, b long")
+
+
+def _parts(stars: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Parts of groups to compare: ``centre, i, j, outer, id, component``.
+
+    ``stars`` has the members of each centre's group but for the centre. Those outside its component
+    (``outer``, in part ``i``) are to be compared with all others (in part ``j``).
+    """
+    component = F.coalesce("component", "id")
+    rows = stars.join(labels, "id", "left").join(sets.select("id", "n_shingles"), "id").select("centre", "id", component.alias("component"), "n_shingles")
+    main = stars.select(F.col("centre").alias("id")).distinct().join(labels, "id", "left").select(F.col("id").alias("centre"), component.alias("main"))
+    outside = F.col("component") != F.col("main")
+    parts = lambda among: F.ceil(F.greatest(F.count(F.when(among, 1)) / PART, F.sum(F.when(among, F.col("n_shingles"))) / PART_SHINGLES)).cast("int")
+    open_groups = rows.join(main, "centre").groupBy("centre", "main").agg(parts(outside).alias("outs"), parts(F.lit(True)).alias("alls"), F.count("*").alias("size"))
+    members = rows.join(open_groups.where("outs > 0 and size > 1"), "centre")
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    outer = members.where(outside).select("centre", own("outs").alias("i"), every("alls").alias("j"), F.lit(True).alias("outer"), "id", "component")
+    inner = members.select("centre", every("outs").alias("i"), own("alls").alias("j"), F.lit(False).alias("outer"), "id", "component")
+    return outer.unionByName(inner)
+
+
+class _Meeting:
+    """Rows of several parts that meet, and which pairs of them may be similar."""
+
+    def __init__(self, table: pa.Table):
+        self.table = table.sort_by([("centre", "ascending"), ("i", "ascending"), ("j", "ascending"), ("outer", "descending")])
+        self.ids, self.component = self.table["id"].to_numpy(), self.table["component"].to_numpy()
+
+    def candidates(self, values: np.ndarray, size: np.ndarray, percent: int):
+        """Yield places and estimates of pairs between outer and other members."""
+        centre, i, j, outer = (self.table[c].to_numpy() for c in ("centre", "i", "j", "outer"))
+        begin = np.flatnonzero(np.append(True, (centre[1:] != centre[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
+        end = np.append(begin[1:], len(centre))
         middle = begin + np.add.reduceat(outer.astype(np.int64), begin)  # the outer members come first
-        found = []
+        pairs, held = [], 0
         for a, m, z in zip(begin.tolist(), middle.tolist(), end.tolist()):
-            if a == m or m == z:
-                continue
-            x, y = np.nonzero(label[a:m, None] != label[None, m:z])
-            found.append((x + a, y + m))
-        if not found:
-            return pa.table({"a": ids[:0], "b": ids[:0]})
-        x, y = (np.concatenate(side) for side in zip(*found))
-        # A quarter of the buckets rules most pairs of long documents out.
-        for part, least in looks:
-            near = [similar(values[x[k : k + 20_000], :part], values[y[k : k + 20_000], :part], least) for k in range(0, len(x), 20_000)]
-            near = np.concatenate(near) if near else np.zeros(0, bool)
-            x, y = x[near], y[near]
-        # A pair with several bands in common counts in the first of them.
-        same = (hashes[x] == hashes[y]) & filled[x] & filled[y]
-        first = hashes[x, same.argmax(1)].view(np.int64) == key[x]
-        x, y = x[first], y[first]
-        return pa.table({"a": np.minimum(ids[x], ids[y]), "b": np.maximum(ids[x], ids[y])})
-
-    bins = max(1, groups.count() // 5_000)  # about as many rows each; parts stay whole
-    rows = outer.unionByName(inner).withColumn("bin", F.pmod(F.xxhash64("key", "i", "j"), F.lit(bins)))
-    return rows.groupBy("bin").applyInArrow(compare, "a long, b long").distinct()
+            for at in range(a, m, 64):
+                x, y = np.nonzero(self.component[at : min(at + 64, m), None] != self.component[None, m:z])
+                pairs.append((x + at, y + m))
+                held += len(x)
+                if held > 50_000:
+                    yield self._near(*map(np.concatenate, zip(*pairs)), values, size, percent)
+                    pairs, held = [], 0
+        if held:
+            yield self._near(*map(np.concatenate, zip(*pairs)), values, size, percent)
+
+    @staticmethod
+    def _near(x, y, values, size, percent):
+        for buckets in (BUCKETS // 4, BUCKETS):  # a quarter of them rules most pairs of long texts out
+            near, estimate = similar(values[x, :buckets], values[y, :buckets], size[x], size[y], percent)
+            x, y, estimate = x[near], y[near], estimate[near]
+        return x, y, estimate
+
+
+def _remaining_links(held: DataFrame, parts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between members of ``parts`` that are in different components so far."""
+    place = ["centre", "i", "j"]
+
+    def look(table: pa.Table) -> pa.Table:
+        meeting = _Meeting(table)
+        values = np.frombuffer(b"".join(meeting.table["registers"].to_pylist()), np.uint16).reshape(-1, BUCKETS)
+        needed = np.zeros(table.num_rows, bool)
+        for x, y, _ in meeting.candidates(values, meeting.table["n_shingles"].to_numpy(), percent):
+            needed[x] = needed[y] = True
+        return meeting.table.select([*place, "outer", "id", "component"]).filter(pa.array(needed))
+
+    def check(table: pa.Table) -> pa.Table:
+        meeting = _Meeting(table)
+        full = [np.frombuffer(codes, np.uint64) for codes in meeting.table["codes"].to_pylist()]
+        size = np.array([len(codes) for codes in full])
+        values = registers(np.concatenate(full), np.repeat(np.arange(len(full)), size), len(full))
+        _, first, which = np.unique(meeting.component, return_index=True, return_inverse=True)
+        label, links = first[which], []  # a place for each component
+        for x, y, estimate in meeting.candidates(values, size, percent):
+            order = np.argsort(-estimate, kind="stable")
+            x, y = x[order], y[order]
+            for at in range(0, len(x), 256):
+                some = slice(at, at + 256)
+                apart = label[x[some]] != label[y[some]]
+                true = [(a, b) for a, b in zip(x[some][apart].tolist(), y[some][apart].tolist()) if reaches(full[a], full[b], percent)]
+                if true:
+                    a, b = np.array(true).T
+                    label = linked(len(label), [(label[a], label[b])])[label]
+                    links += true
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": meeting.ids[a], "b": meeting.ids[b]})
+
+    def binned(rows: DataFrame, size: int) -> DataFrame:
+        """Whole parts in bins of about ``size`` rows."""
+        return rows.withColumn("bin", F.pmod(F.xxhash64(*place), F.lit(rows.count() // size + 1)))
+
+    columns = "centre long, i int, j int, outer boolean, id long, component long"
+    looked = binned(parts, 4 * PART).join(sets.select("id", "n_shingles", "registers"), "id").groupBy("bin").applyInArrow(look, columns)
+    needed = stored(looked, "parts-to-check")
+    full = _full_sets(held, sets.join(needed.select("id").distinct(), "id", "left_semi").select("block", "place", "id"), words)
+    return binned(needed, PART).join(full, "id").groupBy("bin").applyInArrow(check, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -223,12 +309,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     groups = stored(candidate_groups(distinct, band_width(percent)), "candidate-groups")
     weight = groups.groupBy("id").agg(F.sum("size").alias("weight"))
     centres = stored(groups.join(weight, "id").groupBy("key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("centre")), "centres")
-    full = stored(_full_sets(held, distinct.join(groups.select("id").distinct(), "id", "left_semi").select("block", "place", "id"), words), "full-sets")
-
-    stars = groups.join(centres, "key").where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-    links = stored(confirm(stars, full, percent), "links")
-    rest = confirm(_remaining_pairs(groups, components(links), centres, distinct, percent), full, percent)
-    labels = components(links.union(rest))
+    stars = stored(groups.join(centres, "key").where("id != centre").select("centre", "id").distinct(), "stars")
+
+    likely = stored(_likely(stars.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct(), distinct, percent), "likely-pairs")
+    ends = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    full = stored(_full_sets(held, distinct.join(ends, "id", "left_semi").select("block", "place", "id"), words), "full-sets")
+    links = stored(confirm(likely, full, percent), "links")
+    parts = stored(_parts(stars, components(links), distinct), "parts")
+    labels = components(links.union(_remaining_links(held, parts, distinct, words, percent)))
 
     named = distinct.join(labels, "id", "left").select(*same, F.coalesce("component", "id").alias("found"))
     out = sets.drop("block", "place", "registers").join(named, same, "left")

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpline.llm.components import components
+from kelpline.llm.components import components, linked
 from kelpline.llm.store import batches, stored
 from kelpline.llm.texts import LOWER, Words
 from kelpline.sources.tables import read_table
@@ -109,22 +109,6 @@ def close_pairs(values: np.ndarray, end: np.ndarray, radius: int):
         yield row[which], 64 * word[which] + bit
 
 
-def linked(size: int, pairs) -> np.ndarray:
-    """For each of ``size`` places the first place that ``pairs`` link it to."""
-    label = np.arange(size)
-    for a, b in pairs:
-        while True:
-            x, y = label[a], label[b]
-            apart = x != y
-            if not apart.any():
-                break
-            a, b, x, y = a[apart], b[apart], x[apart], y[apart]
-            np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
-            while (label[label] != label).any():
-                label = label[label]
-    return label
-
-
 def close_links(prints: DataFrame, radius: int) -> DataFrame:
     """Links ``a, b`` that join all rows of ``prints`` (``id``, distinct ``code``) within ``radius`` bits."""
     def compare(table: pa.Table) -> pa.Table:

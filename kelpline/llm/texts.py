@@ -1,7 +1,8 @@
 """Vectorised helpers for Arrow batches of texts: bytes, words and their fingerprints.
 
 Words are maximal runs of bytes other than space and the controls 9 to 13. Fingerprints are
-64-bit polynomial hashes taken from running sums, so any span costs two look-ups.
+64-bit polynomial hashes taken from running sums, so any short span costs two look-ups. Certain
+long sequences have equal polynomials whatever the base; longer spans are hashed piece by piece.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 _BYTE_CODES = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+PIECE = 64  # codes that one polynomial covers
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,11 +65,24 @@ class Prefix:
         np.cumsum(codes * power[: len(codes)], dtype=np.uint64, out=self.sums[1:])
 
     def span(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return (self.sums[end] - self.sums[start]) * self.inverse[start]
+        out = (self.sums[end] - self.sums[start]) * self.inverse[start]
+        long = np.flatnonzero(end - start > PIECE)
+        if len(long):
+            count = -(-(end[long] - start[long]) // PIECE)
+            first = np.cumsum(count) - count
+            row = np.repeat(np.arange(len(long)), count)
+            k = np.arange(len(row)) - first[row]
+            a = start[long][row] + k * PIECE
+            b = np.minimum(a + PIECE, end[long][row])
+            pieces = mix((self.sums[b] - self.sums[a]) * self.inverse[a] + mix((k + 1).astype(np.uint64)))
+            out[long] = np.add.reduceat(pieces, first)
+        return out
 
     def windows(self, size: int) -> np.ndarray:
         """Fingerprint of every stretch of ``size`` codes, by start."""
         n = len(self.sums) - size
+        if size > PIECE and n > 0:
+            return self.span(np.arange(n), np.arange(n) + size)
         return (self.sums[size:] - self.sums[:n]) * self.inverse[:n] if n > 0 else np.zeros(0, np.uint64)
 
 

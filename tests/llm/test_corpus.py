@@ -131,8 +131,8 @@ def test_signatures_just_at_the_threshold_are_candidates(percent):
     a, b = (near_duplicates.registers(x.ravel(), np.repeat(np.arange(pairs), x.shape[1]), pairs) for x in (codes[:, own:], codes[:, : size - own]))
     x, y = (near_duplicates.band_hashes(values, near_duplicates.band_width(percent))[0] for values in (a, b))
     assert (x == y).any(1).sum() >= pairs - 2
-    least = near_duplicates.least_equal(percent, near_duplicates.BUCKETS)
-    assert near_duplicates.similar(a, b, least).sum() >= pairs - 2
+    sizes = np.full(pairs, size - own)
+    assert near_duplicates.similar(a, b, sizes, sizes, percent)[0].sum() >= pairs - 2
 
 
 def test_components_of_a_long_path(spark):

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from kelpline.llm import simhash
+from kelpline.llm.components import linked
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -70,7 +71,7 @@ def test_crowded_groups_are_split_without_losing_links(spark, monkeypatch):
     links = simhash.close_links(spark.createDataFrame(rows, "id long, code long"), 2)
     a, b = zip(*[(x.a, x.b) for x in links.collect()])
     place = {i: k for k, i in enumerate(sorted(codes))}
-    label = simhash.linked(len(place), [(np.array([place[x] for x in a]), np.array([place[x] for x in b]))])
+    label = linked(len(place), [(np.array([place[x] for x in a]), np.array([place[x] for x in b]))])
     want = plain_components(codes, 2)
     assert {i: sorted(codes)[label[k]] for i, k in place.items()} == want
 
