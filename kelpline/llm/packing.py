@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpline.llm.store import batches, stored
+from kelpline.llm.store import batches, small_batches, stored
 from kelpline.llm.tokens import encoder, tokenizer_file
 from kelpline.sources.tables import read_table
 
@@ -104,7 +104,7 @@ def pack(pieces: DataFrame, size: int = 4096, most_open: int = 4096) -> DataFram
                 [*part.columns, pa.array(placed[:, 0] + base), pa.array(placed[:, 1])], [*part.schema.names, "sequence_id", "offset"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.repartition(tasks).mapInArrow(run, f"{schema}, sequence_id long, offset long")
+    return small_batches(pieces.repartition(tasks)).mapInArrow(run, f"{schema}, sequence_id long, offset long")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose rows reach Python a few MB at a time: long values would fill the worker."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return df
+
+
 def batches(df: DataFrame, function, schema: str, megabytes: int = 2) -> DataFrame:
     """``df.mapInArrow`` with batches of about ``megabytes`` MB, however long single rows are."""
     import pyarrow as pa
@@ -46,7 +52,7 @@ def batches(df: DataFrame, function, schema: str, megabytes: int = 2) -> DataFra
         if held:
             yield from function(pa.Table.from_batches(held)).to_batches()
 
-    return df.mapInArrow(run, schema)
+    return small_batches(df).mapInArrow(run, schema)
 
 
 def grouped(df: DataFrame, key: str, name: str) -> DataFrame:

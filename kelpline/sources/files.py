@@ -1,4 +1,4 @@
-"""Opening one file named by a Spark file listing, inside a task."""
+"""Single files: opening one inside a task, and streaming from one."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import os
 import urllib.parse
 from typing import BinaryIO
 
+from pyspark.sql import SparkSession
+
 
 def open_input(path: str) -> BinaryIO:
     """A readable binary file for ``path`` (a Spark path such as 'file:/a b.csv' or 's3a://...').
@@ -30,3 +32,16 @@ def read_bytes(path: str) -> bytes:
     """Whole content of the file at ``path``."""
     with open_input(path) as f:
         return f.read()
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """``path`` as a stream can read it.
+
+    A stream takes a path for a folder unless it is a pattern. A single file is named by a pattern
+    that matches nothing else: its last letter in brackets.
+    """
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.exists(file) and system.getFileStatus(file).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path

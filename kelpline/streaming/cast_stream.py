@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kelpline.operators import casts as C
 from kelpline.session import configure, output_dir, stream_name
+from kelpline.sources.files import stream_path
 
 LINE_SCHEMA = "source_path string, row_no int, cells array<string>"
 LANDED_SCHEMA = LINE_SCHEMA + ", bucket int"
@@ -104,17 +105,18 @@ def run_cast_stream(
 ) -> DataFrame:
     """Stage every line file available now; return all staged rows committed so far.
 
-    Lines are the Parquet files in ``lines_dir`` whose names match ``file_pattern``. By default
-    the stream's checkpoint lies beside the table it fills, so that a new application resumes.
+    Lines are the Parquet files in ``lines_dir`` whose names match ``file_pattern``, or the one
+    file that ``lines_dir`` names. By default the stream's checkpoint lies beside the table it fills, so that a new application resumes.
     """
     configure(spark)
     table = stream_name(table, lines_dir, file_pattern)
     base = f"{(root or output_dir(spark)).rstrip('/')}/{table}"
+    source = stream_path(spark, lines_dir)
     stream = (
         spark.readStream.schema(LINE_SCHEMA)
         .option("pathGlobFilter", file_pattern)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(lines_dir)
+        .parquet(source)
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:

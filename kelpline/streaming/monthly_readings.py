@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kelpline.plans import storage
 from kelpline.session import configure, stream_name
+from kelpline.sources.files import stream_path
 
 
 def monthly_counts_stream(readings: DataFrame, sample: DataFrame) -> DataFrame:
@@ -41,19 +42,21 @@ def run_monthly_readings(
 ) -> DataFrame:
     """Process every reading file available now, then return the current counts table.
 
-    Readings are the Parquet files in ``readings_dir`` whose names match ``file_pattern``.
+    Readings are the Parquet files in ``readings_dir`` whose names match ``file_pattern``, or the
+    one file that ``readings_dir`` names.
 
     The same ``checkpoint`` folder must be given on every run of one job; by default it is
     beside the counts table, so that a new application resumes.
     """
     configure(spark)
     table = stream_name(table, readings_dir, file_pattern)
-    schema = spark.read.option("pathGlobFilter", file_pattern).parquet(readings_dir).schema
+    source = stream_path(spark, readings_dir)
+    schema = spark.read.option("pathGlobFilter", file_pattern).parquet(source).schema
     stream = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", file_pattern)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(readings_dir)
+        .parquet(source)
     )
     counts = monthly_counts_stream(stream, sample)
     location = checkpoint or f"{storage.table_root(spark, table, root)}/_checkpoint"

@@ -70,3 +70,18 @@ def test_monthly_readings_restart_counts_once(spark, sf001, scratch_dir):
     batch = monthly_counts_stream(readings, t["sample"])
     cols = ["samp_measurement", "month", "n_readings"]
     assert_same_rows(rows_of_spark(final, cols), rows_of_spark(batch, cols))
+
+
+def test_streams_read_a_single_file_among_others(spark, sf0001, scratch_dir):
+    t = open_tables(spark, sf0001)
+    for name in ("cast_line", "sampmeas"):
+        t[name].coalesce(1).write.parquet(f"{scratch_dir}/parts/{name}")
+        [file] = [f for f in os.listdir(f"{scratch_dir}/parts/{name}") if f.endswith(".parquet")]
+        os.rename(f"{scratch_dir}/parts/{name}/{file}", f"{scratch_dir}/{name}.parquet")
+    t["sample"].write.parquet(f"{scratch_dir}/sample.parquet")
+    for _ in range(2):  # the second run has nothing new to read
+        staged = run_cast_stream(spark, f"{scratch_dir}/cast_line.parquet", root=f"{scratch_dir}/out")
+        counts = run_monthly_readings(spark, f"{scratch_dir}/sampmeas.parquet", t["sample"], root=f"{scratch_dir}/out")
+    assert_same_rows(rows_of_spark(staged, casts.STAGED_COLUMNS), rows_of_spark(casts.stage_cast_files(t["cast_line"]), casts.STAGED_COLUMNS))
+    names = ["samp_measurement", "month", "n_readings"]
+    assert_same_rows(rows_of_spark(counts, names), rows_of_spark(monthly_counts_stream(t["sampmeas"], t["sample"]), names))
