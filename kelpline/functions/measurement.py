@@ -62,6 +62,11 @@ def parse_qualifiers(value: Column, lab_flags: Column) -> Column:
     )
 
 
+def is_rejected(passed: Column) -> Column:
+    """Whether a reading is rejected: it failed calibration. Untested readings are not."""
+    return F.coalesce(passed == F.lit(False), F.lit(False))
+
+
 def with_rejected(meas: Column, failed: Column) -> Column:
     """``meas`` with ``rejected`` set true where ``failed`` is true; other fields unchanged.
 

@@ -264,12 +264,13 @@ STAGED_COLUMNS = [
 ]
 
 
-def stage_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def stage_lines(lines: DataFrame, headers: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Unpivot kept lines into one row per value position, with that position's header.
 
     Value positions run from the layout's pressure position to the last header position.
     ``headers`` is the output of ``normalize_cast_headers`` (one row per file and position),
-    gathered per file into arrays so the unpivoted rows need no further join.
+    gathered per file into arrays so the unpivoted rows need no further join. Columns of
+    ``lines`` named in ``also`` are kept with every value.
     """
     per_file = headers.groupBy("source_path").agg(
         F.array_sort(F.collect_list(F.struct("col_pos", "col_name", "units", "status"))).alias("_cols")
@@ -280,7 +281,7 @@ def stage_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         "_vals",
         F.filter(F.col("_cols"), lambda c: c.getField("col_pos") >= start),
     ).select(
-        "source_path", "source_filename", "cast_type", "layout", "row_no", "station", "cells",
+        "source_path", "source_filename", "cast_type", "layout", "row_no", "station", "cells", *also,
         F.explode("_vals").alias("_c"),
     )
     return staged.select(
@@ -295,6 +296,7 @@ def stage_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         F.col("_c.units").alias("units"),
         F.col("_c.status").alias("ctd_status"),
         F.try_element_at("cells", F.col("_c.col_pos")).alias("result_value"),
+        *also,
     )
 
 

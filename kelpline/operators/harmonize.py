@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kelpline.functions import measurement as M
-from kelpline.functions.numeric import fixed3
 from kelpline.functions.text import combine_flags
 
 REPORT_COLUMNS = [
@@ -124,40 +123,6 @@ def combine_qc_flags(df: DataFrame, qc: str, qf: str, qa: str, out: str = "flags
     return df.withColumn(out, combine_flags(F.col(qc), F.col(qf), F.col(qa)))
 
 
-# Measurement classes from the vocabulary each translation points into.
-CLASS_BY_VOCAB = {"sampmeascode": "field", "analyte": "lab", "taxon": "species"}
-
-
-def measurement_classes(code_map: DataFrame) -> DataFrame:
-    """Per provider and source code: field, lab or species, from the translation tables.
-
-    A code translated into more than one class is labelled by the first of field, lab,
-    species (a provider's sensor channel that is also a lab analyte stays a field reading).
-    """
-    cls = None
-    for vocab_name, label in CLASS_BY_VOCAB.items():
-        cond = F.col("vocab") == vocab_name
-        cls = F.when(cond, F.lit(label)) if cls is None else cls.when(cond, F.lit(label))
-    rank = F.when(F.col("class") == "field", 1).when(F.col("class") == "lab", 2).otherwise(3)
-    rows = code_map.select("source", "source_code", cls.alias("class")).where(F.col("class").isNotNull())
-    best = rows.groupBy("source", "source_code").agg(F.min(F.struct(rank.alias("r"), F.col("class"))).alias("b"))
-    return best.select("source", "source_code", F.col("b.class").alias("class"))
-
-
-def classify_measurements(
-    staged: DataFrame, classes: DataFrame, source: str, default: str = "lab", name_col: str = "col_name"
-) -> DataFrame:
-    """Label each staged row field, lab or species from the provider's class list.
-
-    Unlisted parameters take ``default`` (lab for most providers).
-    """
-    rules = classes.where(F.col("source") == F.lit(source)).select(
-        F.col("source_code").alias("_code"), F.col("class").alias("_class")
-    )
-    out = staged.join(rules, on=F.col(name_col) == F.col("_code"), how="left")
-    return out.withColumn("measurement_class", F.coalesce(F.col("_class"), F.lit(default))).drop("_code", "_class")
-
-
 def apply_column_dictionary(staged: DataFrame, dictionary: DataFrame, keep_unlisted: bool = False) -> DataFrame:
     """Attach category, load flag and missing units by column name; keep loadable rows.
 
@@ -177,78 +142,13 @@ def apply_column_dictionary(staged: DataFrame, dictionary: DataFrame, keep_unlis
     )
 
 
-def correct_identifiers(staged: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Apply logged identifier fixes: ``fixes`` has ``column, wrong, right``.
-
-    A fix with a null ``right`` deletes the rows holding ``wrong`` in that column; other
-    fixes replace the value. Columns named in the log must exist in ``staged``.
-    """
-    out = staged
-    columns = [r["column"] for r in fixes.select("column").distinct().collect()]
-    for column in columns:
-        log = fixes.where(F.col("column") == column).select(
-            F.col("wrong").alias("_wrong"), F.col("right").alias("_right"), F.lit(True).alias("_logged")
-        ).dropDuplicates(["_wrong"])
-        out = out.join(log, on=F.col(column) == F.col("_wrong"), how="left")
-        out = out.where(~(F.coalesce(F.col("_logged"), F.lit(False)) & F.col("_right").isNull()))
-        out = out.withColumn(column, F.coalesce(F.col("_right"), F.col(column))).drop("_wrong", "_right", "_logged")
-    return out
-
-
-# Natural sample id templates of other providers: parts joined by '_' and the time format.
-KEY_TEMPLATES = {
-    "ecology": (["'WA_Ecology'", "station", "depth", "cast", "time"], "yyyyMMddHHmm"),
-    "dfo": (["cruise", "station", "sample_no", "cast", "time"], "yyyyMMddHHmm"),
-    "king_county_ctd": (["station", "time", "depth", "updown"], "yyyyMMddHHmmss"),
-    "king_county_mooring": (["station", "time"], "yyyyMMddHHmmss"),
-    "king_county_bottle": (["station", "time", "depth_opt", "'Up'"], "yyyyMMddHHmmss"),
-    "king_county_species": (["station", "time"], "yyyyMMdd"),
-    "orca": (["station", "depth1", "time"], "yyyyMMddHHmmss"),
-    "padilla_bay": (["station", "depth_opt", "time"], "yyyyMMddHHmm"),
-}
-
-
-def sample_key(template: str, parts: dict[str, Column], time: Column) -> Column:
-    """Build a provider's natural sample id from named part columns and a time column.
-
-    Part names of a template: a quoted literal, a column of ``parts``, ``time`` (printed
-    in the template's format), ``depth`` (three decimals), ``depth1`` (one decimal),
-    ``depth_opt`` (three decimals, left out when null) and ``updown`` (Down or Up from
-    ``parts['cast']``). Any other missing part makes the id null.
-    """
-    names, fmt = KEY_TEMPLATES[template]
-    cols, required = [], []
-    for name in names:
-        if name.startswith("'"):
-            c = F.lit(name.strip("'"))
-        elif name == "time":
-            c = F.date_format(time, fmt)
-        elif name == "depth":
-            c = fixed3(parts["depth"])
-        elif name == "depth1":
-            c = parts["depth"].try_cast("decimal(38,1)").cast("string")
-        elif name == "depth_opt":
-            cols.append(fixed3(parts["depth"]))
-            continue
-        elif name == "updown":
-            c = F.when(F.col("cast_type") == "downcast", "Down").when(F.col("cast_type") == "upcast", "Up")
-        else:
-            c = parts[name]
-        cols.append(c)
-        required.append(c)
-    complete = None
-    for c in required:
-        complete = c.isNotNull() if complete is None else (complete & c.isNotNull())
-    return F.when(complete, F.concat_ws("_", *cols))
-
-
 def location_key(name: Column, prefix: str | None = None, upper: bool = False, from_file: bool = False) -> Column:
     """A provider's location key.
 
     ``from_file`` takes the part of a file name before the first '_' (a station name that
     leads the file name); otherwise the name is used, optionally upper-cased, and joined to
     ``prefix`` with '_'. Examples: 'PIER7_spring to autumn.csv' from a file gives
-    'PIER7'; 'pdbpfmet' with prefix 'PadillaBay' and upper case gives 'PadillaBay_PDBPFMET'.
+    'PIER7'; 'gull2' with prefix 'HeronCove' and upper case gives 'HeronCove_GULL2'.
     """
     key = F.substring_index(name, "_", 1) if from_file else name
     if upper:

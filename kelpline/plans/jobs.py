@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelpline.functions import measurement as M
 from kelpline.operators import casts as C
 from kelpline.operators import coverage as CV
 from kelpline.operators import documents as D
 from kelpline.operators import harmonize as H
 from kelpline.operators import merge as MG
 from kelpline.operators import profiles as PF
+from kelpline.operators import providers as PR
 from kelpline.operators import quality as Q
 from kelpline.operators import regions as R
 from kelpline.operators import reports as RP
@@ -24,9 +26,10 @@ from kelpline.operators import summaries as S
 from kelpline.operators import views as V
 from kelpline.plans import publish as P
 from kelpline.plans import storage
-from kelpline.session import output_dir
+from kelpline.session import checkpoint_dir, output_dir
 from kelpline.sources import published as PB
 from kelpline.sources.tables import open_tables, table_path
+from kelpline.sources.workbooks import workbook_lines
 from kelpline.streaming.cast_stream import run_cast_stream
 from kelpline.streaming.monthly_readings import run_monthly_readings
 
@@ -284,15 +287,6 @@ def stream_monthly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_monthly_readings(spark, table_path(data_dir, "sampmeas"), t["sample"])
 
 
-def classify_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged cast values labelled field, lab or species from the provider's translations."""
-    t = open_tables(spark, data_dir)
-    staged = C.stage_cast_files(t["cast_line"])
-    return H.classify_measurements(staged, H.measurement_classes(t["code_map"]), source="nso").select(
-        "source_path", "row_no", "col_pos", "col_name", "measurement_class"
-    )
-
-
 def apply_column_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged cast values kept by the provider's column dictionary, with missing units filled in."""
     t = open_tables(spark, data_dir)
@@ -302,70 +296,84 @@ def apply_column_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.apply_column_dictionary(staged, dictionary)
 
 
+# --- loading providers' readings -----------------------------------------------------
+
+
+def correct_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers' readings with the logged fixes of cruise and station names."""
+    t = open_tables(spark, data_dir)
+    return PR.correct_identifiers(t["provider_reading"], t["provider_rule"])
+
+
+def classify_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers' readings labelled field, lab or species by the providers' lists."""
+    t = open_tables(spark, data_dir)
+    return PR.classify(t["provider_reading"], t["provider_rule"]).select("reading_id", "source", "file_kind", "col_name", "category")
+
+
 def provider_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Natural sample ids of each kept cast line under every provider key template."""
-    lines = C.with_times(C.clean_lines(_cast_lines(spark, data_dir)))
-    depth = C.to_number(F.try_element_at("cells", C.by_layout(C.DEPTH_POS)))
-    parts = {
-        "station": F.col("station"),
-        "cruise": F.try_element_at("cells", F.col("cruise_pos")),
-        "cast": F.try_element_at("cells", F.col("cast_pos")),
-        "sample_no": F.col("row_no").cast("string"),
-        "depth": depth,
-    }
-    keys = F.array(
-        *[
-            F.struct(F.lit(name).alias("template"), H.sample_key(name, parts, F.col("pst_time")).alias("sample_id"))
-            for name in H.KEY_TEMPLATES
-        ]
-    )
-    return lines.select("source_path", "row_no", F.explode(keys).alias("k")).select(
-        "source_path", "row_no", "k.template", "k.sample_id"
-    )
+    """Natural sample ids of providers' readings, from the corrected names."""
+    t = open_tables(spark, data_dir)
+    rows = PR.classify(PR.correct_identifiers(t["provider_reading"], t["provider_rule"]), t["provider_rule"])
+    return PR.with_sample_ids(rows, t["provider_rule"]).select("reading_id", "source", "file_kind", "sample_id")
+
+
+def combine_qc_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three quality flags of providers' readings as one text."""
+    rows = open_tables(spark, data_dir)["provider_reading"].select("reading_id", "qc", "qf", "qa")
+    return H.combine_qc_flags(rows, "qc", "qf", "qa")
+
+
+def reject_uncalibrated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers' readings as measurements, rejected where they failed calibration."""
+    rows = PR.with_results(open_tables(spark, data_dir)["provider_reading"])
+    rows = rows.withColumn("meas_value", M.parse_qualifiers(F.col("result"), F.lit("")))
+    return H.reject_uncalibrated(rows, F.col("passed")).select("reading_id", "passed", "meas_value")
+
+
+def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the first sheets of all spreadsheet cast files."""
+    return workbook_lines(open_tables(spark, data_dir)["cast_workbook"])
+
+
+def _load(prepared: DataFrame, name: str, keep: list[str]) -> DataFrame:
+    """Store readings with a ``reason`` apart and all others by category, each table only if it changes."""
+    checkpoint_dir(prepared.sparkSession)
+    prepared = prepared.checkpoint()
+    storage.materialize_changes(prepared.where("reason is not null").select(*keep, "reason"), f"unloaded_{name}")
+    loaded = prepared.where("reason is null").select(*PR.KEY, *PR.VALUES).distinct()
+    tables = [storage.materialize_changes(loaded.where(F.col("category") == c), f"loaded_{name}_{c}") for c in ("field", "lab", "species")]
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
+def load_provider_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct, clean, classify, translate, key and flag providers' readings, and store them.
+
+    Field, lab and species readings go into tables of their own. Those that can't be loaded are kept
+    in ``unloaded_provider_readings`` with the reason. Loading the same readings again changes nothing.
+    """
+    t = open_tables(spark, data_dir)
+    prepared = PR.prepared_readings(t["provider_reading"], t["provider_rule"], t["code_map"])
+    return _load(prepared, "provider_readings", ["reading_id", *PR.KEY])
 
 
 def load_cast_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw cast lines to loaded sensor readings: stage, drop missing values and housekeeping
-    channels, translate codes, classify, key and store field, lab and species readings.
+    """Raw cast lines to loaded readings: stage, drop missing values and housekeeping channels,
+    classify and translate by the column dictionary, key and store.
 
-    Readings without a sample id or without one parameter code are stored apart, in
-    ``unloaded_cast_readings``, with the reason. Cast files do not name a study, method or replicate: the study is the cruise code that
-    leads the file name, the method 'CTD' and the replicate '1'.
+    Field, lab and species readings go into tables of their own, those that can't be loaded into
+    ``unloaded_cast_readings`` with the reason. A file saved twice gives each reading once.
     """
     t = open_tables(spark, data_dir)
     lines = t["cast_line"]
     heads = C.header_table(lines)
     kept = C.with_sample_keys(C.with_times(C.clean_lines(lines, heads)))
-    staged = C.stage_lines(kept, C.normalize_cast_headers(lines))
-    staged = C.exclude_parameters(C.drop_missing_values(staged))
-    keys = kept.select("source_path", "row_no", "sample_id")
-    staged = staged.join(keys, ["source_path", "row_no"], "inner")
-    codes = H.translate_codes(staged, t["code_map"], source="nso")
-    staged = staged.join(codes, ["source_path", "row_no", "col_pos"], "inner")
-    staged = H.classify_measurements(staged, H.measurement_classes(t["code_map"]), source="nso")
-    reason = F.when(F.col("sample_id").isNull(), "no sample id").when(F.col("parameter_code").isNull(), "no single parameter code")
-    staged = staged.withColumn("reason", reason)
-    apart = staged.where("reason is not null").select("source_path", "row_no", "col_pos", "measurement_class", "reason")
-    storage.write_version(apart, "unloaded_cast_readings")
-    readings = staged.where("reason is null").select(
-        F.regexp_extract("source_filename", r"^([^_]*)", 1).alias("study_id"),
-        "sample_id",
-        F.col("parameter_code").alias("samp_measurement"),
-        F.lit("CTD").alias("field_meas_method"),
-        F.lit("1").alias("replicate"),
-        F.struct(
-            C.to_number(F.col("result_value")).alias("value"),
-            F.lit(False).alias("undetected"),
-            F.lit(False).alias("estimated"),
-            F.lit(False).alias("rejected"),
-            F.lit(False).alias("greater_than"),
-        ).alias("meas_value"),
-        F.col("unit_code").alias("units"),
-        F.col("ctd_status").alias("validator_flags"),
-        F.col("cast_type").alias("comments"),
-        "measurement_class",
-    )
-    return storage.materialize(readings, "loaded_cast_readings")
+    staged = C.stage_lines(kept, C.normalize_cast_headers(lines, heads), also=["sample_id"])
+    staged = C.exclude_parameters(C.drop_missing_values(staged)).withColumn("source", F.lit("nso"))
+    listed = PR.with_dictionary(staged, t["provider_rule"]).withColumn("category", F.col("listed_category"))
+    readings = PR.with_results(PR.with_codes(listed, t["code_map"]))
+    readings = readings.withColumn("validator_flags", F.col("ctd_status")).withColumn("rejected", F.lit(False))
+    return _load(PR.with_reasons(readings), "cast_readings", ["source_path", "row_no", "col_pos", *PR.KEY])
 
 
 def translation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -131,3 +132,24 @@ def read_tags(spark: SparkSession, path: str) -> dict[str, str]:
     except Exception:  # a version written without tags
         return {}
     return {r["key"]: r["value"] for r in rows}
+
+
+def content_digest(df: DataFrame) -> str:
+    """A text that is the same for the same rows in any order, repeats counted."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), *df.columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    return "-".join(str(x) for x in df.agg(F.count(F.lit(1)), *sums).first()) + "-" + df.schema.simpleString()
+
+
+def materialize_changes(df: DataFrame, name: str, *, root: str | None = None) -> DataFrame:
+    """Like ``materialize``, but a stored table that holds the same rows already is left as it is.
+
+    ``df`` is computed twice if there are changes, so it should come from stored rows.
+    """
+    spark, digest = df.sparkSession, content_digest(df)
+    try:
+        entry = latest_version(spark, name, root)
+        if read_tags(spark, entry["path"]).get("content") == digest:
+            return read_version(spark, entry)
+    except (FileNotFoundError, AnalysisException):
+        pass  # not stored yet
+    return materialize(df, name, root=root, tags={"content": digest})

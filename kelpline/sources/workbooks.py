@@ -1,8 +1,8 @@
 """Spreadsheet cast files: the first sheet of many XLSX workbooks as line rows.
 
-Workbooks are listed with Spark's ``binaryFile`` source and parsed inside tasks by a
-Pandas UDF, one workbook at a time, with the standard library's ``zipfile`` and XML
-parser. The output has the shape of the text cast files, ``(source_path, row_no, cells)``,
+Workbooks lie in a folder, listed with Spark's ``binaryFile`` source, or in a table with their
+content. They are parsed inside tasks, one at a time, with the standard library's ``zipfile``
+and XML parser. The output has the shape of the text cast files, ``(source_path, row_no, cells)``,
 so the rest of the cast ingest applies unchanged. Cells missing from a row read as empty
 text, as an empty field of a CSV line would.
 """
@@ -80,17 +80,26 @@ def sheet_rows(content: bytes) -> list[tuple[int, list[str]]]:
     return rows
 
 
+def _lines(path: str, content: bytes) -> pd.DataFrame:
+    rows = sheet_rows(content)
+    numbers = pd.Series([r[0] for r in rows], dtype="int32")
+    return pd.DataFrame({"source_path": [path] * len(rows), "row_no": numbers, "cells": [r[1] for r in rows]})
+
+
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path in batch["path"]:
-            rows = sheet_rows(read_bytes(path))
-            yield pd.DataFrame(
-                {
-                    "source_path": [path] * len(rows),
-                    "row_no": pd.Series([r[0] for r in rows], dtype="int32"),
-                    "cells": [r[1] for r in rows],
-                }
-            )
+            yield _lines(path, read_bytes(path))
+
+
+def workbook_lines(workbooks: DataFrame) -> DataFrame:
+    """Line rows of the first sheet of every workbook of a table (``source_path, content``)."""
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["source_path"], batch["content"]):
+                yield _lines(path, content)
+
+    return workbooks.select("source_path", "content").mapInPandas(parse, LINES_SCHEMA)
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:

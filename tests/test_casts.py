@@ -174,27 +174,21 @@ def test_read_cast_lines_round_trip(spark, scratch_dir):
 
 def test_default_cast_type_and_location_keys(spark):
     df = spark.createDataFrame(
-        [("field", "PIER7_spring to autumn.csv", "pdbpfmet"), ("lab", "PSP1_x.csv", "PSP1"), ("x", "a", None)],
+        [("field", "PIER7_spring to autumn.csv", "gull2"), ("lab", "PSP1_x.csv", "PSP1"), ("x", "a", None)],
         "cls string, file string, name string",
     )
     got = df.select(
         C.default_cast_type(F.col("cls")).alias("t"),
         H.location_key(F.col("file"), from_file=True).alias("f"),
-        H.location_key(F.col("name"), prefix="PadillaBay", upper=True).alias("p"),
+        H.location_key(F.col("name"), prefix="HeronCove", upper=True).alias("p"),
     ).collect()
     assert [tuple(r) for r in got] == [
-        ("downcast", "PIER7", "PadillaBay_PDBPFMET"),
-        ("upcast", "PSP1", "PadillaBay_PSP1"),
+        ("downcast", "PIER7", "HeronCove_GULL2"),
+        ("upcast", "PSP1", "HeronCove_PSP1"),
         (None, "a", None),
     ]
 
 
-def test_bottle_sample_key_leaves_out_a_missing_depth(spark):
-    df = spark.sql("SELECT 'ABC1' AS station, timestamp_ntz'2020-03-04 05:06:07' AS t, explode(array(1.5, NULL)) AS depth")
-    key = H.sample_key("king_county_bottle", {"station": F.col("station"), "depth": F.col("depth")}, F.col("t"))
-    assert [r[0] for r in df.select(key).collect()] == ["ABC1_20200304050607_1.500_Up", "ABC1_20200304050607_Up"]
-
-
 def test_missing_value_rules_and_categories(spark):
     staged = C.stage_cast_files(made_up_lines(spark))
     # A made-up rule: 9.5 is a missing value on depth channels of this provider.

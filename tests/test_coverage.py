@@ -61,10 +61,3 @@ def test_cast_lines_are_counted_without_sorting(spark, sf0001):
     plan = casts.header_table(open_tables(spark, sf0001)["cast_line"])._jdf.queryExecution().executedPlan().toString()
     by_sorting = plan.count("SortAggregate")
     assert by_sorting == 2 and "LessThanOrEqual(row_no,3)" in plan  # of the header lines alone
-
-
-def test_every_kind_of_cast_reading_loads(spark, sf0001):
-    loaded = jobs.load_cast_readings(spark, sf0001)
-    assert loaded.where("samp_measurement is null or sample_id is null").isEmpty()
-    apart = storage.read_latest(spark, "unloaded_cast_readings")
-    assert apart.where("reason is null").isEmpty() and not apart.isEmpty()
