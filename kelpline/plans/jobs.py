@@ -23,6 +23,7 @@ from kelpline.operators import quality as Q
 from kelpline.operators import regions as R
 from kelpline.operators import reports as RP
 from kelpline.operators import summaries as S
+from kelpline.operators import trends as TR
 from kelpline.operators import views as V
 from kelpline.plans import publish as P
 from kelpline.plans import storage
@@ -143,6 +144,10 @@ def sampling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return CV.sampling_gaps(S.stacked_views(open_tables(spark, data_dir)))
 
 
+def parameter_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.parameter_trends(S.stacked_views(open_tables(spark, data_dir)).where(F.col("data_type") != S.SPECIES))
+
+
 def community_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return CV.community_metrics(open_tables(spark, data_dir)["spabund"])
 
@@ -438,6 +443,17 @@ def publish_ctd(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.publish(open_tables(spark, data_dir), "ctd", _publish_root(spark))
 
 
+def refresh_published_ctd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the CTD readings loaded before the cutoff, then bring the dataset up to date with later ones.
+
+    Returns the partitions that gained rows. Those without new rows keep their files.
+    """
+    t = open_tables(spark, data_dir)
+    stored, loaded = MG.split_at(t["sampmeas"], UPSERT_CUTOFF)
+    P.publish(t.with_table("sampmeas", stored), "ctd", _publish_root(spark))
+    return P.refresh(t, "ctd", _publish_root(spark), loaded, f"from_{UPSERT_CUTOFF[:10]}")
+
+
 def publish_mooring(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.publish(open_tables(spark, data_dir), "mooring", _publish_root(spark))
 

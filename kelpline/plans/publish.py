@@ -21,6 +21,8 @@ from pyspark.storagelevel import StorageLevel
 from kelpline.operators import summaries as S
 from kelpline.operators import views as V
 from kelpline.plans import storage
+from kelpline.session import checkpoint_dir
+from kelpline.sources.tables import Tables
 
 # Allow-lists applied when an export is filtered to indicator parameters.
 SENSOR_INDICATORS = (
@@ -213,6 +215,36 @@ def publish_all(
         context.unpersist()
 
 
+def refresh(t: Tables, dataset: str, root: str, readings: DataFrame, load: str) -> DataFrame:
+    """Add newly loaded sensor ``readings`` to a published dataset, rewriting only the partitions they touch.
+
+    Returns each of these partitions with its rows before and after. A load is added once: when its
+    name is known to the newest version, nothing is written and the same report returned. Stopping a
+    run leaves the version before it in place.
+    """
+    spark, spec = t.spark, DATASETS[dataset]
+    entry = storage.latest_version(spark, spec.name, root)
+    report = f"{spec.name}_{load}_changes"
+    if load in (entry["loads"] or ()):
+        return storage.read_latest(spark, report, root)
+    checkpoint_dir(spark)
+    new = dataset_frame(t.with_table("sampmeas", readings), dataset).checkpoint()
+    count = F.count(F.lit(1))
+    # At most one row for each provider and year.
+    gained = {tuple(r)[:2]: r.n for r in new.groupBy(*PARTITION_KEYS).agg(count.alias("n")).collect()}
+    before = storage.read_partitions(spark, entry, gained)
+    had = {tuple(r)[:2]: r.n for r in before.groupBy(*PARTITION_KEYS).agg(count.alias("n")).collect()}
+    rows = [(*key, had.get(key, 0), had.get(key, 0) + n) for key, n in gained.items()]
+    changes = spark.createDataFrame(rows, "provider_key string, year int, n_before bigint, n_after bigint")
+    changes = storage.materialize(changes, report, root=root)
+    if gained:
+        storage.write_version(
+            before.unionByName(new), spec.name, root=root, partition_by=PARTITION_KEYS, tags=storage.read_tags(spark, entry["path"]),
+            summary_metadata=True, sort_within=spec.sort_within, replaces=entry, loads=[*(entry["loads"] or ()), load],
+        )
+    return changes
+
+
 def published_path(spark: SparkSession, dataset: str, root: str) -> str:
     return storage.latest_version(spark, DATASETS[dataset].name, root)["path"]
 

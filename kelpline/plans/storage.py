@@ -5,12 +5,17 @@ A table lives under ``<root>/<name>/``. Each write goes to a new version folder
 table's manifest ``<root>/<name>/_versions``. Readers open the newest version in the
 manifest, so an interrupted write is never seen and a rerun simply adds a newer version.
 Nothing is deleted: earlier versions stay until an operator removes them.
+
+A version may take partitions from earlier ones: its manifest row then lists the partition
+folders by the version that wrote them (``layers``). Replacing a few partitions so writes these
+alone, and all others keep their files.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +42,10 @@ def table_root(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 
 def _manifest_schema() -> str:
-    return "run_id string, path string, format string, schema_json string, partition_by array<string>"
+    return (
+        "run_id string, path string, format string, schema_json string, partition_by array<string>, "
+        "layers map<string, array<string>>, loads array<string>"
+    )
 
 
 def write_version(
@@ -50,8 +58,14 @@ def write_version(
     fmt: str = "parquet",
     summary_metadata: bool = False,
     sort_within: Sequence[str] = (),
+    replaces: Mapping | None = None,
+    loads: Sequence[str] = (),
 ) -> str:
-    """Write ``df`` as a new version of table ``name`` and publish it; returns its path."""
+    """Write ``df`` as a new version of table ``name`` and publish it; returns its path.
+
+    With ``replaces``, the manifest entry of an earlier version, only the partitions that occur in
+    ``df`` are replaced and the others taken over. ``loads`` names the loads that the version holds.
+    """
     spark = df.sparkSession
     base = table_root(spark, name, root)
     run = run_id()
@@ -84,8 +98,14 @@ def write_version(
         writer.options(**CSV_OPTIONS).option("nullValue", "").csv(path)
     else:
         writer.format(fmt).save(path)
+    layers = None
+    if replaces:
+        written = partition_folders(spark, {"path": path, "schema_json": df.schema.json(), "partition_by": partition_by})
+        new = {folder for folders in written.values() for folder in folders}
+        kept = {p: [f for f in folders if f not in new] for p, folders in partition_folders(spark, replaces).items()}
+        layers = {p: folders for p, folders in (kept | written).items() if folders}
     manifest = spark.createDataFrame(
-        [(run, path, fmt, df.schema.json(), list(partition_by))], _manifest_schema()
+        [(run, path, fmt, df.schema.json(), list(partition_by), layers, list(loads))], _manifest_schema()
     )
     manifest.coalesce(1).write.mode("append").json(f"{base}/{MANIFEST}")
     return path
@@ -101,9 +121,41 @@ def latest_version(spark: SparkSession, name: str, root: str | None = None) -> d
     return row.asDict()
 
 
+def partition_folders(spark: SparkSession, entry: Mapping) -> dict[str, list[str]]:
+    """A version's partition folders, by the path of the version that wrote them."""
+    if entry.get("layers"):
+        return dict(entry["layers"])
+    schema, depth = StructType.fromJson(json.loads(entry["schema_json"])), len(entry["partition_by"])
+    files = spark.read.schema(schema).parquet(entry["path"]).inputFiles()  # one listing, no file is opened
+    return {entry["path"]: sorted({"/".join(unquote(f).split("/")[-depth - 1 : -1]) for f in files if not f.rsplit("/", 1)[1].startswith("_")})}
+
+
+def _folder_values(folder: str) -> tuple[str | None, ...]:
+    """Partition values, as text, from a folder name such as 'a=x/b=2010'."""
+    values = [unquote(part.split("=", 1)[1]) for part in folder.split("/")]
+    return tuple(None if v == "__HIVE_DEFAULT_PARTITION__" else v for v in values)
+
+
+def read_partitions(spark: SparkSession, entry: Mapping, wanted: Iterable[tuple]) -> DataFrame:
+    """The rows of a version in the partitions with the ``wanted`` values; no other file is read."""
+    wanted = {tuple(None if v is None else str(v) for v in values) for values in wanted}
+    layers = {p: [f for f in folders if _folder_values(f) in wanted] for p, folders in partition_folders(spark, entry).items()}
+    return _read_layers(spark, StructType.fromJson(json.loads(entry["schema_json"])), layers)
+
+
+def _read_layers(spark: SparkSession, schema: StructType, layers: Mapping[str, Sequence[str]]) -> DataFrame:
+    out = spark.createDataFrame([], schema)
+    for path, folders in layers.items():
+        if folders:
+            out = out.union(spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{f}" for f in folders]).select(*schema.fieldNames()))
+    return out
+
+
 def read_version(spark: SparkSession, entry: Mapping) -> DataFrame:
     schema = StructType.fromJson(json.loads(entry["schema_json"]))
     fmt = entry["format"]
+    if entry.get("layers"):
+        return _read_layers(spark, schema, entry["layers"])
     if fmt == "csv":
         return spark.read.options(**CSV_READ_OPTIONS).csv(entry["path"])
     # The stored schema makes an empty version readable and keeps partition column types.

@@ -29,13 +29,13 @@ def _row_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"path": batch["path"], "row_groups": pd.Series(counts, dtype="int64")})
 
 
-def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """Paths of the Parquet data files below ``path`` (hidden sidecars and summaries excluded)."""
+def data_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Paths of the Parquet data files below ``paths`` (hidden sidecars and summaries excluded)."""
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .load(path)
+        .load(list(paths))
         .select("path")
     )
     return files
@@ -47,7 +47,8 @@ def describe_dataset(spark: SparkSession, name: str, root: str) -> DataFrame:
     df = storage.read_version(spark, entry)
     columns = [f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields]
     tags = [f"{k}={v}" for k, v in sorted(storage.read_tags(spark, entry["path"]).items())]
-    files = data_files(spark, entry["path"])
+    layers = entry["layers"] or {entry["path"]: [""]}
+    files = data_files(spark, *[f"{path}/{folder}" for path, folders in layers.items() for folder in folders])
     groups = files.mapInPandas(_row_groups, "path string, row_groups long").agg(
         F.count(F.lit(1)).alias("n_files"), F.coalesce(F.sum("row_groups"), F.lit(0)).alias("n_row_groups")
     )

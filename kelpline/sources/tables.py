@@ -69,6 +69,12 @@ class Tables(Mapping):
             self._shared[name] = build()
         return self._shared[name]
 
+    def with_table(self, name: str, rows: DataFrame) -> Tables:
+        """These tables with other ``rows`` in one that no shared value is derived from."""
+        out = Tables(self.spark, self.data_dir, self._names)
+        out._cache, out._shared = self._cache | {name: rows}, self._shared
+        return out
+
     def __iter__(self):
         return iter(self._names)
 

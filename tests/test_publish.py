@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, rows_of_spark
-from kelpline.operators import views
+from kelpline.operators import merge, views
 from kelpline.plans import publish as P
 from kelpline.plans import storage
 from kelpline.sources import published as PB
@@ -73,3 +73,26 @@ def test_publish_filtered_bottle(spark, sf001, scratch_dir):
     names = {r[0] for r in back.select("analyte_name").distinct().collect()}
     assert names <= set(P.BOTTLE_INDICATORS)
     assert back.where(F.col("loc_geom").isNotNull() & ~F.col("loc_geom").startswith("SRID=")).count() == 0
+
+
+def test_refresh_rewrites_only_touched_partitions(spark, sf0001, scratch_dir):
+    t = open_tables(spark, sf0001)
+    first, rest = merge.split_at(t["sampmeas"], "2022-01-01 00:00:00")
+    second, third = merge.split_at(rest, "2023-06-01 00:00:00")
+    P.publish(t.with_table("sampmeas", first), "ctd", scratch_dir)
+    keys = ["provider_key", "year"]
+    for load, rows in (("second", second), ("third", third)):
+        before = storage.latest_version(spark, "CTD", scratch_dir)
+        counts = {tuple(r)[:2]: r["count"] for r in storage.read_version(spark, before).groupBy(*keys).count().collect()}
+        changes = P.refresh(t, "ctd", scratch_dir, rows, load).collect()
+        view = P.with_partition_keys(views.ctd_view(t.with_table("sampmeas", rows))).groupBy(*keys).count().collect()
+        assert {tuple(c) for c in changes} == {(*tuple(r)[:2], counts.get(tuple(r)[:2], 0), counts.get(tuple(r)[:2], 0) + r["count"]) for r in view}
+        after = storage.latest_version(spark, "CTD", scratch_dir)
+        folders = [{(path, f) for path, fs in storage.partition_folders(spark, e).items() for f in fs} for e in (before, after)]
+        assert len(folders[0] & folders[1]) == len(counts) - sum(c.n_before > 0 for c in changes) > 0
+        # The same load again changes nothing.
+        assert set(P.refresh(t, "ctd", scratch_dir, rows, load).collect()) == set(changes)
+        assert storage.latest_version(spark, "CTD", scratch_dir) == after
+    whole = P.publish(t, "ctd", f"{scratch_dir}/whole")
+    assert_same_rows(rows_of_spark(storage.read_latest(spark, "CTD", scratch_dir), whole.columns), rows_of_spark(whole, whole.columns))
+    assert PB.describe_dataset(spark, "CTD", scratch_dir).first().n_rows == whole.count()
