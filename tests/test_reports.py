@@ -108,7 +108,7 @@ def test_monthly_median_matches_expected_sql(spark, data_dir):
         if med is None:
             assert r["median"] is None
         else:
-            assert r["median"] == pytest.approx(_signif3(med), rel=1e-2 / 3)
+            assert r["median"] == pytest.approx(_signif3(med), rel=1e-12)
 
 
 def test_depth_bins_on_made_up_rows(spark):
