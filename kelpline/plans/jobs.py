@@ -26,7 +26,7 @@ from kelpline.operators import summaries as S
 from kelpline.operators import trends as TR
 from kelpline.operators import views as V
 from kelpline.plans import publish as P
-from kelpline.plans import storage
+from kelpline.plans import storage, stored_readings
 from kelpline.session import checkpoint_dir, output_dir
 from kelpline.sources import published as PB
 from kelpline.sources.tables import open_tables, table_path
@@ -399,13 +399,12 @@ UPSERT_CUTOFF = "2020-01-01 00:00:00"
 
 
 def upsert_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings loaded before the cutoff are the stored table; later ones are staged.
-
-    The merge is written to a new version of the stored table and then swapped in.
-    """
+    """Store the readings loaded before the cutoff, then merge later ones into their buckets."""
     readings = open_tables(spark, data_dir)["sampmeas"]
     target, staged = MG.split_at(readings, UPSERT_CUTOFF)
-    return storage.materialize(MG.upsert(target, staged), "sensor_readings")
+    stored_readings.store(target, "sensor_readings")
+    stored_readings.upsert(staged, "sensor_readings")
+    return stored_readings.read(spark, "sensor_readings")
 
 
 # --- load checks ---------------------------------------------------------------------
