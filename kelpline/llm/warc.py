@@ -140,44 +140,88 @@ class _Members:
         return whole[:n]
 
 
+def _check(digest: str | None, data: bytes, record: str) -> None:
+    """Compare ``data`` with a digest, if there is one and it is SHA-1, in base 32 or hexadecimal."""
+    if digest and digest.lower().startswith("sha1:"):
+        named, found = digest[5:], hashlib.sha1(data)
+        if named.lower() != found.hexdigest() and named.upper() != base64.b32encode(found.digest()).decode():
+            raise ValueError(f"wrong digest in record {record}")
+
+
 def read_records(data: bytes):
-    """Header fields and block of each record of one archive, with digests verified."""
+    """Header fields, by lower-case name, and block of each record of one archive.
+
+    Digests are verified where a record has them.
+    """
     members = _Members(data)
     while (head := members.until(b"\r\n\r\n")) is not None:
         version, *lines = head.decode().split("\r\n")
         if not version.startswith("WARC/"):
             raise ValueError(f"no WARC record: {version[:40]!r}")
-        fields = dict(line.split(": ", 1) for line in lines)
-        block = members.take(int(fields["Content-Length"]))
+        fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+        block = members.take(int(fields["content-length"]))
         if members.take(4) != b"\r\n\r\n":
             raise ValueError("a record is longer than its Content-Length")
-        if _digest(block) != fields["WARC-Block-Digest"]:
-            raise ValueError(f"wrong digest in record {fields['WARC-Record-ID']}")
+        _check(fields.get("warc-block-digest"), block, fields["warc-record-id"])
         yield fields, block
 
 
-def read_warc(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:
-    """Pages of the archives in ``path``; ``payload`` is null for revisits."""
-    schema = PAGE_SCHEMA + ", payload binary" * with_payload
-    names = [x.split()[0] for x in schema.split(", ")]
+def _payload(fields: dict[str, str], block: bytes) -> tuple[int | None, bytes]:
+    """Length and bytes of a record's payload: what follows the HTTP header, if there is one.
 
-    def pages(parts):
+    A revisit has no payload; its length is what the HTTP header says, or unknown.
+    """
+    if not fields.get("content-type", "").startswith("application/http"):
+        return len(block), block
+    http, _, payload = block.partition(b"\r\n\r\n")
+    header = {name.strip().lower(): value.strip() for name, _, value in (line.partition(b":") for line in http.split(b"\r\n")[1:])}
+    if fields["warc-type"] == "revisit":
+        return int(header[b"content-length"]) if header.get(b"content-length", b"").isdigit() else None, b""
+    if b"transfer-encoding" not in header:  # archives differ in whether the digest covers the encoding
+        _check(fields.get("warc-payload-digest"), payload, fields["warc-record-id"])
+    return len(payload), payload
+
+
+def _read(spark: SparkSession, path: str, describe, schema: pa.Schema) -> DataFrame:
+    def run(parts):
         for part in parts:
             for content in part.column("content"):
-                rows = []
-                for fields, block in read_records(content.as_buffer()):
-                    http, _, payload = block.partition(b"\r\n\r\n")
-                    size = int(http.rpartition(b"Content-Length: ")[2])
-                    kind, refers = fields["WARC-Type"], fields.get("WARC-Refers-To")
-                    if kind == "response" and (len(payload) != size or _digest(payload) != fields["WARC-Payload-Digest"]):
-                        raise ValueError(f"wrong payload in record {fields['WARC-Record-ID']}")
-                    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-                    rows.append((_page_id(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], size, digest, kind,
-                                 refers and _page_id(refers), payload if kind == "response" else None)[: len(names)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()))], names)
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(pages, schema)
+                rows = [row for fields, block in read_records(content.as_buffer()) if (row := describe(fields, block)) is not None]
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    kinds = {pa.int64(): "long", pa.string(): "string", pa.binary(): "binary"}
+    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, ", ".join(f"{f.name} {kinds[f.type]}" for f in schema))
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the WARC archives in ``path``, of any type and origin.
+
+    Columns are ``record_id, record_type, target_uri, date, content_type, refers_to, payload_bytes``
+    and ``payload``; what a record doesn't say is null. An archive is read in one task.
+    """
+    schema = pa.schema([(c, pa.string()) for c in ("record_id", "record_type", "target_uri", "date", "content_type", "refers_to")] + [("payload_bytes", pa.int64()), ("payload", pa.binary())])
+    names = ("warc-record-id", "warc-type", "warc-target-uri", "warc-date", "content-type", "warc-refers-to")
+
+    def describe(fields: dict[str, str], block: bytes) -> dict:
+        size, payload = _payload(fields, block)
+        return dict(zip(schema.names, (*map(fields.get, names), size, payload)))
+
+    return _read(spark, path, describe, schema)
+
+
+def read_warc(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:
+    """Pages of archives that ``write_warc`` made; ``payload`` is null for revisits."""
+    kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in (PAGE_SCHEMA + ", payload binary" * with_payload).split(", "))])
+
+    def describe(fields: dict[str, str], block: bytes) -> dict:
+        size, payload = _payload(fields, block)
+        kind, refers = fields["warc-type"], fields.get("warc-refers-to")
+        digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
+        row = (_page_id(fields["warc-record-id"]), fields["warc-target-uri"], size, digest, kind, refers and _page_id(refers), payload if kind == "response" else None)
+        return dict(zip(schema.names, row))
+
+    return _read(spark, path, describe, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
