@@ -7,7 +7,7 @@ the documents; rows that repeat a document are treated alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.llm.decontamination import find_items
@@ -20,28 +20,39 @@ from kelpline.llm.tokens import tokenizer_file
 from kelpline.sources.tables import read_table
 
 
+def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` but for those whose number is in ``gone``."""
+    return docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def _document(docs: DataFrame, *but: str) -> Column:
+    """All columns of ``docs`` as one, so that no name of theirs can clash."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in but]).alias("document")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the length and repetition rules and read like their language."""
     content = ["doc_id", "lang", "text"]  # the verdict depends on these alone
-    keyed = {"k1": F.xxhash64(*content), "k2": F.xxhash64(F.lit(1), *content)}
-    rejected = judge_quality(docs.select(*content).withColumns(keyed)).where("not kept").select("k1", "k2").distinct()
-    return docs.withColumns(keyed).join(rejected, ["k1", "k2"], "left_anti").select(*docs.columns)
+    keys = [F.xxhash64(F.lit(seed), *content).alias(f"h{seed}") for seed in (1, 2)]
+    rejected = judge_quality(docs.select(*content, *keys)).where("not kept").select("h1", "h2").distinct()
+    return docs.select(*keys, _document(docs)).join(rejected, ["h1", "h2"], "left_anti").select("document.*")
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share."""
-    return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    kept = drop_shared_lines(docs.select("text", _document(docs, "text")))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[new[c] if c in new else F.col("document").getField(c) for c in docs.columns]).toDF(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest number."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, near_duplicates(docs).where("not kept"))
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = find_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, find_items(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
