@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.llm.store import batches, small_batches, stored
-from kelpline.llm.tokens import encoder, tokenizer_file
+from kelpline.llm.tokens import encoder, forget_encoders, tokenizer_file
 from kelpline.sources.tables import read_table
 
 PIECES_PER_TASK = 20_000
@@ -96,6 +96,7 @@ def pack(pieces: DataFrame, size: int = 4096, most_open: int = 4096) -> DataFram
     tasks = max(1, math.ceil(pieces.count() / PIECES_PER_TASK))
 
     def run(parts):
+        forget_encoders()  # the words that this worker knows take more room than its pieces
         open_sequences = OpenSequences(size, most_open)
         base = TaskContext.get().partitionId() << 40
         for part in parts:

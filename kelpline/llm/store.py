@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kelpline.session import checkpoint_dir, shuffle_partitions
 
 
+_made: list[tuple[str, str | None]] = []  # folders of this process's intermediate tables, and names they go by
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path of its own under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
@@ -21,10 +24,38 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet and return it read back."""
     path = new_folder(df.sparkSession, name)
+    _made.append((path, None))
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """The intermediate tables made while this is entered, to be removed once their results are written."""
+
+    def __init__(self):
+        self.tables: list[tuple[str, str | None]] = []
+
+    def __enter__(self):
+        self.first = len(_made)
+
+    def __exit__(self, *failure):
+        self.tables += _made[self.first :]
+        del _made[self.first :]
+
+    def remove(self, spark: SparkSession, read_by: DataFrame) -> None:
+        """Remove the tables, unless ``read_by`` still reads any of them."""
+        files = read_by.inputFiles()
+        folders = {path.rsplit("/", 1)[1] for path, _ in self.tables}
+        if any(folders.intersection(file.split("/")) for file in files):
+            return
+        for path, table in self.tables:
+            if table:
+                spark.sql(f"DROP TABLE IF EXISTS {table}")
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self.tables.clear()
+
+
 def small_batches(df: DataFrame) -> DataFrame:
     """``df``, whose rows reach Python a few MB at a time: long values would fill the worker."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
@@ -62,7 +93,8 @@ def grouped(df: DataFrame, key: str, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     table = f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
-    buckets = shuffle_partitions(spark)
-    (df.repartition(buckets, key).write.option("path", new_folder(spark, name)).option("compression", "uncompressed")
+    buckets, path = shuffle_partitions(spark), new_folder(spark, name)
+    _made.append((path, table))
+    (df.repartition(buckets, key).write.option("path", path).option("compression", "uncompressed")
      .bucketBy(buckets, key).sortBy(key).saveAsTable(table))
     return spark.table(table)

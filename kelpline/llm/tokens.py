@@ -87,3 +87,8 @@ def encoder(path: str) -> WordEncoder:
     if path not in _loaded:
         _loaded[path] = WordEncoder(path)
     return _loaded[path]
+
+
+def forget_encoders() -> None:
+    """Free what this process has kept for encoding."""
+    _loaded.clear()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import os
 
 from kelpline.llm import warc
+from kelpline.llm.store import Scratch, grouped, stored
 
 
 def raw_record(fields: dict[str, str], block: bytes) -> bytes:
@@ -44,3 +46,17 @@ def test_stages_keep_columns_of_any_name(spark, odd_dir):
         got = out.collect()
         assert got and all(tuple(r)[4:] == rows[r.doc_id][4:] for r in got)
         assert all(r.n_chars == len(r.text) for r in got)
+
+
+def test_intermediate_tables_go_once_nothing_reads_them(spark):
+    scratch, rows = Scratch(), spark.range(100)
+    with scratch:
+        held = grouped(rows, "id", "held")
+        middle = stored(held.where("id > 9"), "middle")
+    result = stored(middle, "result")
+    paths = [path for path, _ in scratch.tables]
+    scratch.remove(spark, read_by=middle)
+    assert middle.count() == 90 and len(paths) == 2
+    scratch.remove(spark, read_by=result)
+    assert not scratch.tables and result.count() == 90
+    assert not any(os.path.exists(path.removeprefix("file:")) for path in paths)
