@@ -1,13 +1,13 @@
 """Quality rules for documents: repetition and length limits, and a perplexity band.
 
-The language model is a modified Kneser-Ney model of word pairs, counted over all texts. Texts
-are scored by the distribution that it backs off to: a word is as likely as the number of
-different words that it follows. Copies of a text add no such pairs, so they don't make it look
-more predictable, as plain counts would. Texts whose perplexity lies outside their language's
-band are rejected: above it they are not prose of that language, below it they repeat themselves.
-
-The model grows with the corpus and is never in one place. It is kept as arrays sorted by word
-hash, one per range of hashes; each block of texts gets the entries of its own words.
+The language model is a Kneser-Ney model of word pairs with three discounts, counted over all
+texts: a word is judged given the one before it. A pair counts once for each different word that
+it follows, not each time it occurs, so copies of a text don't make it look more predictable than
+others. Texts whose perplexity lies outside their language's band are rejected: above it they are
+not prose of that language, below it they repeat themselves.
+
+The model grows with the corpus and is never in one place. It is kept as arrays sorted by the
+hash of a pair or word, one per range of hashes; each block of texts gets its own entries.
 """
 
 from __future__ import annotations
@@ -26,12 +26,11 @@ METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 
-# Leading bits of hashes that tell words and pairs apart; chance collisions hardly move a count.
-_WORD = ~np.uint64((1 << 16) - 1)
-_PAIR = ~np.uint64((1 << 24) - 1)
-_FOLLOWS = "bucket int, block long, keys binary, follows binary"
-_TALLY = ("n1", "n2", "n3", "n4", "words", "pairs")
-_COUNTS = "block long, bucket int, follows binary, " + ", ".join(f"{c} long" for c in _TALLY)
+# Leading bits of hashes that tell words apart, and runs of words within one range; chance collisions hardly move a count.
+_WORD_BITS, _RUN_BITS = 48, 34
+_PAIRS = "bucket int, block long, keys binary, times binary"
+_WORDS = "bucket int, block long, keys binary, follows binary, times binary, once binary, twice binary, more binary"
+_TALLY = ("n1", "n2", "n3", "n4", "different", "total")
 
 
 def language(column: Column) -> Column:
@@ -39,52 +38,129 @@ def language(column: Column) -> Column:
     return F.when(column.rlike("^[a-z]{2}$"), column).otherwise(F.lit(""))
 
 
-def word_pairs(block: Block, words: Words | None = None) -> Answers:
-    """The block's pairs of a word and the one before it; a text's first word follows its start."""
-    words = words or Words(block.texts)
-    before = np.zeros_like(words.code)
-    before[1:] = words.code[:-1]
+def _leading(values: np.ndarray, bits: int) -> np.ndarray:
+    return values & ~np.uint64((1 << (64 - bits)) - 1)
+
+
+def _before(words: Words, values: np.ndarray) -> np.ndarray:
+    """The value of the word before each word; a text's first word follows 0."""
+    before = np.zeros_like(values)
+    before[1:] = values[:-1]
     before[words.first[:-1][np.diff(words.first) > 0]] = 0
-    block.docs = np.full(len(block.docs), block.number)  # which block has a pair first, not which text
-    return block.ask(0, mix(before * np.uint64(0x9E3779B97F4A7C15) + words.code) & _PAIR, words.text_of_word())
+    return before
+
+
+def runs(words: Words, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the two and the three words that end with each word."""
+    join = lambda a, b: mix(a * np.uint64(0x9E3779B97F4A7C15) + b)
+    two = join(_before(words, words.code), words.code)
+    return _leading(two, _RUN_BITS + bits), _leading(join(_before(words, two), words.code), _RUN_BITS + bits)
+
+
+def ask_threes(block: Block, words: Words, threes: np.ndarray) -> Answers:
+    """Which runs of three words an earlier block has."""
+    block.docs = np.full(len(block.docs), block.number)  # which block has a run first, not which text
+    return block.ask(0, threes, words.text_of_word())
+
 
+def vocabulary(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words, which of them each word is, and which the one before it is."""
+    keys, which = np.unique(_leading(np.concatenate([words.code, _before(words, words.code)]), _WORD_BITS), return_inverse=True)
+    return keys, which[: len(words.code)], which[len(words.code) :]
 
-def new_pairs(block: Block, bits: int) -> pa.Table:
-    """For each distinct word of a block, how many of its pairs no earlier block has."""
+
+def by_range(block: Block, bits: int, keys: np.ndarray, **numbers: np.ndarray) -> pa.Table:
+    """Sorted ``keys`` and their numbers, one row for each range of keys."""
+    bucket = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+    parts = [slice(a, b) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+    return pa.table({"bucket": pa.array(bucket[edges[:-1]], pa.int32()), "block": pa.array([block.number] * len(parts), pa.int64()),
+                     **{c: pa.array([planes(x[p]) for p in parts], pa.binary()) for c, x in {"keys": keys, **numbers}.items()}})
+
+
+def count_pairs(block: Block, bits: int) -> pa.Table:
+    """For each pair of a block, how many words before it no earlier block has there."""
     words = Words(block.texts)
-    answer = word_pairs(block, words)
-    keys, which = np.unique(words.code & _WORD, return_inverse=True)
+    twos, threes = runs(words, bits)
+    answer = ask_threes(block, words, threes)
     once = np.unique(answer.which, return_index=True)[1]
-    follows = np.bincount(which[once[~answer.earlier[once]]], minlength=len(keys))
-    bucket = (keys >> np.uint64(64 - bits)).astype(np.int64)
-    cut = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(keys) else np.zeros(0, int)
-    parts = [slice(a, b) for a, b in zip(cut.tolist(), [*cut[1:].tolist(), len(keys)])]
-    return pa.table({"bucket": pa.array(bucket[cut], pa.int32()), "block": pa.array([block.number] * len(cut), pa.int64()),
-                     "keys": pa.array([planes(keys[p]) for p in parts], pa.binary()), "follows": pa.array([planes(follows[p]) for p in parts], pa.binary())})
+    keys, which = np.unique(twos, return_inverse=True)
+    return by_range(block, bits, keys, times=np.bincount(which[once[~answer.earlier[once]]], minlength=len(keys)))
 
 
 def add_up(table: pa.Table) -> pa.Table:
-    """Add the blocks' numbers for one range of words; the first row also tells how they spread."""
+    """Add the blocks' numbers for one range of keys; the first row also tells how the first numbers spread.
+
+    One block of those that have a key is told so by the last bit of its first number.
+    """
     keys = [from_planes(x, np.uint64) for x in table["keys"].to_pylist()]
-    stop = np.cumsum([len(k) for k in keys])
-    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-    follows = np.zeros(len(distinct), np.int64)
-    np.add.at(follows, which, np.concatenate([from_planes(x, np.int64) for x in table["follows"].to_pylist()]))
-    tally = [*((follows == k).sum() for k in (1, 2, 3, 4)), len(follows), follows.sum()]
-    rest = [0] * (len(keys) - 1)
+    stop = np.cumsum([len(k) for k in keys])[:-1]
+    _, index, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    sums = {}
+    for name in table.column_names[3:]:
+        sums[name] = np.zeros(len(index), np.int64)
+        np.add.at(sums[name], which, np.concatenate([from_planes(x, np.int64) for x in table[name].to_pylist()]))
+    first = next(iter(sums))
+    tally = [*((sums[first] == k).sum() for k in (1, 2, 3, 4)), (sums[first] > 0).sum(), sums[first].sum()]
+    out = {c: x[which] for c, x in sums.items()}
+    out[first] = out[first] << 1
+    out[first][index] |= 1
     return pa.table({"block": table["block"], "bucket": table["bucket"],
-                     "follows": pa.array([planes(x) for x in np.split(follows[which], stop[:-1])], pa.binary()),
-                     **{c: pa.array([int(n), *rest], pa.int64()) for c, n in zip(_TALLY, tally)}})
+                     **{c: pa.array([planes(x) for x in np.split(v, stop)], pa.binary()) for c, v in out.items()},
+                     **{c: pa.array([int(n), *[0] * len(stop)], pa.int64()) for c, n in zip(_TALLY, tally)}})
 
 
-def kneser_ney(follows: np.ndarray, tally: dict[str, int]) -> np.ndarray:
-    """Probability of words by how many different words they follow, with three discounts."""
+def _numbers(rows: list[dict], name: str) -> np.ndarray:
+    """One number of all keys of a block, in the order of the keys."""
+    parts = [from_planes(r[name], np.int64) for r in sorted(rows, key=lambda r: r["bucket"])]
+    return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+
+
+def count_words(block: Block, bits: int) -> pa.Table:
+    """Numbers of a block's words, from the pairs that the block answers for.
+
+    ``follows``: different words before it. ``times``: the counts of the pairs that it begins.
+    ``once``, ``twice``, ``more``: how many pairs it begins, by their count.
+    """
+    words = Words(block.texts)
+    at = np.unique(runs(words, bits)[0], return_index=True)[1]  # a word that ends each pair
+    keys, word, context = vocabulary(words)
+    times = _numbers(block.rows, "times")
+    mine = (times & 1 > 0) & (times > 1)
+    at, times = at[mine], times[mine] >> 1
+    count = lambda place: np.bincount(place, minlength=len(keys))
+    return by_range(block, bits, keys, follows=count(word[at]), times=np.bincount(context[at], times, len(keys)).astype(np.int64),
+                    once=count(context[at[times == 1]]), twice=count(context[at[times == 2]]), more=count(context[at[times > 2]]))
+
+
+def discounts(tally: dict[str, int]) -> np.ndarray:
+    """What to take off counts of 0, 1, 2 and more, by how many counts are 1, 2, 3 and 4."""
     n = [tally[f"n{k}"] for k in (1, 2, 3, 4)]
     y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
     steps = [k - (k + 1) * y * more / less if less else k / 2 for k, less, more in zip((1, 2, 3), n, n[1:])]
-    discount = np.array([0.0, *(min(max(d, 0.05), k - 0.05) for k, d in enumerate(steps, 1))])
-    held_back = discount[1] * n[0] + discount[2] * n[1] + discount[3] * (tally["words"] - n[0] - n[1])
-    return (np.maximum(follows - discount[np.minimum(follows, 3)], 0) + held_back / tally["words"]) / tally["pairs"]
+    return np.array([0.0, *(min(max(d, 0.05), k - 0.05) for k, d in enumerate(steps, 1))])
+
+
+def kneser_ney(follows: np.ndarray, tally: dict[str, int]) -> np.ndarray:
+    """Probability of words by how many different words they follow."""
+    discount = discounts(tally)
+    held_back = discount[1:] @ [tally["n1"], tally["n2"], tally["different"] - tally["n1"] - tally["n2"]]
+    return (np.maximum(follows - discount[np.minimum(follows, 3)], 0) + held_back / tally["different"]) / tally["total"]
+
+
+def word_bits(block: Block, words: Words, bits: int, of_pairs: dict[str, int], of_words: dict[str, int]) -> np.ndarray:
+    """Bits of each word of a block given the word before it."""
+    which = np.unique(runs(words, bits)[0], return_inverse=True)[1]
+    _, word, context = vocabulary(words)
+    about_pairs, about_words = ([r for r in block.rows if (r["follows"] is None) == of] for of in (True, False))
+    number = lambda name: _numbers(about_words, name)
+    discount = discounts(of_pairs)
+    alone = kneser_ney(number("follows") >> 1, of_words)
+    total = number("times")
+    held_back = np.where(total > 0, discount[1] * number("once") + discount[2] * number("twice") + discount[3] * number("more"), 1.0)
+    total = np.maximum(total, 1)
+    times = (_numbers(about_pairs, "times") >> 1)[which]
+    return -np.log2((np.maximum(times - discount[np.minimum(times, 3)], 0) + held_back[context] * alone[word]) / total[context])
 
 
 def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -146,17 +222,23 @@ def measure(texts: pa.Array | pa.ChunkedArray) -> dict[str, np.ndarray]:
     }
 
 
-def judged(block: Block, tally: dict[str, int]) -> pa.Table:
+def judged(block: Block, bits: int, of_pairs: dict[str, int], of_words: dict[str, int]) -> pa.Table:
     """The rule figures and ``bits``, the mean bits a word, of a block's texts."""
     words = Words(block.texts)
-    bits = np.zeros(len(block.texts))
+    mean = np.zeros(len(block.texts))
     if len(words.code):
-        rows = sorted(block.rows, key=lambda r: r["bucket"])
-        each = -np.log2(kneser_ney(np.concatenate([from_planes(r["follows"], np.int64) for r in rows]), tally))
-        which = np.unique(words.code & _WORD, return_inverse=True)[1]
-        bits = np.bincount(words.text_of_word(), each[which], len(bits)) / np.maximum(np.diff(words.first), 1)
+        mean = np.bincount(words.text_of_word(), word_bits(block, words, bits, of_pairs, of_words), len(mean)) / np.maximum(np.diff(words.first), 1)
     columns = {c: block.table[c] for c in block.table.column_names if c != "text"}
-    return pa.table(columns | measure(block.texts) | {"bits": bits})
+    return pa.table(columns | measure(block.texts) | {"bits": mean})
+
+
+def _summed(counts: DataFrame, schema: str, name: str) -> tuple[DataFrame, dict[str, int]]:
+    """The blocks' numbers added up by range and stored, and how they spread."""
+    names = [c.split()[0] for c in schema.split(", ")[3:]]
+    out = "block long, bucket int, " + ", ".join([*(f"{c} binary" for c in names), *(f"{c} long" for c in _TALLY)])
+    sums = stored(counts.groupBy("bucket").applyInArrow(add_up, out), name)
+    tally = sums.agg(*[F.sum(c).alias(c) for c in _TALLY]).first().asDict()
+    return sums.select("block", "bucket", *names), {c: n or 0 for c, n in tally.items()}
 
 
 def score(documents: DataFrame) -> DataFrame:
@@ -164,14 +246,15 @@ def score(documents: DataFrame) -> DataFrame:
     also = [c for c in documents.columns if c not in ("doc_id", "text")]
     held = blocks(documents, also)
     bits = ranges(held)
-    pairs = ask(held, no_answers(documents.sparkSession), 0, word_pairs, bits)
-    counts = stored(visit(held, pairs, lambda block: new_pairs(block, bits), _FOLLOWS).groupBy("bucket").applyInArrow(add_up, _COUNTS), "word-counts")
-    tally = {c: n or 0 for c, n in counts.agg(*[F.sum(c).alias(c) for c in _TALLY]).first().asDict().items()}
+    seen = ask(held, no_answers(documents.sparkSession), 0, lambda block: ask_threes(block, words := Words(block.texts), runs(words, bits)[1]), bits)
+    of_pairs, pair_tally = _summed(visit(held, seen, lambda block: count_pairs(block, bits), _PAIRS), _PAIRS, "pair-counts")
+    of_words, word_tally = _summed(visit(held, of_pairs, lambda block: count_words(block, bits), _WORDS), _WORDS, "word-counts")
     kept = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in also)
-    return visit(held, counts.select("block", "bucket", "follows"), lambda block: judged(block, tally), f"doc_id long{kept}, {', '.join(f'{m} long' for m in METRICS)}, bits double")
+    return visit(held, of_words.unionByName(of_pairs, allowMissingColumns=True), lambda block: judged(block, bits, pair_tally, word_tally),
+                 f"doc_id long{kept}, {', '.join(f'{m} long' for m in METRICS)}, bits double")
 
 
-def judge_quality(documents: DataFrame, spread: float = 2.5, short: float = 5.0, least: float = 0.2) -> DataFrame:
+def judge_quality(documents: DataFrame, spread: float = 3.0, short: float = 5.0, least: float = 0.2) -> DataFrame:
     """The columns of ``documents`` but ``text``, the rule figures, ``bits``, ``base_failed`` and ``kept``.
 
     ``documents`` has ``doc_id, lang, text`` and any others; those named like a result are dropped.

@@ -281,14 +281,46 @@ def test_rule_figures(texts):
 
 
 def test_perplexity_matches_counted_pairs(documents, texts):
-    pairs = {p for t in texts.values() for w in [words(t)] for p in zip([None, *w], w)}
-    follows = collections.Counter(b for _, b in pairs)
-    spread = collections.Counter(follows.values())
-    tally = {f"n{k}": spread[k] for k in (1, 2, 3, 4)} | {"words": len(follows), "pairs": len(pairs)}
-    chance = dict(zip(follows, quality.kneser_ney(np.array(list(follows.values())), tally)))
-    assert sum(chance.values()) == pytest.approx(1)
+    threes = {x for t in texts.values() for w in [words(t)] for x in zip([None, None, *w], [None, *w], w)}
+    times = collections.Counter((b, c) for _, b, c in threes)
+
+    def discount(counts):
+        n = collections.Counter(counts)
+        return quality.discounts({f"n{k}": n[k] for k in (1, 2, 3, 4)})
+
+    follows = collections.Counter(b for _, b in times)
+    d = discount(follows.values())
+    rest = sum(d[min(n, 3)] for n in follows.values()) / len(follows)
+    alone = {b: (n - d[min(n, 3)] + rest) / len(times) for b, n in follows.items()}
+    assert sum(alone.values()) == pytest.approx(1)
+    d, total, held_back = discount(times.values()), collections.Counter(), collections.Counter()
+    for (a, _), n in times.items():
+        total[a] += n
+        held_back[a] += d[min(n, 3)]
+    chance = lambda a, b: (max(times[a, b] - d[min(times[a, b], 3)], 0) + held_back[a] * alone[b]) / total[a]
+    assert all(sum(chance(a, b) for b in follows) == pytest.approx(1) for a in list(total)[:20])
     got = {r.doc_id: r.bits for r in quality.score(documents).collect()}
-    assert got == pytest.approx({i: -np.log2([chance[x] for x in words(t)]).mean() if words(t) else 0 for i, t in texts.items()})
+    assert got == pytest.approx({i: -np.log2([chance(*p) for p in zip([None, *words(t)], words(t))]).mean() if words(t) else 0 for i, t in texts.items()})
+
+
+def test_word_order_counts_and_copies_do_not(spark):
+    r = random.Random(5)
+    vocabulary = [f"w{k}" for k in range(60)]
+    after = {w: r.sample(vocabulary, 4) for w in vocabulary}  # made-up language: four words may follow each
+
+    def prose():
+        text = [r.choice(vocabulary)]
+        while len(text) < 300:
+            text.append(r.choice(after[text[-1]]))
+        return text
+
+    texts = [prose() for _ in range(80)]
+    mixed = r.sample(texts[0], 300)
+    rows = [(i, " ".join(t)) for i, t in enumerate([*texts, mixed, *[texts[1]] * 200])]
+    bits = {x.doc_id: x.bits for x in quality.score(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()}
+    usual = [bits[i] for i in range(80)]
+    assert bits[80] > max(usual) + 1
+    assert all(bits[i] == bits[1] for i in range(81, 281)) and min(usual) - 0.1 < bits[1] < max(usual) + 0.1
 
 
 def test_noise_is_rejected_and_prose_kept(spark):
