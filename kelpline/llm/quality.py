@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpline.llm.repeats import Answers, Block, ask, blocks, from_planes, no_answers, planes, ranges, visit
+from kelpline.llm.repeats import Block, blocks, from_planes, no_answers, planes, ranges, visit
 from kelpline.llm.store import stored
 from kelpline.llm.texts import Words, byte_prefix, mix
 from kelpline.sources.tables import read_table
@@ -38,6 +38,14 @@ def language(column: Column) -> Column:
     return F.when(column.rlike("^[a-z]{2}$"), column).otherwise(F.lit(""))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct values, a place of each, and which of them stands at every place."""
+    keys, which = np.unique(values, return_inverse=True)
+    place = np.zeros(len(keys), np.int64)
+    place[which] = np.arange(len(which))
+    return keys, place, which
+
+
 def _leading(values: np.ndarray, bits: int) -> np.ndarray:
     return values & ~np.uint64((1 << (64 - bits)) - 1)
 
@@ -57,16 +65,10 @@ def runs(words: Words, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return _leading(two, _RUN_BITS + bits), _leading(join(_before(words, two), words.code), _RUN_BITS + bits)
 
 
-def ask_threes(block: Block, words: Words, threes: np.ndarray) -> Answers:
-    """Which runs of three words an earlier block has."""
-    block.docs = np.full(len(block.docs), block.number)  # which block has a run first, not which text
-    return block.ask(0, threes, words.text_of_word())
-
-
 def vocabulary(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words, which of them each word is, and which the one before it is."""
-    keys, which = np.unique(_leading(np.concatenate([words.code, _before(words, words.code)]), _WORD_BITS), return_inverse=True)
-    return keys, which[: len(words.code)], which[len(words.code) :]
+    keys, which = np.unique(np.append(_leading(words.code, _WORD_BITS), np.uint64(0)), return_inverse=True)
+    return keys, which[:-1], _before(words, which[:-1])  # the start of a text, 0, is the first key
 
 
 def by_range(block: Block, bits: int, keys: np.ndarray, **numbers: np.ndarray) -> pa.Table:
@@ -78,14 +80,18 @@ def by_range(block: Block, bits: int, keys: np.ndarray, **numbers: np.ndarray) -
                      **{c: pa.array([planes(x[p]) for p in parts], pa.binary()) for c, x in {"keys": keys, **numbers}.items()}})
 
 
+def list_threes(block: Block, bits: int) -> pa.Table:
+    """The runs of three words of a block."""
+    keys = np.unique(runs(Words(block.texts), bits)[1])
+    return by_range(block, bits, keys, times=np.zeros(len(keys), np.int64))
+
+
 def count_pairs(block: Block, bits: int) -> pa.Table:
-    """For each pair of a block, how many words before it no earlier block has there."""
-    words = Words(block.texts)
-    twos, threes = runs(words, bits)
-    answer = ask_threes(block, words, threes)
-    once = np.unique(answer.which, return_index=True)[1]
+    """For each pair of a block, how many runs of three words that the block answers for end with it."""
+    twos, threes = runs(Words(block.texts), bits)
+    place = distinct(threes)[1][_numbers(block.rows, "times") & 1 > 0]
     keys, which = np.unique(twos, return_inverse=True)
-    return by_range(block, bits, keys, times=np.bincount(which[once[~answer.earlier[once]]], minlength=len(keys)))
+    return by_range(block, bits, keys, times=np.bincount(which[place], minlength=len(keys)))
 
 
 def add_up(table: pa.Table) -> pa.Table:
@@ -95,7 +101,7 @@ def add_up(table: pa.Table) -> pa.Table:
     """
     keys = [from_planes(x, np.uint64) for x in table["keys"].to_pylist()]
     stop = np.cumsum([len(k) for k in keys])[:-1]
-    _, index, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    _, index, which = distinct(np.concatenate(keys))
     sums = {}
     for name in table.column_names[3:]:
         sums[name] = np.zeros(len(index), np.int64)
@@ -123,7 +129,7 @@ def count_words(block: Block, bits: int) -> pa.Table:
     ``once``, ``twice``, ``more``: how many pairs it begins, by their count.
     """
     words = Words(block.texts)
-    at = np.unique(runs(words, bits)[0], return_index=True)[1]  # a word that ends each pair
+    at = distinct(runs(words, bits)[0])[1]  # a word that ends each pair
     keys, word, context = vocabulary(words)
     times = _numbers(block.rows, "times")
     mine = (times & 1 > 0) & (times > 1)
@@ -170,8 +176,9 @@ def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _seen_twice(code: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which entries have an equal one in their text, and which are not the first of these."""
-    order = np.lexsort((code, owner))  # stable: equal entries keep their order
-    same = (code[order][1:] == code[order][:-1]) & (owner[order][1:] == owner[order][:-1])
+    code = code + mix(owner.astype(np.uint64) + np.uint64(1))
+    order = np.argsort(code, kind="stable")  # equal entries keep their order
+    same = code[order][1:] == code[order][:-1]
     later, twice = np.zeros(len(code), bool), np.zeros(len(code), bool)
     later[order[1:]] = same
     twice[order[1:]] = same
@@ -179,9 +186,8 @@ def _seen_twice(code: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.nda
     return twice, later
 
 
-def measure(texts: pa.Array | pa.ChunkedArray) -> dict[str, np.ndarray]:
+def measure(words: Words) -> dict[str, np.ndarray]:
     """The rule figures of each text."""
-    words = Words(texts)
     data, offsets = words.data, words.offsets
     inside = np.zeros(len(data) + 1, np.int8)
     inside[words.start] += 1
@@ -229,7 +235,7 @@ def judged(block: Block, bits: int, of_pairs: dict[str, int], of_words: dict[str
     if len(words.code):
         mean = np.bincount(words.text_of_word(), word_bits(block, words, bits, of_pairs, of_words), len(mean)) / np.maximum(np.diff(words.first), 1)
     columns = {c: block.table[c] for c in block.table.column_names if c != "text"}
-    return pa.table(columns | measure(block.texts) | {"bits": mean})
+    return pa.table(columns | measure(words) | {"bits": mean})
 
 
 def _summed(counts: DataFrame, schema: str, name: str) -> tuple[DataFrame, dict[str, int]]:
@@ -246,7 +252,8 @@ def score(documents: DataFrame) -> DataFrame:
     also = [c for c in documents.columns if c not in ("doc_id", "text")]
     held = blocks(documents, also)
     bits = ranges(held)
-    seen = ask(held, no_answers(documents.sparkSession), 0, lambda block: ask_threes(block, words := Words(block.texts), runs(words, bits)[1]), bits)
+    no_rows = no_answers(documents.sparkSession)
+    seen = _summed(visit(held, no_rows, lambda block: list_threes(block, bits), _PAIRS), _PAIRS, "three-words")[0]
     of_pairs, pair_tally = _summed(visit(held, seen, lambda block: count_pairs(block, bits), _PAIRS), _PAIRS, "pair-counts")
     of_words, word_tally = _summed(visit(held, of_pairs, lambda block: count_words(block, bits), _WORDS), _WORDS, "word-counts")
     kept = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in also)

@@ -270,7 +270,7 @@ def test_rule_figures(texts):
     import pyarrow as pa
 
     odd = [*texts.values(), "a b # $\n\na b # $\n a b # $\nA", "é|<>\n \n \né|<>", " ".join("abcdefgh" * 3)]
-    got = quality.measure(pa.array(odd, pa.string()))
+    got = quality.measure(quality.Words(pa.array(odd, pa.string())))
     for i, text in enumerate(odd):
         w = words(text)
         seen = collections.Counter(tuple(w[k : k + 8]) for k in range(len(w) - 7))
