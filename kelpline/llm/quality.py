@@ -8,10 +8,15 @@ not prose of that language, below it they repeat themselves.
 
 The model grows with the corpus and is never in one place. It is kept as arrays sorted by the
 hash of a pair or word, one per range of hashes; each block of texts gets its own entries.
+Pairs are counted in several parts, one after the other: their shuffle is the largest, and only
+one part's takes disk at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +31,10 @@ METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 
-# Leading bits of hashes that tell words apart, and runs of words within one range; chance collisions hardly move a count.
-_WORD_BITS, _RUN_BITS = 48, 34
+# Leading bits of hashes that tell words apart, pairs within one range, and words before one pair; chance collisions hardly move a count.
+_WORD_BITS, _PAIR_BITS, _BEFORE_BITS = 48, 34, 20
+PARTS = 4
+_RUNS = "bucket int, block long, keys binary"
 _PAIRS = "bucket int, block long, keys binary, times binary"
 _WORDS = "bucket int, block long, keys binary, follows binary, times binary, once binary, twice binary, more binary"
 _TALLY = ("n1", "n2", "n3", "n4", "different", "total")
@@ -58,11 +65,9 @@ def _before(words: Words, values: np.ndarray) -> np.ndarray:
     return before
 
 
-def runs(words: Words, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of the two and the three words that end with each word."""
-    join = lambda a, b: mix(a * np.uint64(0x9E3779B97F4A7C15) + b)
-    two = join(_before(words, words.code), words.code)
-    return _leading(two, _RUN_BITS + bits), _leading(join(_before(words, two), words.code), _RUN_BITS + bits)
+def pairs(words: Words, bits: int) -> np.ndarray:
+    """Fingerprints of each word with the one before it."""
+    return _leading(mix(_before(words, words.code) * np.uint64(0x9E3779B97F4A7C15) + words.code), _PAIR_BITS + bits)
 
 
 def vocabulary(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,18 +85,30 @@ def by_range(block: Block, bits: int, keys: np.ndarray, **numbers: np.ndarray) -
                      **{c: pa.array([planes(x[p]) for p in parts], pa.binary()) for c, x in {"keys": keys, **numbers}.items()}})
 
 
-def list_threes(block: Block, bits: int) -> pa.Table:
-    """The runs of three words of a block."""
-    keys = np.unique(runs(Words(block.texts), bits)[1])
-    return by_range(block, bits, keys, times=np.zeros(len(keys), np.int64))
-
+def list_runs(block: Block, bits: int, part: int) -> pa.Table:
+    """The runs of three words of a block whose last two are in one of ``PARTS`` parts of all pairs.
 
-def count_pairs(block: Block, bits: int) -> pa.Table:
-    """For each pair of a block, how many runs of three words that the block answers for end with it."""
-    twos, threes = runs(Words(block.texts), bits)
-    place = distinct(threes)[1][_numbers(block.rows, "times") & 1 > 0]
-    keys, which = np.unique(twos, return_inverse=True)
-    return by_range(block, bits, keys, times=np.bincount(which[place], minlength=len(keys)))
+    A run's key is the fingerprint of these two, followed by some bits of the word before them.
+    """
+    words = Words(block.texts)
+    keys = pairs(words, bits)
+    mine = np.flatnonzero((keys >> np.uint64(32)) * np.uint64(PARTS) >> np.uint64(32) == part)
+    before = _before(words, _before(words, words.code))[mine]
+    return by_range(block, bits, np.unique(keys[mine] | _leading(before, _BEFORE_BITS) >> np.uint64(_PAIR_BITS + bits)))
+
+
+def count_pairs(table: pa.Table, bits: int) -> pa.Table:
+    """Count each pair of one range once for each different word before it, in whichever block."""
+    blocks_runs = [from_planes(x, np.uint64) for x in table["keys"].to_pylist()]
+    counts = np.zeros(sum(map(len, blocks_runs)), bool)
+    counts[distinct(np.concatenate(blocks_runs))[1]] = True  # one block of those that have a run
+    keys, times = [], []
+    for runs, new in zip(blocks_runs, np.split(counts, np.cumsum([len(r) for r in blocks_runs])[:-1])):
+        ends = _leading(runs, _PAIR_BITS + bits)
+        begin = np.flatnonzero(np.append(True, ends[1:] != ends[:-1]))
+        keys.append(planes(ends[begin]))
+        times.append(planes(np.add.reduceat(new, begin, dtype=np.int64)))
+    return add_up(table.select(["bucket", "block"]).append_column("keys", pa.array(keys, pa.binary())).append_column("times", pa.array(times, pa.binary())))
 
 
 def add_up(table: pa.Table) -> pa.Table:
@@ -129,7 +146,7 @@ def count_words(block: Block, bits: int) -> pa.Table:
     ``once``, ``twice``, ``more``: how many pairs it begins, by their count.
     """
     words = Words(block.texts)
-    at = distinct(runs(words, bits)[0])[1]  # a word that ends each pair
+    at = distinct(pairs(words, bits))[1]  # a word that ends each pair
     keys, word, context = vocabulary(words)
     times = _numbers(block.rows, "times")
     mine = (times & 1 > 0) & (times > 1)
@@ -156,7 +173,7 @@ def kneser_ney(follows: np.ndarray, tally: dict[str, int]) -> np.ndarray:
 
 def word_bits(block: Block, words: Words, bits: int, of_pairs: dict[str, int], of_words: dict[str, int]) -> np.ndarray:
     """Bits of each word of a block given the word before it."""
-    which = np.unique(runs(words, bits)[0], return_inverse=True)[1]
+    which = np.unique(pairs(words, bits), return_inverse=True)[1]
     _, word, context = vocabulary(words)
     about_pairs, about_words = ([r for r in block.rows if (r["follows"] is None) == of] for of in (True, False))
     number = lambda name: _numbers(about_words, name)
@@ -238,11 +255,11 @@ def judged(block: Block, bits: int, of_pairs: dict[str, int], of_words: dict[str
     return pa.table(columns | measure(words) | {"bits": mean})
 
 
-def _summed(counts: DataFrame, schema: str, name: str) -> tuple[DataFrame, dict[str, int]]:
+def _summed(counts: DataFrame, schema: str, name: str, add: Callable[[pa.Table], pa.Table] = add_up) -> tuple[DataFrame, dict[str, int]]:
     """The blocks' numbers added up by range and stored, and how they spread."""
     names = [c.split()[0] for c in schema.split(", ")[3:]]
     out = "block long, bucket int, " + ", ".join([*(f"{c} binary" for c in names), *(f"{c} long" for c in _TALLY)])
-    sums = stored(counts.groupBy("bucket").applyInArrow(add_up, out), name)
+    sums = stored(counts.groupBy("bucket").applyInArrow(add, out), name)
     tally = sums.agg(*[F.sum(c).alias(c) for c in _TALLY]).first().asDict()
     return sums.select("block", "bucket", *names), {c: n or 0 for c, n in tally.items()}
 
@@ -253,8 +270,10 @@ def score(documents: DataFrame) -> DataFrame:
     held = blocks(documents, also)
     bits = ranges(held)
     no_rows = no_answers(documents.sparkSession)
-    seen = _summed(visit(held, no_rows, lambda block: list_threes(block, bits), _PAIRS), _PAIRS, "three-words")[0]
-    of_pairs, pair_tally = _summed(visit(held, seen, lambda block: count_pairs(block, bits), _PAIRS), _PAIRS, "pair-counts")
+    counted = [_summed(visit(held, no_rows, lambda block, part=part: list_runs(block, bits, part), _RUNS), _PAIRS, "pair-counts",
+                       lambda table: count_pairs(table, bits)) for part in range(PARTS)]
+    of_pairs = reduce(DataFrame.unionByName, [counts for counts, _ in counted])
+    pair_tally = {c: sum(tally[c] for _, tally in counted) for c in _TALLY}
     of_words, word_tally = _summed(visit(held, of_pairs, lambda block: count_words(block, bits), _WORDS), _WORDS, "word-counts")
     kept = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in also)
     return visit(held, of_words.unionByName(of_pairs, allowMissingColumns=True), lambda block: judged(block, bits, pair_tally, word_tally),

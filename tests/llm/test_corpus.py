@@ -303,6 +303,21 @@ def test_perplexity_matches_counted_pairs(documents, texts):
     assert got == pytest.approx({i: -np.log2([chance(*p) for p in zip([None, *words(t)], words(t))]).mean() if words(t) else 0 for i, t in texts.items()})
 
 
+def test_pairs_are_exchanged_a_part_at_a_time():
+    import pyarrow as pa
+
+    text = " ".join(f"w{random.Random(1).randrange(9)}{k % 700}" for k in range(4000))
+    table, sink = pa.table({"doc_id": [1], "text": [text]}), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as out:
+        out.write_table(table)
+    parts = [quality.list_runs(quality.Block(sink.getvalue().to_pybytes(), []), 6, part) for part in range(quality.PARTS)]
+    size = [sum(len(k) // 8 for k in part["keys"].to_pylist()) for part in parts]
+    assert sum(size) == len(set(zip([None, None, *words(text)], [None, *words(text)], words(text))))
+    assert max(size) < 0.35 * sum(size)
+    buckets = [set(part["bucket"].to_pylist()) for part in parts]
+    assert sum(map(len, buckets)) == len(set.union(*buckets))  # no range is in two parts
+
+
 def test_word_order_counts_and_copies_do_not(spark):
     r = random.Random(5)
     vocabulary = [f"w{k}" for k in range(60)]
