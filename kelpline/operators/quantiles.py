@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelpline.functions.text import join_sorted
-from kelpline.session import checkpoint_dir
+from kelpline.session import set_aside
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -49,14 +49,13 @@ def value_counts(
 
     Returns ``keys``, ``_v`` (the value, null kept as its own row), ``_c`` (rows) and one
     array column per entry of ``sets`` (distinct non-null values of that expression).
-    The result is checkpointed to the session's shared folder, so the plans derived from
+    The result is stored in the session's shared folder, so the plans derived from
     it stay small and the rows behind it are computed once.
     """
-    checkpoint_dir(df.sparkSession)
     out = df.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(
         F.count(F.lit(1)).alias("_c"), *[F.collect_set(c).alias(name) for name, c in sets.items()]
     )
-    return out.checkpoint(eager=True)
+    return set_aside(out, "value-counts")
 
 
 def group_summary(
@@ -91,6 +90,56 @@ def group_summary(
     )
 
 
+def describe_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Mapping[str, float],
+    sets: Mapping[str, str],
+    small_group: int = 100_000,
+) -> DataFrame:
+    """Per group of ``keys``: ``_n`` rows, ``_min`` and ``_max`` of ``value``, exact quantiles and sets.
+
+    ``probs`` is as for ``exact_quantiles``; ``sets`` maps text columns to the separator that joins
+    their distinct values (null if there are none). Meant for many small groups: the rows of groups
+    with at most ``small_group`` of them move once. Larger groups go by way of ``value_counts``.
+    """
+    keys, names = list(keys), list(sets)
+    # Adding zero makes a negative zero a plain one, as grouping by value does.
+    rows = set_aside(df.select(*keys, (F.col(value).cast("double") + F.lit(0.0)).alias("_v"), *names), "group-rows")
+    # Groups of equal hash are sized together, which at most sends a small one the longer way.
+    rows = rows.withColumn("_g", F.xxhash64(*keys))
+    large = set_aside(rows.groupBy("_g").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > small_group).select("_g"), "large-groups")
+    has_large = not large.isEmpty()
+    ordinary = rows.join(large, "_g", "left_anti") if has_large else rows
+
+    def at(rank: F.Column) -> F.Column:
+        return F.get("_values", (rank - 1).cast("int"))
+
+    def quantile(q: float) -> F.Column:
+        pos = F.lit(1.0) + F.lit(float(q)) * (F.size("_values") - F.lit(1))
+        lo, hi = F.floor(pos), F.ceil(pos)
+        return at(lo) + (pos - lo) * (at(hi) - at(lo))
+
+    def items(name: str) -> F.Column:
+        return F.array_distinct(F.array_compact(F.transform("_sets", lambda s: s[name])))
+
+    # Partitioned first, so that rows are exchanged rather than lists of one or two.
+    small = ordinary.drop("_g").repartition(*keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.sort_array(F.collect_list("_v")).alias("_values"), F.collect_set(F.struct(*names)).alias("_sets"),
+    ).select(
+        *keys, "_n", "_min", "_max", *[join_sorted(items(n), sep).alias(n) for n, sep in sets.items()],
+        *[quantile(q).alias(name) for name, q in probs.items()],
+    )
+    if not has_large:
+        return small
+    per_value = value_counts(rows.join(large, "_g", "left_semi"), keys, "_v", **{n: F.col(n) for n in names})
+    stats = group_summary(per_value, keys, sets)
+    quantiles = quantiles_from_counts(per_value, keys, probs, small_group=small_group, sizes=stats)
+    return small.unionByName(join_null_safe(stats.drop("_m"), quantiles, keys))
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],

@@ -8,6 +8,7 @@ not repeated per data type.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from kelpline.operators import views as V
 from kelpline.operators.documents import document_lineage
 from kelpline.operators.quantiles import (
     approx_quantiles,
+    describe_groups,
     join_null_safe,
     group_summary,
     quantiles_from_counts,
@@ -43,6 +45,11 @@ def stacked_views(t: Mapping[str, DataFrame]) -> DataFrame:
     The parameter is the analyte name for bottle rows, '<parameter> - <species>' for species
     rows (null if either part is null) and the sensor parameter for CTD and mooring rows.
     """
+    return reduce(DataFrame.unionByName, _stack(t))
+
+
+def _stack(t: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """The parts of ``stacked_views``: lab, species and sensor rows."""
     bottle = V.bottle_view(t).select(
         "provider", F.lit(BOTTLE).alias("data_type"), F.col("analyte_name").alias("parameter"),
         *STACK_COLUMNS[3:],
@@ -60,7 +67,7 @@ def stacked_views(t: Mapping[str, DataFrame]) -> DataFrame:
         "parameter",
         *STACK_COLUMNS[3:],
     )
-    return bottle.unionByName(species).unionByName(sensor)
+    return [bottle, species, sensor]
 
 
 def _year_text(ts: F.Column) -> F.Column:
@@ -83,24 +90,16 @@ def summary_expanded(t: Mapping[str, DataFrame]) -> DataFrame:
 
     Each stacked row is repeated once per distinct document of its sample (or kept once
     with a null document). Rejected and undetected values count at face value; units are
-    listed, not converted. The rows are aggregated once per (group, result value); every
-    statistic is derived from that table.
+    listed, not converted. Documents are joined before the views are stacked, where the rows
+    still lie by sample, and most groups are small, so the rows move once more to their group.
     """
     lineage = document_lineage(t["sampdoc"]).select("study_id", "sample_id", "document_title", "document_files")
-    rows = stacked_views(t).join(lineage, on=["study_id", "sample_id"], how="left")
-    keys = SUMMARY_EXPANDED_KEYS
-    per_value = value_counts(
-        rows, keys, "result",
-        years_sampled=_year_text(F.col("sample_date")), coll_scheme=F.col("coll_scheme"), units=F.col("units"),
-    )
-    stats = group_summary(per_value, keys, {"years_sampled": "; ", "coll_scheme": "; ", "units": "; "})
-    q = quantiles_from_counts(
-        per_value, keys, {"25th_percentile": 0.25, "median": 0.5, "75th_percentile": 0.75}, sizes=stats
-    )
-    out = join_null_safe(stats, q, keys, how="left").select(
-        *keys, "years_sampled", "coll_scheme", "units", F.col("_n").alias("n_measurements"),
-        F.col("_min").alias("min"), F.col("_max").alias("max"), "25th_percentile", "median", "75th_percentile",
-    )
+    rows = reduce(DataFrame.unionByName, [part.join(lineage, on=["study_id", "sample_id"], how="left") for part in _stack(t)])
+    out = describe_groups(
+        rows.withColumn("years_sampled", _year_text(F.col("sample_date"))), SUMMARY_EXPANDED_KEYS, "result",
+        {"25th_percentile": 0.25, "median": 0.5, "75th_percentile": 0.75},
+        {"years_sampled": "; ", "coll_scheme": "; ", "units": "; "},
+    ).withColumnsRenamed({"_n": "n_measurements", "_min": "min", "_max": "max"})
     return out.select(
         "provider", "data_type", "document_title", "document_files", "years_sampled", "coll_scheme",
         "parameter", "units", "n_measurements", "min", "max", "25th_percentile", "median",

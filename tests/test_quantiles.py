@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kelpline.operators.quantiles import approx_quantiles, exact_quantiles
+from kelpline.operators.quantiles import approx_quantiles, describe_groups, exact_quantiles
 
 
 def test_example_from_definition(spark):
@@ -82,3 +82,17 @@ def test_approx_result_quantiles_rank_bounds_on_readings(spark, sf001):
             assert v in set(vals.tolist())
             assert np.sum(vals <= v) >= (q - 0.01) * len(vals)
             assert np.sum(vals < v) <= (q + 0.01) * len(vals)
+
+
+def test_small_and_large_groups_are_described_alike(spark):
+    rows = [("a", None, 3.0, "m"), ("a", None, 1.0, None), ("a", None, None, "ft"), ("a", None, 1.0, "m"), (None, "b", -0.0, None),
+            *[("c", "d", float(k % 7), "m") for k in range(40)], ("e", "e", None, None)]
+    df = spark.createDataFrame(rows, "k string, l string, v double, units string")
+    want = {("a", None): (4, 1.0, 3.0, "ft; m", 1.0, 2.0), (None, "b"): (1, 0.0, 0.0, None, 0.0, 0.0),
+            ("c", "d"): (40, 0.0, 6.0, "m", 3.0, 4.25), ("e", "e"): (1, None, None, None, None, None)}
+    for small_group in (100, 10, 0):
+        out = describe_groups(df, ["k", "l"], "v", {"p50": 0.5, "p75": 0.75}, {"units": "; "}, small_group)
+        got = {(r.k, r.l): (r._n, r._min, r._max, r.units, r.p50, r.p75) for r in out.collect()}
+        assert got == want, small_group
+        moved = out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        assert small_group < 100 or moved == 1  # rows of small groups are exchanged once
