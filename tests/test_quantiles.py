@@ -94,5 +94,6 @@ def test_small_and_large_groups_are_described_alike(spark):
         out = describe_groups(df, ["k", "l"], "v", {"p50": 0.5, "p75": 0.75}, {"units": "; "}, small_group)
         got = {(r.k, r.l): (r._n, r._min, r._max, r.units, r.p50, r.p75) for r in out.collect()}
         assert got == want, small_group
-        moved = out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]  # as it ran
+        moved = plan.count("Exchange hashpartitioning")
         assert small_group < 100 or moved == 1  # rows of small groups are exchanged once
