@@ -36,7 +36,7 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit words for ``ids``, and the first word of each block of 512 ids."""
     n = len(ids)
     choice = np.full(n, len(COUNTS) - 1, np.uint8)
-    left = BLOCK - (np.arange(n) % BLOCK)
+    left = np.tile(np.arange(BLOCK, 0, -1, dtype=np.int16), n // BLOCK + 1)[:n]
     left[n - n % BLOCK :] = np.arange(n % BLOCK, 0, -1)
     for k in range(len(COUNTS) - 2, -1, -1):
         fits = ids < (1 << BITS[k])
@@ -57,8 +57,10 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words = selector.astype(np.uint64) << np.uint64(60)
     for k in range(len(COUNTS)):
         own = np.flatnonzero(selector == k)
+        first, held = start[own], words[own]
         for place in range(COUNTS[k]):
-            words[own] |= ids[start[own] + place].astype(np.uint64) << np.uint64(place * BITS[k])
+            held |= ids[first + place].astype(np.uint64) << np.uint64(place * BITS[k])
+        words[own] = held
     return words, np.searchsorted(start, np.arange(0, n, BLOCK)).astype(np.uint32)
 
 
@@ -106,7 +108,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, key: str
         }
         return pa.table(row, pa.schema([("part", pa.int32()), ("seq", pa.int32())] + [(c, pa.binary()) for c in ("doc_ids", "lengths", "blocks", "words")]))
 
-    batches(ordered, encode, FILE_SCHEMA).write.option("compression", "zstd").parquet(path)
+    batches(ordered, encode, FILE_SCHEMA, megabytes=4).write.option("compression", "zstd").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) -> DataFrame:

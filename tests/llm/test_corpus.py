@@ -212,6 +212,19 @@ def test_encoding_equals_the_library():
         assert ids[offsets[i] : offsets[i + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids + [1]
 
 
+def test_marks_after_letters_make_no_new_words():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    encoder, plain = WordEncoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    marks = [m for m in map(chr, range(33, 127)) if not m.isalnum() and m not in "'<"]
+    texts = [f"Señoß{m}{n} x " for m in marks for n in (m, "!*_")] + ["l' aß÷ é's' ñ'll. don't, 3.# øre<<< naïve' ² ÿ "]
+    ids, offsets = encoder.encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert ids[offsets[i] : offsets[i + 1]].tolist() == plain.encode(text, add_special_tokens=False).ids + [1]
+    assert [w for w in encoder.known if w.startswith("señoß")] == ["señoß"]
+
+
 def test_packed_words_round_trip():
     r = np.random.default_rng(1)
     for n in (0, 1, 511, 512, 513, 3000):
