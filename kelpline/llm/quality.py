@@ -8,14 +8,13 @@ not prose of that language, below it they repeat themselves.
 
 The model grows with the corpus and is never in one place. It is kept as arrays sorted by the
 hash of a pair or word, one per range of hashes; each block of texts gets its own entries.
-Pairs are counted in several parts, one after the other: their shuffle is the largest, and only
-one part's takes disk at a time.
+Pairs and words are counted in several parts, one after the other, so that only one part's
+shuffle takes disk at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.llm.repeats import Block, blocks, from_planes, no_answers, planes, ranges, visit
-from kelpline.llm.store import stored
+from kelpline.llm.store import Grouped, stored
 from kelpline.llm.texts import Words, byte_prefix, mix
 from kelpline.sources.tables import read_table
 
@@ -37,6 +36,7 @@ PARTS = 4
 _RUNS = "bucket int, block long, keys binary"
 _PAIRS = "bucket int, block long, keys binary, times binary"
 _WORDS = "bucket int, block long, keys binary, follows binary, times binary, once binary, twice binary, more binary"
+_NUMBERS = ("follows", "times", "once", "twice", "more")
 _TALLY = ("n1", "n2", "n3", "n4", "different", "total")
 
 
@@ -85,6 +85,11 @@ def by_range(block: Block, bits: int, keys: np.ndarray, **numbers: np.ndarray) -
                      **{c: pa.array([planes(x[p]) for p in parts], pa.binary()) for c, x in {"keys": keys, **numbers}.items()}})
 
 
+def in_part(keys: np.ndarray, part: int) -> np.ndarray:
+    """Places of the keys that lie in one of ``PARTS`` equal parts of all hashes."""
+    return np.flatnonzero((keys >> np.uint64(32)) * np.uint64(PARTS) >> np.uint64(32) == part)
+
+
 def list_runs(block: Block, bits: int, part: int) -> pa.Table:
     """The runs of three words of a block whose last two are in one of ``PARTS`` parts of all pairs.
 
@@ -92,7 +97,7 @@ def list_runs(block: Block, bits: int, part: int) -> pa.Table:
     """
     words = Words(block.texts)
     keys = pairs(words, bits)
-    mine = np.flatnonzero((keys >> np.uint64(32)) * np.uint64(PARTS) >> np.uint64(32) == part)
+    mine = in_part(keys, part)
     before = _before(words, _before(words, words.code))[mine]
     return by_range(block, bits, np.unique(keys[mine] | _leading(before, _BEFORE_BITS) >> np.uint64(_PAIR_BITS + bits)))
 
@@ -139,8 +144,8 @@ def _numbers(rows: list[dict], name: str) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
 
-def count_words(block: Block, bits: int) -> pa.Table:
-    """Numbers of a block's words, from the pairs that the block answers for.
+def count_words(block: Block, bits: int, part: int) -> pa.Table:
+    """Numbers of a block's words in one of ``PARTS`` parts, from the pairs that the block answers for.
 
     ``follows``: different words before it. ``times``: the counts of the pairs that it begins.
     ``once``, ``twice``, ``more``: how many pairs it begins, by their count.
@@ -151,8 +156,9 @@ def count_words(block: Block, bits: int) -> pa.Table:
     times = _numbers(block.rows, "times")
     mine = (times & 1 > 0) & (times > 1)
     at, times = at[mine], times[mine] >> 1
-    count = lambda place: np.bincount(place, minlength=len(keys))
-    return by_range(block, bits, keys, follows=count(word[at]), times=np.bincount(context[at], times, len(keys)).astype(np.int64),
+    here = in_part(keys, part)
+    count = lambda place: np.bincount(place, minlength=len(keys))[here]
+    return by_range(block, bits, keys[here], follows=count(word[at]), times=np.bincount(context[at], times, len(keys)).astype(np.int64)[here],
                     once=count(context[at[times == 1]]), twice=count(context[at[times == 2]]), more=count(context[at[times > 2]]))
 
 
@@ -187,7 +193,8 @@ def word_bits(block: Block, words: Words, bits: int, of_pairs: dict[str, int], o
 
 
 def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    sums = np.append(0, np.cumsum(flags, dtype=np.int64))
+    sums = np.zeros(len(flags) + 1, np.int64)
+    np.cumsum(flags, dtype=np.int64, out=sums[1:])
     return sums[offsets[1:]] - sums[offsets[:-1]]
 
 
@@ -255,13 +262,16 @@ def judged(block: Block, bits: int, of_pairs: dict[str, int], of_words: dict[str
     return pa.table(columns | measure(words) | {"bits": mean})
 
 
-def _summed(counts: DataFrame, schema: str, name: str, add: Callable[[pa.Table], pa.Table] = add_up) -> tuple[DataFrame, dict[str, int]]:
-    """The blocks' numbers added up by range and stored, and how they spread."""
+def _summed(counts: DataFrame, schema: str, add: Callable[[pa.Table], pa.Table] = add_up) -> DataFrame:
+    """The blocks' numbers added up by range, and how they spread; numbers that ``schema`` lacks are null."""
     names = [c.split()[0] for c in schema.split(", ")[3:]]
     out = "block long, bucket int, " + ", ".join([*(f"{c} binary" for c in names), *(f"{c} long" for c in _TALLY)])
-    sums = stored(counts.groupBy("bucket").applyInArrow(add, out), name)
-    tally = sums.agg(*[F.sum(c).alias(c) for c in _TALLY]).first().asDict()
-    return sums.select("block", "bucket", *names), {c: n or 0 for c, n in tally.items()}
+    sums = counts.groupBy("bucket").applyInArrow(add, out)
+    return sums.select("block", "bucket", *[F.col(c) if c in names else F.lit(None).cast("binary").alias(c) for c in _NUMBERS], *_TALLY)
+
+
+def _spread(sums: DataFrame) -> dict[str, int]:
+    return {c: n or 0 for c, n in sums.agg(*[F.sum(c).alias(c) for c in _TALLY]).first().asDict().items()}
 
 
 def score(documents: DataFrame) -> DataFrame:
@@ -270,13 +280,18 @@ def score(documents: DataFrame) -> DataFrame:
     held = blocks(documents, also)
     bits = ranges(held)
     no_rows = no_answers(documents.sparkSession)
-    counted = [_summed(visit(held, no_rows, lambda block, part=part: list_runs(block, bits, part), _RUNS), _PAIRS, "pair-counts",
-                       lambda table: count_pairs(table, bits)) for part in range(PARTS)]
-    of_pairs = reduce(DataFrame.unionByName, [counts for counts, _ in counted])
-    pair_tally = {c: sum(tally[c] for _, tally in counted) for c in _TALLY}
-    of_words, word_tally = _summed(visit(held, of_pairs, lambda block: count_words(block, bits), _WORDS), _WORDS, "word-counts")
+    # Both later steps need the pairs' numbers by block: they are moved there once, a part at a time.
+    numbers = Grouped(documents.sparkSession, "block", "word-numbers", "zstd")
+    for part in range(PARTS):
+        runs = visit(held, no_rows, lambda block, part=part: list_runs(block, bits, part), _RUNS)
+        of_pairs = numbers.add(_summed(runs, _PAIRS, lambda table: count_pairs(table, bits)))
+    pair_tally = _spread(of_pairs)
+    known = of_pairs.where("follows IS NULL").select("block", "bucket", "times")
+    for part in range(PARTS):
+        both = numbers.add(_summed(visit(held, known, lambda block, part=part: count_words(block, bits, part), _WORDS), _WORDS))
+    word_tally = _spread(both.where("follows IS NOT NULL"))
     kept = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in also)
-    return visit(held, of_words.unionByName(of_pairs, allowMissingColumns=True), lambda block: judged(block, bits, pair_tally, word_tally),
+    return visit(held, both.select("block", "bucket", *_NUMBERS), lambda block: judged(block, bits, pair_tally, word_tally),
                  f"doc_id long{kept}, {', '.join(f'{m} long' for m in METRICS)}, bits double")
 
 

@@ -7,6 +7,7 @@ of computing it anew.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +22,27 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession):
+    """Queries run inside remove their shuffle files as they end.
+
+    Otherwise these stay until the driver happens to collect its garbage, and those of several steps take disk at once.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet and return it read back."""
     path = new_folder(df.sparkSession, name)
     _made.append((path, None))
-    df.write.option("compression", "zstd").parquet(path)
+    with brief_shuffles(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -86,15 +103,26 @@ def batches(df: DataFrame, function, schema: str, megabytes: int = 2) -> DataFra
     return df.mapInArrow(run, schema)
 
 
-def grouped(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Write ``df`` in buckets of ``key`` and return it read back.
+class Grouped:
+    """A table in buckets of ``key`` that is written in one or more steps.
 
-    Grouping or joining the result by ``key`` moves only the other side.
+    Grouping or joining its rows by ``key`` moves only the other side, or nothing if that is grouped too.
     """
-    spark = df.sparkSession
-    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
-    buckets, path = shuffle_partitions(spark), new_folder(spark, name)
-    _made.append((path, table))
-    (df.repartition(buckets, key).write.option("path", path).option("compression", "uncompressed")
-     .bucketBy(buckets, key).sortBy(key).saveAsTable(table))
-    return spark.table(table)
+
+    def __init__(self, spark: SparkSession, key: str, name: str, compression: str = "uncompressed"):
+        self.spark, self.key, self.compression = spark, key, compression
+        self.table = f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
+        self.buckets, self.path = shuffle_partitions(spark), new_folder(spark, name)
+        _made.append((self.path, self.table))
+
+    def add(self, df: DataFrame) -> DataFrame:
+        """Write the rows of ``df``, which may come from rows written before, and return all rows read back."""
+        with brief_shuffles(self.spark):
+            (df.repartition(self.buckets, self.key).write.mode("append").option("path", self.path).option("compression", self.compression)
+             .bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(self.table))
+        return self.spark.table(self.table)
+
+
+def grouped(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` in buckets of ``key`` and return it read back."""
+    return Grouped(df.sparkSession, key, name).add(df)

@@ -62,7 +62,8 @@ class Prefix:
     def __init__(self, codes: np.ndarray):
         power, self.inverse = _power_tables(len(codes) + 1)
         self.sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(codes * power[: len(codes)], dtype=np.uint64, out=self.sums[1:])
+        np.multiply(codes, power[: len(codes)], out=self.sums[1:])
+        np.cumsum(self.sums, out=self.sums)
 
     def span(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         out = (self.sums[end] - self.sums[start]) * self.inverse[start]

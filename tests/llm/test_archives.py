@@ -7,7 +7,8 @@ import hashlib
 import os
 
 from kelpline.llm import warc
-from kelpline.llm.store import Scratch, grouped, stored
+from kelpline.llm.quality import score
+from kelpline.llm.store import Grouped, Scratch, grouped, stored
 
 
 def raw_record(fields: dict[str, str], block: bytes) -> bytes:
@@ -60,3 +61,19 @@ def test_intermediate_tables_go_once_nothing_reads_them(spark):
     scratch.remove(spark, read_by=result)
     assert not scratch.tables and result.count() == 90
     assert not any(os.path.exists(path.removeprefix("file:")) for path in paths)
+
+
+def test_rows_grouped_in_steps_stay_where_they_are(spark):
+    numbers = Grouped(spark, "id", "numbers")
+    first = numbers.add(spark.range(100).selectExpr("id % 10 AS id", "id AS n"))
+    both = numbers.add(first.selectExpr("id", "n + 100 AS n"))
+    sums = both.groupBy("id").sum("n")
+    assert "Exchange" not in sums._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in sums.collect()} == {(k, 2 * sum(range(k, 100, 10)) + 1000) for k in range(10)}
+
+
+def test_texts_are_judged_without_moving_the_model(spark):
+    documents = spark.createDataFrame([(k, f"word{k % 3} and others follow") for k in range(30)], "doc_id long, text string")
+    scored = score(documents)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert scored.count() == 30
