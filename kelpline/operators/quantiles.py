@@ -19,6 +19,7 @@ Quantile q of m sorted values is the linear interpolation at 1-based position 1
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from kelpline.functions.text import join_sorted
 from kelpline.session import set_aside
 
+ROWS_PER_PARTITION = 200_000  # rows that one task groups in memory
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` treating null as equal to null; the key columns appear once."""
@@ -122,14 +125,19 @@ def describe_groups(
         return at(lo) + (pos - lo) * (at(hi) - at(lo))
 
     def items(name: str) -> F.Column:
-        return F.array_distinct(F.array_compact(F.transform("_sets", lambda s: s[name])))
+        return F.array_distinct(F.array_compact(F.transform("_rows", lambda r: r[name])))
 
-    # Partitioned first, so that rows are exchanged rather than lists of one or two.
-    small = ordinary.drop("_g").repartition(*keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.sort_array(F.collect_list("_v")).alias("_values"), F.collect_set(F.struct(*names)).alias("_sets"),
+    # Partitioned first, so that rows are exchanged rather than lists of one or two. Partitions are set by
+    # rows, as repeated text is far larger in memory than in an exchange, and sort by a number first.
+    parts = max(2, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    small = ordinary.repartition(parts, "_g").groupBy("_g", *keys).agg(
+        F.collect_list(F.struct("_v", *names)).alias("_rows")
+    ).select(
+        *keys, F.size("_rows").cast("bigint").alias("_n"),
+        F.sort_array(F.array_compact(F.transform("_rows", lambda r: r["_v"]))).alias("_values"),
+        *[join_sorted(items(n), sep).alias(n) for n, sep in sets.items()],
     ).select(
-        *keys, "_n", "_min", "_max", *[join_sorted(items(n), sep).alias(n) for n, sep in sets.items()],
+        *keys, "_n", F.get("_values", F.lit(0)).alias("_min"), at(F.size("_values")).alias("_max"), *names,
         *[quantile(q).alias(name) for name, q in probs.items()],
     )
     if not has_large:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kelpline.operators import quantiles
 from kelpline.operators.quantiles import approx_quantiles, describe_groups, exact_quantiles
 
 
@@ -97,3 +100,12 @@ def test_small_and_large_groups_are_described_alike(spark):
         plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]  # as it ran
         moved = plan.count("Exchange hashpartitioning")
         assert small_group < 100 or moved == 1  # rows of small groups are exchanged once
+
+
+def test_small_groups_are_spread_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "ROWS_PER_PARTITION", 100)
+    df = spark.range(3000).select((F.col("id") % 1000).cast("string").alias("k"), F.col("id").cast("double").alias("v"), F.lit("m").alias("units"))
+    out = describe_groups(df, ["k"], "v", {"p50": 0.5}, {"units": "; "})
+    rows = out.withColumn("part", F.spark_partition_id()).collect()
+    assert {(r.k, r._n, r._min, r.p50, r._max, r.units) for r in rows} == {(str(k), 3, k, k + 1000, k + 2000, "m") for k in range(1000)}
+    assert max(Counter(r.part for r in rows).values()) * 3 < 300  # far from all in one task
