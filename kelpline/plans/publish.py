@@ -10,18 +10,18 @@ folder, and publishes the version only after the data has committed (see ``stora
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.storagelevel import StorageLevel
 
 from kelpline.operators import summaries as S
 from kelpline.operators import views as V
 from kelpline.plans import storage
-from kelpline.session import checkpoint_dir
+from kelpline.session import checkpoint_dir, set_aside
 from kelpline.sources.tables import Tables
 
 # Allow-lists applied when an export is filtered to indicator parameters.
@@ -199,20 +199,19 @@ def publish(
 
 
 def publish_all(
-    t: Mapping[str, DataFrame], root: str, *, filtered: bool = False, datasets: Sequence[str] | None = None
+    t: Tables, root: str, *, filtered: bool = False, datasets: Sequence[str] | None = None
 ) -> dict[str, DataFrame]:
     """Export bottle, mooring, CTD, species and summary datasets in one run."""
     names = list(datasets or ("bottle", "mooring", "ctd", "species", "summary"))
     for name in names:
         if name not in DATASETS:
             raise ValueError(f"unknown dataset {name!r}")
-    # Every dataset joins the same sample context; keep it for the run instead of rebuilding
-    # it per export (spilling to disk when memory is short; lost blocks are recomputed).
-    context = V.sample_context(t).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return {name: publish(t, name, root, filtered=filtered) for name in names}
-    finally:
-        context.unpersist()
+    # Every dataset joins the same sample context. It is written once, and each export reads only the
+    # columns and location types that it needs, while memory stays free for sorting.
+    t = t.with_shared("sample_context", set_aside(V.sample_context(t), "sample-context"))
+    # Exports run side by side, so that one's last tasks and commit leave no cores idle.
+    with ThreadPoolExecutor(len(names)) as pool:
+        return dict(zip(names, pool.map(lambda name: publish(t, name, root, filtered=filtered), names)))
 
 
 def refresh(t: Tables, dataset: str, root: str, readings: DataFrame, load: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from threading import Barrier
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -75,6 +76,18 @@ def test_publish_filtered_bottle(spark, sf001, scratch_dir):
     assert back.where(F.col("loc_geom").isNotNull() & ~F.col("loc_geom").startswith("SRID=")).count() == 0
 
 
+def test_exports_run_side_by_side_without_cached_rows(spark, sf0001, scratch_dir, monkeypatch):
+    together = Barrier(2, timeout=60)  # passed only if both exports have begun
+
+    def publish(t, name, root, **_):
+        together.wait()
+        return name, views.sample_context(t).storageLevel.useMemory
+
+    monkeypatch.setattr(P, "publish", publish)
+    got = P.publish_all(open_tables(spark, sf0001), scratch_dir, datasets=["ctd", "mooring"])
+    assert got == {"ctd": ("ctd", False), "mooring": ("mooring", False)}
+
+
 def test_refresh_rewrites_only_touched_partitions(spark, sf0001, scratch_dir):
     t = open_tables(spark, sf0001)
     first, rest = merge.split_at(t["sampmeas"], "2022-01-01 00:00:00")
